@@ -37,7 +37,7 @@ def _norm(v, digits):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
