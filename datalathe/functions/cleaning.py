@@ -34,6 +34,20 @@ def parse_mdy_minutes(c: ColumnOrName) -> Column:
     return F.when(ok, ts)
 
 
+def parse_mdy_minutes_utc(c: ColumnOrName) -> Column:
+    """The same wall-clock time as :func:`parse_mdy_minutes`, as an instant
+    read in UTC. Streaming watermarks need an instant type; reading the wall
+    time in UTC keeps hour boundaries identical to the zone-free ones."""
+    s = _col(c)
+    ok = s.rlike(_MDY_HM)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, _MDY_HM, i).cast("int")
+
+    ts = F.try_make_timestamp(part(3), part(1), part(2), part(4), part(5), F.lit(0), F.lit("UTC"))
+    return F.when(ok, ts)
+
+
 def year_to_date(c: ColumnOrName) -> Column:
     """A year as 1 January of that year."""
     return F.make_date(_col(c), F.lit(1), F.lit(1))
