@@ -8,6 +8,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def pca(df: DataFrame, vector_col: str, k: int = 8) -> list[tuple[int, float, float]]:
@@ -17,7 +18,7 @@ def pca(df: DataFrame, vector_col: str, k: int = 8) -> list[tuple[int, float, fl
     component's share of the total sample variance."""
     data = df.filter(df[vector_col].isNotNull()).select(array_to_vector(vector_col).alias("v")).cache()
     model = PCA(k=k, inputCol="v", outputCol="pc").fit(data)
-    stats = data.select(Summarizer.metrics("variance", "count").summary("v").alias("s")).first().s
+    stats = data.select(Summarizer.metrics("variance", "count").summary(F.col("v")).alias("s")).first().s
     total = float(sum(stats.variance.toArray()))
     n = int(stats["count"])
     data.unpersist()

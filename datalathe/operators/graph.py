@@ -125,25 +125,25 @@ def pagerank(g: Graph, damping: float = 0.85, iterations: int = 10,
     with ``w(v) = 1/N`` or, given ``restart(id, weight)``, the weights
     normalised to sum to 1. Repeated edges and self-loops count; rank reaching
     a vertex without outgoing edges is not passed on. Repeated edges are
-    collapsed into weights once, and the per-step lineage is cut with a
-    reliable checkpoint every ``checkpoint_every`` steps.
+    collapsed into weights once and kept persisted (their lineage is one
+    scan and one aggregate); the per-step lineage of the ranks is cut with a
+    reliable checkpoint every ``checkpoint_every`` steps. ``N`` enters the
+    plan as a scalar subquery, so no separate counting job runs.
     """
-    vertices = g.vertices.select("id").distinct()
-    n = vertices.count()
-    if n == 0:
-        return vertices.withColumn("rank", F.lit(None).cast("double"))
+    vertices = g.vertices.select("id").distinct().persist()
+    n = vertices.select(F.count(F.lit(1)).cast("double")).scalar()
     e = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
-    share = cut_lineage(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    share = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).persist()
     if restart is None:
-        base = vertices.withColumn("base", F.lit((1.0 - damping) / n))
+        base = vertices.withColumn("base", F.lit(1.0 - damping) / n)
     else:
         total = restart.select(F.sum("weight")).scalar()
         w = restart.select("id", (F.col("weight") / total).alias("wn"))
         base = (vertices.join(w, "id", "left")
                 .select("id", (F.lit(1.0 - damping) * F.coalesce("wn", F.lit(0.0))).alias("base")))
-    base = cut_lineage(base)
-    ranks = base.select("id", F.lit(1.0 / n).alias("rank"))
+    base = base.persist()
+    ranks = vertices.select("id", (F.lit(1.0) / n).alias("rank"))
     for step in range(1, iterations + 1):
         contrib = (share.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("s")))

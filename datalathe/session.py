@@ -71,6 +71,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder."""
+    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint files;
+    afterwards only the checkpoint files are kept."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -61,6 +61,11 @@ def trip_totals_stream(trips: DataFrame) -> DataFrame:
         F.sum(F.col("fare_amount").cast("decimal(20,2)").cast(MONEY)).alias("_total"))
 
 
+def _hour_start(t):
+    """Start of the clock hour of a zone-free timestamp, still zone-free."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_pickups_stream(trips: DataFrame) -> DataFrame:
     """Hourly counts per zone. The watermark runs on the pickup instant read
     in UTC; the reported window start is the zone-free clock hour."""
@@ -69,7 +74,7 @@ def hourly_pickups_stream(trips: DataFrame) -> DataFrame:
     t = t.filter(F.col("pickup_datetime").isNotNull() & F.col("pu_location_id").isNotNull())
     return (t.withWatermark("event_time", LATE_ROWS)
             .groupBy("pu_location_id", F.window("event_time", "1 hour").alias("w"),
-                     F.date_trunc("hour", F.col("pickup_datetime")).alias("window_start"))
+                     _hour_start(F.col("pickup_datetime")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("trips"))
             .select("pu_location_id", "window_start", "trips"))
 
