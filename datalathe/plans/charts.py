@@ -70,6 +70,18 @@ def yearly_event_scales(spark: SparkSession, base: str) -> DataFrame:
         "year", "events", "linear", "sqrt_scaled", "log_scaled")
 
 
+def home_value_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-month value index per ZIP from a least-squares line through its
+    non-NULL monthly values (month index 0 to 23); one aggregate per ZIP."""
+    long = home_value_series_long(spark, base)
+    idx = (F.substring("month", 1, 4).cast("int") - 2018) * 12 + F.substring("month", 6, 2).cast("int") - 2
+    fit = (long.filter(F.col("value").isNotNull()).groupBy("zip", "state")
+           .agg(F.regr_slope("value", idx).alias("slope"), F.regr_intercept("value", idx).alias("intercept"),
+                F.count(F.lit(1)).alias("months")))
+    return fit.select("zip", "state", "months",
+                      (F.col("intercept") + F.col("slope") * F.lit(len(month_columns()))).alias("predicted_price"))
+
+
 _MONTHS = month_columns()
 _PADZIP = ("CASE WHEN length(CAST(CAST(TRY_CAST(region_name AS DOUBLE) AS BIGINT) AS VARCHAR)) < 5 "
            "THEN lpad(CAST(CAST(TRY_CAST(region_name AS DOUBLE) AS BIGINT) AS VARCHAR), 5, '0') "
