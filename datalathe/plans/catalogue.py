@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datalathe.functions.cleaning import fixed_decimals, keyword_flag
+from datalathe.functions.cleaning import fixed_decimals, keyword_flag, threshold_flag
 from datalathe.operators import aggregates as agg
 from datalathe.operators import windows as win
 from datalathe.operators.clusters import fingerprint_clusters
@@ -95,9 +95,7 @@ def promo_keyword_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def large_set_flag(spark: SparkSession, base: str, above: int = 90) -> DataFrame:
-    n = F.col("num_parts")
-    flag = F.when(n.isNull(), F.lit(None).cast("int")).when(n > above, 1).otherwise(0)
-    return sets(spark, base).select("set_num", flag.alias("large"))
+    return sets(spark, base).select("set_num", threshold_flag("num_parts", above).alias("large"))
 
 
 def set_name_fingerprint_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,21 @@ def inventory_lines(spark: SparkSession, base: str) -> DataFrame:
                        "color_id", "quantity", "is_spare").distinct()
 
 
+def inventory_pages_json_round_trip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Save the inventory pages as JSON documents, read them back under the
+    declared nested schema and flatten them into inventory lines."""
+    from datalathe.sources.pages import read_json_pages
+    from datalathe.sources.tables import SCHEMAS
+
+    out = job_folder(spark, "inventory_pages_json_round_trip", out_dir)
+    read_table(spark, base, "set_inventory").write.json(f"{out}/pages")
+    flat = read_json_pages(spark, f"{out}/pages", SCHEMAS["set_inventory"], ["set_num"], "results",
+                           multi_line=False)
+    return flat.select("set_num", F.col("id").alias("line_id"), F.col("part.part_num").alias("part_num"),
+                       F.col("part.name").alias("part_name"), F.col("part.part_cat_id").alias("part_cat_id"),
+                       "color_id", "quantity", "is_spare").distinct()
+
+
 def _top_parts(lines: DataFrame, n: int = 5) -> DataFrame:
     spare = F.coalesce(F.col("is_spare"), F.lit(False))
     return win.top_items_per_group(lines, "set_num", "part_num", "quantity", spare, n).select(

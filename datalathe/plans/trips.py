@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datalathe.functions.cleaning import fixed_decimals, parse_mdy_minutes
 from datalathe.operators import aggregates as agg
@@ -59,6 +60,29 @@ def trip_totals_by_pickup(spark: SparkSession, base: str, out_dir: str | None =
     return totals
 
 
+TRIP_RECORD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("pickup_id", T.IntegerType()), T.StructField("dropoff_id", T.IntegerType()),
+    T.StructField("distance", T.DoubleType()), T.StructField("fare", T.DoubleType())])
+
+
+def trip_records_csv_round_trip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed trip records as CSV with a header and as TSV without
+    one, read both back under the declared schema and return the CSV copy,
+    after checking that the TSV copy holds the same number of rows."""
+    from datalathe.sources.delimited import read_delimited, write_delimited
+
+    out = job_folder(spark, "trip_records_csv_round_trip", out_dir)
+    records = trip_records_checked(spark, base)
+    write_delimited(records, f"{out}/records.csv", sep=",", header=True)
+    write_delimited(records, f"{out}/records.tsv", sep="\t", header=False)
+    csv = read_delimited(spark, f"{out}/records.csv", TRIP_RECORD_SCHEMA, sep=",", header=True)
+    tsv = read_delimited(spark, f"{out}/records.tsv", TRIP_RECORD_SCHEMA, sep="\t", header=False)
+    if csv.count() != tsv.count():
+        raise ValueError("CSV and TSV copies of the trip records differ in size")
+    return csv
+
+
 def trips_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "taxi_trips")
 

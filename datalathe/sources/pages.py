@@ -20,9 +20,11 @@ def flatten_pages(pages: DataFrame, keys: Sequence[str], field: str = "results",
 
 
 def read_json_pages(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                    keys: Sequence[str], field: str = "results", unique: str | None = None) -> DataFrame:
-    """Read saved JSON pages (one document per file) under a declared schema
-    and flatten them with :func:`flatten_pages`."""
-    pages = spark.read.schema(schema).option("multiLine", "true").json(
+                    keys: Sequence[str], field: str = "results", unique: str | None = None,
+                    multi_line: bool = True) -> DataFrame:
+    """Read saved JSON pages under a declared schema and flatten them with
+    :func:`flatten_pages`. ``multi_line`` reads one document per file (as
+    saved from an API); otherwise one document per line."""
+    pages = spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(
         paths if isinstance(paths, str) else list(paths))
     return flatten_pages(pages, keys, field, unique)

@@ -82,3 +82,7 @@ def test_incident_degree(spark):
 
     e = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "a")], "src string, dst string")
     assert {r.id: r.degree for r in incident_degree(e).collect()} == {"a": 3, "b": 2}
+
+
+def test_json_pages_round_trip(spark, sf001):
+    assert_same(I.inventory_pages_json_round_trip(spark, sf001), sf001, I.INVENTORY_LINES_SQL)

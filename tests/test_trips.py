@@ -80,3 +80,7 @@ def test_endpoint_activity_inner_and_full(spark):
     assert inner == [1, 2]
     full = [r.location_id for r in endpoint_activity(df, "s", "d", 3, how="full").orderBy("rank").collect()]
     assert full == [1, 2, 3]
+
+
+def test_csv_round_trip(spark, sf001):
+    assert_same(T.trip_records_csv_round_trip(spark, sf001), sf001, T.TRIP_RECORDS_CHECKED_SQL)
