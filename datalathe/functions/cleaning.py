@@ -157,6 +157,37 @@ def fixed_decimals(c: ColumnOrName, decimals: int = 2) -> Column:
     return F.format_number(F.round(_col(c), decimals), decimals)
 
 
+def format_measure(c: ColumnOrName, kind: str, decimals: int = 2, symbol: str = "$") -> Column:
+    """Text for a report cell, rounding half up before formatting.
+
+    ``fixed``: plain fixed decimals (``1234.50``); ``thousands``: with
+    separators (``1,234.50``); ``currency``: separators after a symbol
+    (``$1,234.50``); ``percent``: a value already in percent with a ``%``
+    suffix (``12.13%``); ``fraction_percent``: a fraction shown as percent
+    (0.1213 gives ``12.13%``).
+    """
+    x = _col(c)
+    if kind == "fixed":
+        return F.format_string(f"%.{decimals}f", F.round(x, decimals))
+    if kind == "thousands":
+        return fixed_decimals(x, decimals)
+    if kind == "currency":
+        return F.concat(F.lit(symbol), fixed_decimals(x, decimals))
+    if kind == "percent":
+        return F.concat(fixed_decimals(x, decimals), F.lit("%"))
+    if kind == "fraction_percent":
+        return F.concat(fixed_decimals(x * 100, decimals), F.lit("%"))
+    raise ValueError(f"unknown format {kind!r}")
+
+
+def format_measures(df, formats: dict[str, str], decimals: int = 2):
+    """Replace the named columns with their report text (see :func:`format_measure`)."""
+    out = df
+    for name, kind in formats.items():
+        out = out.withColumn(name, format_measure(name, kind, decimals))
+    return out
+
+
 def bucketize(c: ColumnOrName, bounds: Sequence[float], closed: str = "right") -> Column:
     """Class index of a value against ascending bounds.
 

@@ -47,3 +47,19 @@ def rank_scores(results: list[dict], score: str = "mean_test") -> list[dict]:
         r["rank"] = 1 + sum(1 for o in results if o[score] > r[score])
         r["best"] = r["rank"] == 1
     return results
+
+
+def cross_validate(data: DataFrame, fold_col: str, target: str, fit: Callable[[DataFrame], object],
+                   predict: Callable[[object, DataFrame], DataFrame]) -> list[tuple[int, int, float, float]]:
+    """For each fold: fit on the other folds and score the fold. Returns
+    ``(fold, n, rmse, r2)`` with R-squared against the fold's own mean."""
+    from datalathe.ml.linear import residual_sums
+
+    data = data.cache()
+    out = []
+    for k in sorted(r[0] for r in data.select(fold_col).distinct().collect()):
+        model = fit(data.filter(F.col(fold_col) != k))
+        s = residual_sums(predict(model, data.filter(F.col(fold_col) == k)), target)
+        out.append((k, int(s["n"]), (s["sse"] / s["n"]) ** 0.5, 1.0 - s["sse"] / s["sst"] if s["sst"] else None))
+    data.unpersist()
+    return out

@@ -58,3 +58,24 @@ def test_share_formatting(spark):
 
     df = spark.createDataFrame([(0.125,), (0.5,), (1234.5,)], "x double")
     assert [r.t for r in df.select(fixed_decimals("x", 2).alias("t")).collect()] == ["0.13", "0.50", "1,234.50"]
+
+
+def test_format_measures(spark):
+    from datalathe.functions.cleaning import format_measures
+
+    df = spark.createDataFrame([(0.125, 1234.5, 12.125, 0.5)], "a double, b double, c double, d double")
+    row = format_measures(df, {"a": "fixed", "b": "currency", "c": "percent", "d": "fraction_percent"}).first()
+    assert (row.a, row.b, row.c, row.d) == ("0.13", "$1,234.50", "12.13%", "50.00%")
+
+
+def test_read_checked_records_from_text_files(spark, tmp_path):
+    from datalathe.plans.trips import TRIP_LINE_FIELDS
+    from datalathe.sources.delimited import read_checked_records
+
+    (tmp_path / "a.csv").write_text("pickup,dropoff,distance,fare\n132,48,2.15,9.40\n1,2\n")
+    (tmp_path / "b.csv").write_text("7,8,1.0,3.5\nx12,8,1.0,3.5\n")
+    accepted, rejected = read_checked_records(spark, str(tmp_path), TRIP_LINE_FIELDS)
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.pickup_id) for r in accepted.collect())
+    assert got == [("a.csv", 2, 132), ("b.csv", 1, 7)]
+    bad = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in rejected.collect())
+    assert bad == [("a.csv", 1), ("a.csv", 3), ("b.csv", 2)]
