@@ -10,6 +10,7 @@ from datalathe.operators import graph as G
 from datalathe.operators import search
 from datalathe.operators import windows as win
 from datalathe.plans.common import job_folder
+from datalathe.session import cut_lineage
 from datalathe.sources.delimited import write_delimited
 from datalathe.sources.pages import flatten_pages
 from datalathe.sources.tables import read_table
@@ -100,7 +101,9 @@ def set_part_graph(spark: SparkSession, base: str, n_sets: int = 20, n_parts: in
     part_nodes = (lines.join(F.broadcast(wanted), "part_num", "left_semi").groupBy("part_num")
                   .agg(F.min("part_name").alias("name"))
                   .select(F.concat(F.lit("p"), "part_num").alias("id"), F.lit("part").alias("kind"), "name"))
-    return G.Graph(set_nodes.unionByName(part_nodes), edges)
+    # The graph is small (at most n_sets * (1 + n_parts) nodes) and every
+    # graph query reads it several times, so it is materialised once.
+    return G.Graph(cut_lineage(set_nodes.unionByName(part_nodes)), cut_lineage(edges))
 
 
 def set_part_graph_edges(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ per-run output folders."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A local session runs on one machine, so a fresh folder there is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="datalathe-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -60,8 +64,7 @@ def output_root(spark: SparkSession) -> str:
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not base:
-        checkpoint_dir(spark)
-        base = spark.sparkContext.getCheckpointDir()
+        base = checkpoint_dir(spark)
     return base.rstrip("/") + "/datalathe-output"
 
 
