@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.ml.linear import assemble
+from datalathe.session import cut_lineage
 
 
 def tree_classifier(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 10,
@@ -95,4 +96,7 @@ def bagged_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence
         v = model.transform(out_of_bag).select(F.lit(r).alias("replica"), key,
                                                F.col("prediction").cast("int").alias("vote"))
         votes = v if votes is None else votes.unionByName(v)
+    votes = cut_lineage(votes)
+    data.unpersist()
+    rows.unpersist()
     return votes

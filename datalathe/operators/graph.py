@@ -36,6 +36,31 @@ def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None)
     return Graph(vertices, edges)
 
 
+def bipartite_graph(groups: DataFrame, group_key: str, order: list[str], n_groups: int,
+                    members: DataFrame, item_key: str, quantity: str, exclude=None, n_items: int = 5,
+                    group_prefix: str = "g", item_prefix: str = "i") -> tuple[Graph, DataFrame, DataFrame]:
+    """Edges from the ``n_groups`` first groups (in ``order``) to their
+    ``n_items`` largest items, summed over repeated member rows. Both sides
+    share one id space through the prefixes; ranked groups without items stay
+    as isolated nodes.
+
+    The ranked groups (at most ``n_groups`` rows) are broadcast to restrict
+    the members before they are summed, so only the chosen groups' rows are
+    aggregated. Returns the graph, the ranked groups and the chosen items
+    ``(group, rank, item, quantity)``.
+    """
+    from datalathe.operators.windows import top_items_per_group
+
+    top_groups = top_k(groups, order, n_groups)
+    chosen = members.join(F.broadcast(top_groups.select(group_key)), group_key, "left_semi")
+    top = top_items_per_group(chosen, group_key, item_key, quantity, exclude, n_items)
+    edges = top.select(F.concat(F.lit(group_prefix), F.col(group_key)).alias("src"),
+                       F.concat(F.lit(item_prefix), F.col(item_key)).alias("dst")).distinct()
+    vertices = top_groups.select(F.concat(F.lit(group_prefix), F.col(group_key)).alias("id")).unionByName(
+        edges.select(F.col("dst").alias("id"))).distinct()
+    return Graph(vertices, edges), top_groups, top
+
+
 def graph_size(g: Graph) -> DataFrame:
     """One row: distinct nodes and distinct edges. Both counts are scalar
     subqueries, so no join is needed to put them side by side."""
@@ -151,6 +176,9 @@ def pagerank(g: Graph, damping: float = 0.85, iterations: int = 10,
                  .select("id", (F.col("base") + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")))
         if step % checkpoint_every == 0 and step < iterations:
             ranks = cut_lineage(ranks)
+    ranks = cut_lineage(ranks)
+    for df in (share, base, vertices):
+        df.unpersist()
     return ranks
 
 

@@ -83,19 +83,15 @@ def part_name_near_search(spark: SparkSession, base: str, term: str = "minidoll"
 
 
 def set_part_graph(spark: SparkSession, base: str, n_sets: int = 20, n_parts: int = 5) -> G.Graph:
-    """The largest sets linked to their top parts, with node attributes.
-
-    The ranked sets (at most ``n_sets`` rows) are broadcast to restrict the
-    inventory before its per-set aggregation, so only their lines are summed.
-    """
+    """The largest sets linked to their top parts, with node attributes
+    (kind, and the set's name or the part's lowest name)."""
     from datalathe.plans.catalogue import sets as read_sets
 
-    top_sets = win.top_k(read_sets(spark, base), ["-num_parts", "set_num"], n_sets)
     lines = inventory_lines(spark, base)
-    chosen = lines.join(F.broadcast(top_sets.select("set_num")), "set_num", "left_semi")
-    top = _top_parts(chosen, n_parts)
-    edges = top.select(F.concat(F.lit("s"), "set_num").alias("src"),
-                       F.concat(F.lit("p"), "part_num").alias("dst")).distinct()
+    spare = F.coalesce(F.col("is_spare"), F.lit(False))
+    g, top_sets, top = G.bipartite_graph(read_sets(spark, base), "set_num", ["-num_parts", "set_num"], n_sets,
+                                         lines, "part_num", "quantity", spare, n_parts, "s", "p")
+    edges = g.edges
     set_nodes = top_sets.select(F.concat(F.lit("s"), "set_num").alias("id"), F.lit("set").alias("kind"), "name")
     wanted = top.select("part_num").distinct()
     part_nodes = (lines.join(F.broadcast(wanted), "part_num", "left_semi").groupBy("part_num")

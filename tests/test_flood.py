@@ -75,3 +75,13 @@ def test_enrich_keeps_base_columns_and_null_keys_unmatched(spark):
     out = enrich(base, [(look.withColumnRenamed("county", "other"), [("zip", "zip")])])
     rows = sorted((r.zip or "", r.county, r.other or "") for r in out.collect())
     assert rows == [("", "c2", ""), ("z1", "c1", "x"), ("z1", "c1", "y")]
+
+
+def test_union_batches_dedups_within_each_batch(spark):
+    from datalathe.operators.setops import union_batches
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "id int, v string")
+    b = spark.createDataFrame([(1, "x")], "id int, v string")
+    c = spark.createDataFrame([(3,)], "id int")
+    got = sorted((r.id, r.v) for r in union_batches([a, b, c], dedup_within=True).collect())
+    assert got == [(1, "x"), (1, "x"), (2, "y"), (3, None)]
