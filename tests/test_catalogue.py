@@ -72,6 +72,7 @@ def test_read_checked_records_from_text_files(spark, tmp_path):
     from datalathe.plans.trips import TRIP_LINE_FIELDS
     from datalathe.sources.delimited import read_checked_records
 
+    # Made-up trip files for the test: a header, a short line and a bad id.
     (tmp_path / "a.csv").write_text("pickup,dropoff,distance,fare\n132,48,2.15,9.40\n1,2\n")
     (tmp_path / "b.csv").write_text("7,8,1.0,3.5\nx12,8,1.0,3.5\n")
     accepted, rejected = read_checked_records(spark, str(tmp_path), TRIP_LINE_FIELDS)

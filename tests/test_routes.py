@@ -51,6 +51,7 @@ def test_sink_mass_is_dropped(spark):
 def test_edge_list_reader_skips_comments_and_extra_fields(spark, tmp_path):
     from datalathe.sources.edge_list import read_edge_list
 
+    # A made-up edge-list file with comments, extra fields and a broken line.
     p = tmp_path / "e.txt"
     p.write_text("% comment\n1 2 extra\n1\t2\n\n3   4\n% 5 6\nx 7\n")
     got = sorted(tuple(r) for r in read_edge_list(spark, str(p)).collect())

@@ -45,6 +45,7 @@ def test_rejected_plus_accepted_cover_every_line(spark, sf001):
 def test_validation_edge_cases(spark):
     from datalathe.sources.delimited import check_records
 
+    # Made-up raw lines for the test, most of them deliberately broken.
     lines = spark.createDataFrame(
         [("f", 1, "1,2,1.0,3.0"), ("f", 2, "1,2,1.0,3.0,9"), ("f", 3, "1,2"), ("f", 4, "x,2,1.0,3.0"),
          ("f", 5, ""), ("f", 6, '"1",2,1.0,3.0'), ("f", 7, "99999999999,2,1.0,3.0"),
