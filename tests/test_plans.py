@@ -50,3 +50,36 @@ def test_hot_key_aggregates_combine_map_side(spark, sf001):
     accepted, _ = trips.checked_trip_lines(spark, sf001)
     text = plan_text(trip_totals(accepted, "pickup_id", "fare"))
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_hot_key_results_stay_whole(spark):
+    """One key holding a third of the rows changes nothing in the results."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from datalathe.operators.aggregates import trip_totals
+    from datalathe.operators.clusters import fingerprint_clusters
+    from datalathe.operators.windows import top_items_per_group
+
+    rnd = random.Random(5)
+    rows = [(132 if i % 3 == 0 else rnd.randint(1, 50), f"{rnd.randint(1, 999)}.{rnd.randint(0, 99):02d}",
+             f"p{rnd.randint(1, 40)}", rnd.randint(1, 9)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k int, fare string, item string, q int").repartition(8)
+    got = {r.k: (r.trips, round(r.total_fare, 2)) for r in
+           trip_totals(df.withColumn("fare", F.col("fare").cast("decimal(30,10)")), "k", "fare").collect()}
+    want = {}
+    for k, fare, _, _ in rows:
+        n, t = want.get(k, (0, 0))
+        want[k] = (n + 1, t + int(fare.replace(".", "")))
+    assert got == {k: (n, round(t / 100, 2)) for k, (n, t) in want.items()}
+    top = top_items_per_group(df, "k", "item", "q", None, 3).filter(F.col("k") == 132).orderBy("rank").collect()
+    sums = {}
+    for k, _, item, q in rows:
+        if k == 132:
+            sums[item] = sums.get(item, 0) + q
+    best = sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:3]
+    assert [(r.item, r.quantity) for r in top] == best
+    names = spark.createDataFrame([("Red Bolt",)] * 2000 + [("red-bolt",)] * 5 + [("Blue",)], "name string")
+    clusters = {r.name: r.canonical for r in fingerprint_clusters(names, "name").collect()}
+    assert clusters == {"Red Bolt": "Red Bolt", "red-bolt": "Red Bolt", "Blue": "Blue"}
