@@ -68,12 +68,8 @@ def grow_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence[s
     nb = [len(cuts[f]) + 1 for f in features]
     levels = []
     for depth in range(max_depth + 1):
-        hashes = [keyed_hash(f"{seed}:", "replica", "node", F.lit(i)) for i in range(k)]
-        items = []
-        for i in range(k):
-            rank = sum((hashes[j] < hashes[i]).cast("int") for j in range(k) if j != i) if k > 1 else F.lit(0)
-            items.append(F.struct(F.lit(i).alias("fi"), F.col(f"_b{i}").alias("bin"), (rank < m).alias("sel")))
-        ex = data.select("replica", "node", "_w", "_y", F.inline(F.array(*items))).filter("sel")
+        items = [F.struct(F.lit(i).alias("fi"), F.col(f"_b{i}").alias("bin")) for i in range(k)]
+        ex = data.select("replica", "node", "_w", "_y", F.inline(F.array(*items)))
         hist = ex.groupBy("replica", "node", "fi", "bin").agg(
             F.sum(F.col("_w") * F.col("_y")).alias("w1"), F.sum(F.col("_w") * (1 - F.col("_y"))).alias("w0"))
         # One row per (tree, node): its bin histogram, at most features * bins entries.
@@ -83,7 +79,10 @@ def grow_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence[s
                          lambda acc, x: acc + x["w1"])
         t0 = F.aggregate(F.filter("h", lambda x: x["fi"] == F.col("h")[0]["fi"]), F.lit(0.0),
                          lambda acc, x: acc + x["w0"])
-        per_node = per_node.select("replica", "node", "h", t1.alias("t1"), t0.alias("t0"))
+        # The random feature subset of a node comes from hashing (seed, tree,
+        # node, feature) once per node, not once per row.
+        hashes = F.array(*[keyed_hash(f"{seed}:", "replica", "node", F.lit(i)) for i in range(k)])
+        per_node = per_node.select("replica", "node", "h", t1.alias("t1"), t0.alias("t0"), hashes.alias("hs"))
         T1, T0 = F.col("t1"), F.col("t0")
 
         def cand(x, idx):
@@ -93,7 +92,9 @@ def grow_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence[s
             n, nl = T1 + T0, l1 + l0
             nr = n - nl
             g = _entropy(T1, T0) - nl / n * _entropy(l1, l0) - nr / n * _entropy(T1 - l1, T0 - l0)
-            ok = (nl > 0) & (nr > 0)
+            mine = F.element_at(F.col("hs"), x["fi"] + 1)
+            rank = F.size(F.filter(F.col("hs"), lambda hv: hv < mine))
+            ok = (nl > 0) & (nr > 0) & (rank < m)
             return F.struct(F.when(ok, -g).otherwise(F.lit(1e300)).alias("neg"), x["fi"].alias("fi"),
                             x["bin"].alias("bin"))
 
