@@ -86,3 +86,22 @@ def test_incident_degree(spark):
 
 def test_json_pages_round_trip(spark, sf001):
     assert_same(I.inventory_pages_json_round_trip(spark, sf001), sf001, I.INVENTORY_LINES_SQL)
+
+
+def test_read_json_pages_one_document_per_file(spark, tmp_path):
+    import json
+
+    from datalathe.sources.pages import read_json_pages
+    from datalathe.sources.tables import SCHEMAS
+
+    # Made-up saved pages for the test: two pages of one set, the second saved twice.
+    def page(n, ids):
+        return {"set_num": "10234-1", "page": n, "count": 3, "results": [
+            {"id": i, "part": {"part_num": f"p{i}", "name": f"Brick {i}", "part_cat_id": 1},
+             "color_id": 4, "quantity": i, "is_spare": False} for i in ids]}
+
+    for name, doc in [("a.json", page(1, [1, 2])), ("b.json", page(2, [3])), ("c.json", page(2, [3]))]:
+        (tmp_path / name).write_text(json.dumps(doc, indent=2))
+    flat = read_json_pages(spark, str(tmp_path), SCHEMAS["set_inventory"], ["set_num"], unique="id")
+    got = sorted((r.set_num, r.id, r.part.part_num, r.quantity) for r in flat.collect())
+    assert got == [("10234-1", 1, "p1", 1), ("10234-1", 2, "p2", 2), ("10234-1", 3, "p3", 3)]
