@@ -1,39 +1,40 @@
 """Result tables maintained from streaming micro-batches.
 
 Each micro-batch carries the updated rows of a keyed result. The table is
-stored as numbered versions; batch ``b`` writes version ``b`` as the previous
-version minus the updated keys plus the updated rows. A replayed batch
-rewrites the same version, so a restart after a failure neither loses nor
-doubles anything.
+stored as numbered versions, one folder ``v=<batch>`` each; batch ``b``
+writes version ``b`` as the latest earlier version minus the updated keys
+plus the updated rows. A replayed batch rewrites the same version, and a
+version is only visible once its write has committed, so a restart after a
+failure neither loses nor doubles anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
         return None
-    return spark.read.parquet(f"{root}/v={versions[-1]:010d}")
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (optionally the newest before ``before``)."""
+    table = _versions(spark, root)
+    if table is None:
+        return None
+    if before is not None:
+        table = table.filter(F.col("v") < before)
+    newest = table.agg(F.max("v")).first()[0]
+    if newest is None:
+        return None
+    return table.filter(F.col("v") == newest).drop("v")
 
 
 def upsert_batch(root: str, keys: Sequence[str]):
@@ -41,13 +42,11 @@ def upsert_batch(root: str, keys: Sequence[str]):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = [v for v in _versions(spark, root) if v < batch_id]
-        updates = batch
-        if previous:
-            old = spark.read.parquet(f"{root}/v={previous[-1]:010d}")
-            merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        old = latest(spark, root, before=batch_id)
+        if old is not None:
+            merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
         else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id:010d}")
+            merged = batch
+        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
     return merge
