@@ -106,6 +106,16 @@ def tide_gauge_lookup(spark: SparkSession, base: str) -> DataFrame:
     return zips.select("zip", rel.range_lookup(F.col("zip").try_cast("int"), TIDE_GAUGE_RANGES).alias("gauge"))
 
 
+def claims_by_tide_gauge(spark: SparkSession, base: str) -> DataFrame:
+    """Recent coastal claims per tide gauge and loss year: claim count and
+    paid total (NULL totals skipped). The gauge label is a CASE over the
+    fixed ZIP ranges, evaluated per claim without a join."""
+    recent = recent_coastal_claims(spark, base)
+    labelled = recent.withColumn("gauge", rel.range_lookup(F.col("zip").try_cast("int"), TIDE_GAUGE_RANGES))
+    return labelled.groupBy("gauge", "yearofloss").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("total_paid").alias("paid"))
+
+
 def claims_cross_tab(spark: SparkSession, base: str) -> DataFrame:
     claims = read_table(spark, base, "flood_claims").filter(F.col("yearofloss").between(*RECENT_YEARS))
     years = list(range(RECENT_YEARS[0], RECENT_YEARS[1] + 1))
@@ -225,6 +235,14 @@ SELECT zip, CASE WHEN v BETWEEN 79000 AND 99999 THEN 'g5' WHEN v BETWEEN 62000 A
 FROM (SELECT DISTINCT zip, TRY_CAST(zip AS INTEGER) AS v FROM zip_county) z
 """
 
+CLAIMS_BY_TIDE_GAUGE_SQL = f"""
+SELECT CASE WHEN v BETWEEN 79000 AND 99999 THEN 'g5' WHEN v BETWEEN 62000 AND 80000 THEN 'g4'
+  WHEN v BETWEEN 38000 AND 60000 THEN 'g3' WHEN v BETWEEN 15000 AND 40000 THEN 'g2'
+  WHEN v >= 500 AND v < 20000 THEN 'g1' END AS gauge, yearofloss, count(*) AS claims, sum(total_paid) AS paid
+FROM (SELECT *, TRY_CAST(zip AS INTEGER) AS v FROM ({RECENT_COASTAL_CLAIMS_SQL}) r) c
+GROUP BY 1, 2
+"""
+
 CLAIMS_CROSS_TAB_SQL = """
 SELECT state, sum(CASE WHEN yearofloss = 2015 THEN amountpaidonbuildingclaim END) AS y2015,
   sum(CASE WHEN yearofloss = 2016 THEN amountpaidonbuildingclaim END) AS y2016,

@@ -11,6 +11,7 @@ CASES = [
     (FL.claims_by_zip, FL.CLAIMS_BY_ZIP_SQL),
     (FL.tide_gauge_lookup, FL.TIDE_GAUGE_LOOKUP_SQL),
     (FL.claims_cross_tab, FL.CLAIMS_CROSS_TAB_SQL),
+    (FL.claims_by_tide_gauge, FL.CLAIMS_BY_TIDE_GAUGE_SQL),
     (FL.zip_pricing_table, FL.ZIP_PRICING_TABLE_SQL),
     (FL.complete_pricing_rows, FL.COMPLETE_PRICING_ROWS_SQL),
 ]
