@@ -148,3 +148,23 @@ def forest_votes(forest: DataFrame, binned: DataFrame, pairs: DataFrame, key: st
             "replica", key, *[f"_b{i}" for i in range(n_features)],
             (F.col("node") * 2 + F.when(chosen > F.col("bin"), 1).otherwise(0)).alias("node"))
     return votes
+
+
+def bagged_forest_oob(rows: DataFrame, key: str, features: Sequence[str], label: str, trees: int = 100,
+                      max_depth: int = 10, bins: int = 32, seed: int = 42) -> DataFrame:
+    """Bagged forest with out-of-bag scoring, as one row: ``scored_rows``
+    (keys with at least one out-of-bag tree), ``oob_accuracy`` and
+    ``oob_error``. Bags are Poisson(1) weights from key hashes; each key is
+    scored by the majority of the trees whose bag excludes it, ties to 0."""
+    from datalathe.ml.stats import bootstrap_weights, oob_vote
+
+    bags = cut_lineage(bootstrap_weights(rows, key, trees))
+    grown, binned = grow_forest(bags, rows, key, features, label, max_depth=max_depth, bins=bins, seed=seed)
+    pairs = rows.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("replica"))
+    out_of_bag = pairs.join(bags.select("replica", key), ["replica", key], "left_anti")
+    votes = forest_votes(grown, binned, out_of_bag, key, len(features), max_depth=max_depth)
+    voted = oob_vote(votes.select(key, "vote"), rows, key).filter(F.col("prediction").isNotNull())
+    res = voted.join(rows.select(key, label), key).agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0)).alias("oob_accuracy"))
+    return cut_lineage(res.withColumn("oob_error", 1 - F.col("oob_accuracy")))

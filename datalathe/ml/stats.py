@@ -201,3 +201,23 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: str | None = None,
                             F.grouping(by).alias("_g"))
     return res.select(F.when(F.col("_g") == 1, F.lit(all_label)).otherwise(F.col(by)).alias(by),
                       "rows", "accuracy", (1 - F.col("accuracy")).alias("error"))
+
+
+def oob_stump_votes(rows: DataFrame, bags: DataFrame, key: str, feature: str, label: str,
+                    replicas: int) -> DataFrame:
+    """Out-of-bag majority vote of one-split stumps, one per bag: stump r
+    predicts 1 when ``feature`` is above bag r's weighted median. Every key
+    gets a row: votes, prediction (NULL without a voter) and ``oob_correct``.
+
+    Keys are paired with the ``replicas`` bag ids (a fixed factor, not pairs
+    within a group), bag members are removed with an anti-join, and the
+    per-replica thresholds (one row per replica) are broadcast."""
+    thresholds = weighted_median_thresholds(bags, rows, key, feature)
+    pairs = rows.select(key, feature, F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).alias("replica"))
+    out_of_bag = pairs.join(bags.select("replica", key), ["replica", key], "left_anti")
+    votes = (out_of_bag.join(F.broadcast(thresholds), "replica")
+             .select(key, F.when(F.col(feature) > F.col("threshold"), 1).otherwise(0).alias("vote")))
+    res = oob_vote(votes, rows, key).join(rows.select(key, label), key)
+    correct = F.when(F.col("prediction").isNull(), F.lit(None).cast("int")).when(
+        F.col("prediction") == F.col(label), 1).otherwise(0)
+    return res.select(key, "votes", "prediction", correct.alias("oob_correct"))

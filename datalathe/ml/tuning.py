@@ -63,3 +63,24 @@ def cross_validate(data: DataFrame, fold_col: str, target: str, fit: Callable[[D
         out.append((k, int(s["n"]), (s["sse"] / s["n"]) ** 0.5, 1.0 - s["sse"] / s["sst"] if s["sst"] else None))
     data.unpersist()
     return out
+
+
+def forest_grid_search(data: DataFrame, features: Sequence[str], label: str, fold_col: str,
+                       grid: Sequence[dict], seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """k-fold grid search of random-forest size (``trees``) and depth
+    (``max_depth``): mean train and test accuracy per setting, the
+    competition rank of the mean test accuracy and the best flag."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    from datalathe.ml.linear import assemble
+
+    rows = assemble(data, features).select(label, fold_col, "features")
+
+    def fit(train, s):
+        return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=s["trees"],
+                                      maxDepth=s["max_depth"], seed=seed).fit(train)
+
+    res = rank_scores(grid_search(rows, fold_col, label, grid, fit, lambda m, d: m.transform(d), parallelism))
+    return data.sparkSession.createDataFrame(
+        [(r["trees"], r["max_depth"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in res],
+        "trees int, max_depth int, mean_train double, mean_test double, rank int, best boolean")
