@@ -112,3 +112,57 @@ def test_forest_single_tree_depth_one_finds_best_binned_split(spark):
     got = votes.join(rows, "id").agg(F.avg((F.col("vote") == F.col("y")).cast("double"))).first()[0]
     assert got == 1.0
     assert 12.0 in feature_cuts(rows, ["x"], 32)["x"]
+
+
+def _planted(spark, n=600, seed=1):
+    rng = np.random.default_rng(seed)
+    x = rng.uniform(0, 10, n)
+    noise = rng.normal(0, 1, n)
+    y = ((x > 5) ^ (rng.random(n) < 0.1)).astype(int)
+    return spark.createDataFrame([(i, float(a), float(b), int(c)) for i, (a, b, c) in enumerate(zip(x, noise, y))],
+                                 "id long, x double, z double, y int")
+
+
+def test_oob_stump_votes_brute_force(spark):
+    rows = _planted(spark, 200)
+    bags = stats.bootstrap_weights(rows, "id", 5)
+    got = {r.id: (r.votes, r.prediction) for r in stats.oob_stump_votes(rows, bags, "id", "x", "y", 5).collect()}
+    data = {r.id: r.x for r in rows.collect()}
+    members = {}
+    for r in bags.collect():
+        members.setdefault(r.replica, {})[r.id] = r.weight
+    thr = {}
+    for rep, m in members.items():
+        total = sum(m.values())
+        acc = 0
+        for v in sorted(set(data[i] for i in m)):
+            acc += sum(w for i, w in m.items() if data[i] == v)
+            if 2 * acc >= total:
+                thr[rep] = v
+                break
+    for i, x in data.items():
+        voters = [rep for rep in range(5) if i not in members.get(rep, {})]
+        ones = sum(1 for rep in voters if x > thr[rep])
+        want = None if not voters else (1 if 2 * ones > len(voters) else 0)
+        assert got[i] == (len(voters), want)
+
+
+def test_bagged_forest_beats_majority_on_planted_signal(spark):
+    from datalathe.ml.forest import bagged_forest_oob
+
+    row = bagged_forest_oob(_planted(spark), "id", ["x", "z"], "y", trees=12, max_depth=4).first()
+    assert row.scored_rows >= 0.95 * 600
+    assert row.oob_accuracy >= 0.8
+    assert row.oob_error == pytest.approx(1 - row.oob_accuracy)
+
+
+def test_forest_grid_search_ranks(spark):
+    from datalathe.ml.tuning import forest_grid_search
+
+    rows = stats.hashed_folds(_planted(spark, 300), ["id"], 3)
+    res = forest_grid_search(rows, ["x", "z"], "y", "fold", [{"trees": 2, "max_depth": 1},
+                                                          {"trees": 8, "max_depth": 4}]).collect()
+    assert len(res) == 2
+    for r in res:
+        assert 0 <= r.mean_test <= 1 and r.rank == 1 + sum(1 for o in res if o.mean_test > r.mean_test)
+    assert any(r.best for r in res)
