@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def unit_hash(text: Column) -> Column:
+    """Value in [0, 1) from the first eight hex digits of the MD5 of ``text``."""
     head = F.substring(F.md5(text.cast("string")), 1, 8)
     return F.conv(head, 16, 10).cast("long") / F.lit(4294967296.0)
 

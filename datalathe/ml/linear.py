@@ -15,6 +15,7 @@ from datalathe.functions.cleaning import relative_change
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
+    """Put the feature columns into one vector column."""
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
@@ -28,6 +29,7 @@ def linear_regression(train: DataFrame, features: Sequence[str], target: str) ->
 
 
 def predict(model: LinearRegressionModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Model predictions as a ``prediction`` column beside the input columns."""
     return model.transform(assemble(df, features)).drop("features")
 
 
@@ -65,6 +67,7 @@ def regression_metrics(pred: DataFrame, target: str, prediction: str = "predicti
 
 
 def r2_score(pred: DataFrame, target: str, prediction: str = "prediction") -> float:
+    """1 - SSE / SST against the rows' own target mean."""
     s = residual_sums(pred, target, prediction)
     return 1.0 - s["sse"] / s["sst"]
 
@@ -139,6 +142,7 @@ def ols_fit_stats(df: DataFrame, features: Sequence[str], target: str) -> dict:
 
 
 def ols_summary(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """One row per term with coefficient, standard error, t, p and the model fit statistics."""
     st = ols_fit_stats(df, features, target)
     rows = [(t, st["coefficient"][i], st["std_error"][i], st["t_value"][i], st["p_value"][i], st["r2"],
              st["adj_r2"], st["f_stat"], st["aic"], st["bic"]) for i, t in enumerate(st["terms"])]

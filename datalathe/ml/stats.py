@@ -22,6 +22,7 @@ def train_test_split(df: DataFrame, key: str, test_fraction: float, seed: int |
 
 def hashed_folds(df: DataFrame, keys: Sequence[str], folds: int = 5, prefix: str = "fold:",
                  name: str = "fold") -> DataFrame:
+    """Fold index ``floor(folds * h(prefix || keys))`` per row."""
     return df.withColumn(name, F.floor(F.lit(folds) * keyed_hash(prefix, *keys)).cast("int"))
 
 

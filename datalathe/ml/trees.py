@@ -27,6 +27,7 @@ def tree_classifier(train: DataFrame, features: Sequence[str], label: str, max_d
 
 def forest_classifier(train: DataFrame, features: Sequence[str], label: str, trees: int = 100,
                       max_depth: int = 5, seed: int = 42, impurity: str = "gini"):
+    """Seeded random-forest classifier (Gini impurity by default)."""
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=max_depth,
                                 impurity=impurity, seed=seed)
     return rf.fit(assemble(train, features))
@@ -54,6 +55,7 @@ def feature_importance(model, features: Sequence[str]) -> DataFrame:
 
 
 def tree_regressor(train: DataFrame, features: Sequence[str], target: str, max_depth: int = 10, seed: int = 42):
+    """Squared-error regression tree."""
     dt = DecisionTreeRegressor(featuresCol="features", labelCol=target, maxDepth=max_depth,
                                minInstancesPerNode=1, seed=seed)
     return dt.fit(assemble(train, features))
@@ -61,6 +63,7 @@ def tree_regressor(train: DataFrame, features: Sequence[str], target: str, max_d
 
 def forest_regressor(train: DataFrame, features: Sequence[str], target: str, trees: int = 100,
                      max_depth: int = 10, seed: int = 42):
+    """Regression forest averaging its trees."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=target, numTrees=trees, maxDepth=max_depth,
                                seed=seed)
     return rf.fit(assemble(train, features))

@@ -30,6 +30,7 @@ def vertices_from_edges(edges: DataFrame) -> DataFrame:
 
 
 def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None) -> Graph:
+    """A graph whose vertices are the edge endpoints, plus any extra vertices given."""
     vertices = vertices_from_edges(edges)
     if extra_vertices is not None:
         vertices = vertices.unionByName(extra_vertices.select("id")).distinct()
@@ -190,5 +191,6 @@ def save_graph(g: Graph, path: str, fmt: str = "parquet") -> str:
 
 
 def load_graph(spark: SparkSession, path: str, fmt: str = "parquet") -> Graph:
+    """Reload a graph saved with :func:`save_graph`."""
     return Graph(spark.read.format(fmt).load(f"{path}/vertices"),
                  spark.read.format(fmt).load(f"{path}/edges"))

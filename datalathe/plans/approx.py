@@ -18,6 +18,7 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def approx_distinct_dropoffs(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct drop-off zones per pickup zone (HyperLogLog++, 1% standard error)."""
     t = read_table(spark, base, "taxi_trips").filter(
         F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
     return t.groupBy("pu_location_id").agg(
@@ -25,6 +26,7 @@ def approx_distinct_dropoffs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate fare deciles over all non-NULL fares; every value is one present in the data."""
     t = read_table(spark, base, "taxi_trips").filter(F.col("fare_amount").isNotNull())
     q = t.agg(F.percentile_approx("fare_amount", DECILES, QUANTILE_ACCURACY).alias("q"))
     probs = F.array(*[F.lit(p) for p in DECILES])
@@ -33,6 +35,7 @@ def approx_fare_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_storm_events_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct storm events per state and year for dashboards."""
     s = read_table(spark, base, "storm_events")
     return s.groupBy("state", "year").agg(
         F.approx_count_distinct("event_id", DISTINCT_RSD).cast("long").alias("events"))

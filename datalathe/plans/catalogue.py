@@ -16,10 +16,12 @@ from datalathe.sources.tables import read_table
 
 
 def themes(spark: SparkSession, base: str) -> DataFrame:
+    """The theme hierarchy under its declared schema."""
     return read_table(spark, base, "brick_themes")
 
 
 def sets(spark: SparkSession, base: str) -> DataFrame:
+    """The brick sets under their declared schema."""
     return read_table(spark, base, "brick_sets")
 
 
@@ -54,6 +56,8 @@ def root_set_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def sets_per_root_theme(spark: SparkSession, base: str, at_least: int = 25, k: int = 10,
                         verbose: bool = False) -> DataFrame:
+    """The largest top-level themes by sets attached directly to them (at
+    least ``at_least``), top ``k`` by count then name."""
     counts = root_set_counts(spark, base).filter(F.col("num_sets") >= at_least)
     res = win.top_k(counts, ["-num_sets", "theme"], k, rank_name=None).select("theme", "num_sets")
     if verbose:
@@ -62,11 +66,14 @@ def sets_per_root_theme(spark: SparkSession, base: str, at_least: int = 25, k: i
 
 
 def root_theme_share(spark: SparkSession, base: str, min_pct: float = 5.0) -> DataFrame:
+    """Share of the directly attached sets held by each top-level theme,
+    kept at ``min_pct`` percent or more, with the share as report text."""
     shares = agg.share_of_total(root_set_counts(spark, base), "num_sets", min_pct)
     return shares.select("theme", "percentage", fixed_decimals("percentage", 2).alias("percentage_text"))
 
 
 def sets_per_child_theme(spark: SparkSession, base: str, above: int = 5) -> DataFrame:
+    """Sets per second-level theme (by id), kept when a theme has more than ``above`` sets."""
     t = themes(spark, base)
     roots = hierarchy_roots(t).select(F.col("theme_id").alias("parent_id"))
     children = t.join(roots, "parent_id", "left_semi").select("theme_id", F.col("name").alias("sub_theme"))
@@ -76,29 +83,35 @@ def sets_per_child_theme(spark: SparkSession, base: str, above: int = 5) -> Data
 
 
 def sets_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Named sets per release year; a year whose sets are all unnamed shows 0."""
     return agg.yearly_counts(sets(spark, base), "year", "name", "sets_count")
 
 
 def running_set_total(spark: SparkSession, base: str, first: int = 1980, last: int = 1989) -> DataFrame:
+    """Cumulative named sets up to each year, reported for the years ``first`` to ``last``."""
     per_year = sets_per_year(spark, base)
     return win.running_total(per_year, "year", "sets_count", between=(first, last)).select(
         "year", F.col("running_total").cast("long").alias("running_total"))
 
 
 def largest_sets(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` sets with the most parts, ranked, ties by set number."""
     return win.top_k(sets(spark, base), ["-num_parts", "set_num"], k).select(
         "rank", "set_num", "name", "num_parts")
 
 
 def promo_keyword_flags(spark: SparkSession, base: str) -> DataFrame:
+    """1 when a set name has a word starting with a promotion stem, 0 otherwise, NULL for no name."""
     return sets(spark, base).select("set_num", keyword_flag("name").alias("promo"))
 
 
 def large_set_flag(spark: SparkSession, base: str, above: int = 90) -> DataFrame:
+    """1 when a set has more than ``above`` parts, 0 otherwise, NULL when unknown."""
     return sets(spark, base).select("set_num", threshold_flag("num_parts", above).alias("large"))
 
 
 def set_name_fingerprint_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct set name with its bigram fingerprint and its cluster's canonical spelling."""
     return fingerprint_clusters(sets(spark, base), "name", 2)
 
 

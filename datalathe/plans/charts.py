@@ -23,6 +23,7 @@ def month_label(column_name):
 
 
 def home_value_series_long(spark: SparkSession, base: str) -> DataFrame:
+    """The wide monthly value index as one row per region and month (``YYYY-MM``), NULL cells kept."""
     homes = read_table(spark, base, "zip_home_values")
     wide = homes.select("region_id", pad_code("region_name", 5).alias("zip"), "state", *month_columns())
     long = rel.unpivot_series(wide, ["region_id", "zip", "state"], month_columns(), "column", "value")
@@ -30,6 +31,7 @@ def home_value_series_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def home_values_for_month(spark: SparkSession, base: str, month: str = "2020-01") -> DataFrame:
+    """ZIP, city, state, normalised county and the value index of one month."""
     column = "m" + month.replace("-", "_")
     homes = read_table(spark, base, "zip_home_values").select(
         pad_code("region_name", 5).alias("zip"), "city", "state", normalize_name("county_name").alias("county"),
@@ -38,26 +40,31 @@ def home_values_for_month(spark: SparkSession, base: str, month: str = "2020-01"
 
 
 def home_value_extent(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest and largest monthly value index per state across all months."""
     homes = read_table(spark, base, "zip_home_values")
     return agg.extent(homes, month_columns(), by=["state"])
 
 
 def storm_counts(spark: SparkSession, base: str, keys) -> DataFrame:
+    """Distinct storm events per group of ``keys``."""
     storms = read_table(spark, base, "storm_events")
     return agg.distinct_counts(storms, keys, "event_id", "events")
 
 
 def state_storm_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Nine logarithmic map classes of yearly distinct storm events per state."""
     counts = storm_counts(spark, base, ["year", "state"])
     return log_classes(counts, "year", "events", 9).select("year", "state", "events", "class")
 
 
 def storm_events_nested(spark: SparkSession, base: str) -> DataFrame:
+    """One sorted series of (year, distinct events) per state, for line charts."""
     storms = read_table(spark, base, "storm_events")
     return agg.nested_sums(storms, "state", "year", "event_id", "series", "events", agg="distinct")
 
 
 def flood_event_stack(spark: SparkSession, base: str) -> DataFrame:
+    """Stacked-chart bounds of the four flood layers per year, absent layers as zero."""
     storms = rel.filter_values(read_table(spark, base, "storm_events"), {"event_type": list(FLOOD_LAYERS)})
     per = agg.distinct_counts(storms, ["year", "event_type"], "event_id", "value")
     return stack_offsets(per, "year", "event_type", "value", FLOOD_LAYERS).select(
@@ -65,6 +72,7 @@ def flood_event_stack(spark: SparkSession, base: str) -> DataFrame:
 
 
 def yearly_event_scales(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly distinct storm events on linear, square-root and clamped log unit scales."""
     counts = storm_counts(spark, base, ["year"])
     return rescale(counts, "events", ("linear", "sqrt", "log"), ("linear", "sqrt_scaled", "log_scaled")).select(
         "year", "events", "linear", "sqrt_scaled", "log_scaled")

@@ -8,6 +8,7 @@ from datalathe.session import run_folder
 
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """``out_dir`` when given, else a fresh run folder for ``job``."""
     return out_dir.rstrip("/") if out_dir else run_folder(spark, job)
 
 

@@ -39,10 +39,12 @@ def storm_batches_union(spark: SparkSession, base: str) -> DataFrame:
 
 
 def county_fips(state_fips: str = "state_fips", cz_fips: str = "cz_fips"):
+    """County FIPS code: the state code padded to two digits, then the county code padded to three."""
     return F.concat(pad_int_code(state_fips, 2), pad_int_code(cz_fips, 3))
 
 
 def coastal_flood_county_counts(storms: DataFrame) -> DataFrame:
+    """Distinct coastal flood events per county from storm rows."""
     coastal = rel.filter_values(storms, {"event_type": COASTAL_FLOOD, "cz_type": "C"})
     return agg.distinct_counts(coastal.withColumn("county_fips", county_fips()), ["county_fips"],
                                "event_id", "events")
@@ -56,6 +58,7 @@ def coastal_flood_events_by_county(spark: SparkSession, base: str, out_dir: str
 
 
 def coastal_flood_zip_counts(spark: SparkSession, base: str, county_events: DataFrame) -> DataFrame:
+    """County event counts copied to every ZIP of the county through the crosswalk."""
     crosswalk = read_table(spark, base, "zip_county").select("zip", F.col("county").alias("county_fips"))
     return rel.crosswalk_join(county_events, crosswalk, "county_fips").select("zip", "county_fips", "events")
 
@@ -73,6 +76,8 @@ def _zip_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_claims_in(claims: DataFrame, coastal_zips: DataFrame) -> DataFrame:
+    """Claims of the recent loss years in the given ZIPs, with cleaned ZIP,
+    zone, zone group, coastal flag and total paid."""
     c = claims.withColumn("zip", pad_code("reportedzipcode", 5))
     c = c.filter(F.col("yearofloss").between(*RECENT_YEARS))
     c = rel.restrict_to_keys(c, coastal_zips.select("zip"), "zip")
@@ -91,17 +96,20 @@ def recent_coastal_claims(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claims_summary(recent: DataFrame) -> DataFrame:
+    """Per ZIP: paid total (0 when all NULL), claims with a loss date, most common zone group and state."""
     return agg.group_summary(recent, ["zip"], sums={"paid_on_claims_5year": "total_paid"},
                              counts={"count_claims_5year": "dateofloss"},
                              modes={"most_common_zone": "flood_group", "state": "state"})
 
 
 def claims_by_zip(spark: SparkSession, base: str) -> DataFrame:
+    """Five-year claim summary per coastal ZIP."""
     return claims_summary(recent_coastal_claims(spark, base)).select(
         "zip", "paid_on_claims_5year", "count_claims_5year", "most_common_zone", "state")
 
 
 def tide_gauge_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The tide gauge of each crosswalk ZIP from the ordered ZIP ranges."""
     zips = read_table(spark, base, "zip_county").select("zip").distinct()
     return zips.select("zip", rel.range_lookup(F.col("zip").try_cast("int"), TIDE_GAUGE_RANGES).alias("gauge"))
 
@@ -117,6 +125,7 @@ def claims_by_tide_gauge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claims_cross_tab(spark: SparkSession, base: str) -> DataFrame:
+    """Building payments by state (rows) and loss year 2015 to 2019 (columns)."""
     claims = read_table(spark, base, "flood_claims").filter(F.col("yearofloss").between(*RECENT_YEARS))
     years = list(range(RECENT_YEARS[0], RECENT_YEARS[1] + 1))
     return agg.cross_tab(claims, ["state"], "yearofloss", years, "amountpaidonbuildingclaim",

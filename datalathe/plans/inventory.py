@@ -63,15 +63,18 @@ def part_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def part_name_postings(spark: SparkSession, base: str) -> DataFrame:
+    """Term positions of every distinct part name, as a search index."""
     return search.text_postings(part_names(spark, base), ["part_num", "name"], "name")
 
 
 def part_name_prefix_search(spark: SparkSession, base: str, prefix: str = "mini") -> DataFrame:
+    """Distinct parts whose name's first term starts with ``prefix``."""
     return search.match_prefix(part_name_postings(spark, base), "part_num", prefix, anchored=True)
 
 
 def part_name_near_search(spark: SparkSession, base: str, term: str = "minidoll",
                           targets: tuple[str, ...] = ("boy", "girl"), gap: int = 5) -> DataFrame:
+    """Distinct parts with ``term`` within ``gap`` terms of each target, one row per target."""
     postings = part_name_postings(spark, base).filter(F.col("term").isin(term, *targets))
     frames = [search.match_near(postings, ["part_num", "name"], "part_num", term, t, gap)
               .agg(F.count(F.lit(1)).alias("parts")).select(F.lit(t).alias("target"), "parts")
@@ -123,22 +126,27 @@ def set_part_graph_snapshot(spark: SparkSession, base: str, out_dir: str | None
 
 
 def set_part_graph_size(spark: SparkSession, base: str) -> DataFrame:
+    """Node and edge counts of the set-part graph."""
     return G.graph_size(set_part_graph(spark, base))
 
 
 def set_part_adjacency(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted distinct targets of every node; empty for nodes without edges."""
     return G.adjacency_lists(set_part_graph(spark, base)).withColumnRenamed("id", "node_id")
 
 
 def set_part_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """In- and out-degree of every node of the set-part graph."""
     return G.degrees(set_part_graph(spark, base)).withColumnRenamed("id", "node_id")
 
 
 def max_in_degree_part(spark: SparkSession, base: str) -> DataFrame:
+    """The node with the highest in-degree, lowest id on ties."""
     return G.max_in_degree(G.degrees(set_part_graph(spark, base))).withColumnRenamed("id", "node_id")
 
 
 def average_in_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Mean in-degree over nodes with at least one incoming edge."""
     return G.average_in_degree(G.degrees(set_part_graph(spark, base)))
 
 

@@ -18,18 +18,22 @@ DEGREE_BANDS = (2, 4, 6, 8)
 
 
 def trip_graph(spark: SparkSession, base: str) -> G.Graph:
+    """Zones as vertices, one directed edge per trip record with both zones known."""
     return G.graph_from_edges(trip_edges(spark, base))
 
 
 def route_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """In- and out-degree of every zone, each trip record an edge."""
     return G.degrees(trip_graph(spark, base)).withColumnRenamed("id", "location_id")
 
 
 def route_incident_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct routes touching each zone; a same-zone route counts once."""
     return G.incident_degree(trip_edges(spark, base)).withColumnRenamed("id", "location_id")
 
 
 def route_degree_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Chart band of each zone's route degree, bands closed at the top."""
     deg = route_incident_degree(spark, base)
     return deg.withColumn("band", bucketize("degree", DEGREE_BANDS, closed="right"))
 
@@ -48,6 +52,7 @@ def route_pagerank(spark: SparkSession, base: str, out_dir: str | None = None) -
 
 
 def route_personalized_pagerank(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Ten-step PageRank with restart weights hashed from the zone ids."""
     g = trip_graph(spark, base)
     ranks = G.pagerank(g, 0.85, 10, restart=G.hashed_weights(g.vertices, seed))
     return ranks.withColumnRenamed("id", "location_id")
@@ -92,6 +97,7 @@ UNIT_HASH_SQL = "CAST(('0x' || substr(md5({text}), 1, 8)) AS UBIGINT) / 42949672
 
 
 def pagerank_sql(steps: int = 10, damping: float = 0.85, personalized: bool = False, seed: int = 42) -> str:
+    """DuckDB SQL for PageRank with the steps unrolled as CTEs."""
     ctes = [f"e AS ({_EDGES_SQL})",
             "v AS (SELECT src AS id FROM e UNION SELECT dst FROM e)",
             "nn AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM v)",

@@ -84,6 +84,7 @@ def trip_records_csv_round_trip(spark: SparkSession, base: str, out_dir: str | N
 
 
 def trips_table(spark: SparkSession, base: str) -> DataFrame:
+    """Trip records under the declared eight-column schema."""
     return read_table(spark, base, "taxi_trips")
 
 
@@ -126,6 +127,7 @@ def net_degree_histogram(spark: SparkSession, base: str, out_dir: str | None = N
 
 
 def parsed_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Trip records with both times parsed to zone-free timestamps."""
     t = trips_table(spark, base)
     return t.select(parse_mdy_minutes("lpep_pickup_datetime").alias("pickup_datetime"),
                     parse_mdy_minutes("lpep_dropoff_datetime").alias("dropoff_datetime"),
@@ -140,16 +142,19 @@ def long_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_dropoff_locations(spark: SparkSession, base: str) -> DataFrame:
+    """The five most frequent drop-off zones among long trips."""
     res = win.top_locations(long_trips(spark, base), "do_location_id", 5)
     return res.select("rank", "do_location_id", "trips")
 
 
 def top_pickup_locations(spark: SparkSession, base: str) -> DataFrame:
+    """The five most frequent pickup zones among long trips."""
     res = win.top_locations(long_trips(spark, base), "pu_location_id", 5)
     return res.select("rank", "pu_location_id", "trips")
 
 
 def top_routes(spark: SparkSession, base: str) -> DataFrame:
+    """The five most frequent directed routes among long trips."""
     res = win.top_routes(long_trips(spark, base), "pu_location_id", "do_location_id", 5)
     return res.select("rank", "pu_location_id", "do_location_id", "trips")
 
@@ -161,15 +166,18 @@ def daily_trip_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_activity(spark: SparkSession, base: str) -> DataFrame:
+    """The three zones with most pickups plus drop-offs among long trips, seen at both ends."""
     res = win.endpoint_activity(long_trips(spark, base), "pu_location_id", "do_location_id", 3)
     return res.select("rank", "location_id", "pickups", "dropoffs", "activity")
 
 
 def trip_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Type, row count and NULL count of every trip column, in one scan."""
     return agg.null_profile(trips_table(spark, base))
 
 
 def trip_numeric_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of distance and fare."""
     return agg.describe_numeric(trips_table(spark, base), ["trip_distance", "fare_amount"])
 
 

@@ -80,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

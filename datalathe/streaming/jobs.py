@@ -43,6 +43,7 @@ def _source(spark, base, table, source):
 
 def run_upsert(updates: DataFrame, keys: list[str], checkpoint: str, table: str,
                available_now: bool = True, name: str | None = None):
+    """Start the update-mode stream into the versioned table; with ``available_now`` wait until all present input is processed."""
     writer = (updates.writeStream.outputMode("update").foreachBatch(upsert_batch(table, keys))
               .option("checkpointLocation", checkpoint))
     if name:
@@ -55,6 +56,7 @@ def run_upsert(updates: DataFrame, keys: list[str], checkpoint: str, table: str,
 
 
 def trip_totals_stream(trips: DataFrame) -> DataFrame:
+    """Running trips and exact fare totals per pickup zone over positive trips."""
     kept = trips.filter((F.col("pu_location_id") > 0) & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     return kept.groupBy("pu_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -80,6 +82,7 @@ def hourly_pickups_stream(trips: DataFrame) -> DataFrame:
 
 
 def coastal_counts_stream(storms: DataFrame) -> DataFrame:
+    """Distinct coastal flood events per county; seen ids stay in the deduplication state."""
     coastal = storms.filter((F.col("event_type") == COASTAL_FLOOD) & (F.col("cz_type") == "C"))
     seen = coastal.select(county_fips().alias("county_fips"), "event_id").dropDuplicates(["county_fips", "event_id"])
     return seen.groupBy("county_fips").agg(F.count(F.lit(1)).alias("events"))
