@@ -75,21 +75,33 @@ def check_records(lines: DataFrame, fields: Sequence[tuple[str, str]], line_col:
     return accepted, rejected
 
 
-def read_checked_records(spark: SparkSession, paths: str | Sequence[str],
-                         fields: Sequence[tuple[str, str]], sep: str = ","):
-    """Read text files and validate each line; see :func:`check_records`.
-
-    Line numbers are positions within each file, so they are assigned with a
-    window per file; a single very large file is then numbered by one task.
+def number_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Text lines with their file and 1-based line number within the file.
+
+    Numbering runs in parallel over input splits: each split's lines are
+    counted, a window over each file's splits (ordered by their byte offset,
+    a few rows per file) turns the counts into offsets, and a line's number
+    is its split's offset plus its position within the split. No task ever
+    holds a whole file.
     """
     from pyspark.sql import Window
 
     raw = (spark.read.text(paths if isinstance(paths, str) else list(paths))
-           .select(F.input_file_name().alias("file_name"),
-                   F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line")))
-    w = Window.partitionBy("file_name").orderBy("_order")
-    numbered = raw.select("file_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
-    return check_records(numbered, fields)
+           .select(F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return raw.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_checked_records(spark: SparkSession, paths: str | Sequence[str],
+                         fields: Sequence[tuple[str, str]], sep: str = ","):
+    """Read text files, number their lines and validate each line; see
+    :func:`check_records` and :func:`number_lines`."""
+    return check_records(number_lines(spark, paths), fields)
 
 
 def _regex_quote(sep: str) -> str:

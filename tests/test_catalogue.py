@@ -80,3 +80,20 @@ def test_read_checked_records_from_text_files(spark, tmp_path):
     assert got == [("a.csv", 2, 132), ("b.csv", 1, 7)]
     bad = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in rejected.collect())
     assert bad == [("a.csv", 1), ("a.csv", 3), ("b.csv", 2)]
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    from datalathe.sources.delimited import number_lines
+
+    lines = [f"{i},{i % 7},1.5,2.25" for i in range(1, 40001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.csv").write_text("a\nb\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = number_lines(spark, str(tmp_path))
+        rows = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 40002
+    assert all(rows[("big.csv", i)] == lines[i - 1] for i in range(1, 40001))
+    assert rows[("small.csv", 1)] == "a" and rows[("small.csv", 2)] == "b"
