@@ -189,3 +189,27 @@ def score_rows(model: LinearRegressionModel, df: DataFrame, features: Sequence[s
             .withColumn(base_name, F.col(baseline).cast("long"))
             .withColumn(change_name, relative_change(F.col(pred_name).cast("double"),
                                                      F.col(base_name).cast("double"))))
+
+
+def linear_classifier(train: DataFrame, features: Sequence[str], label: str) -> LinearRegressionModel:
+    """Least squares of a 0/1 label on the features (score with :func:`classify_linear`)."""
+    return linear_regression(train, features, label)
+
+
+def classify_linear(model: LinearRegressionModel, df: DataFrame, features: Sequence[str],
+                    cut: float = 0.5) -> DataFrame:
+    """``score`` is the fitted value and ``prediction`` is 1 at or above ``cut``."""
+    scored = predict(model, df, features).withColumnRenamed("prediction", "score")
+    return scored.withColumn("prediction", F.when(F.col("score") >= cut, 1).otherwise(0))
+
+
+def compare_models(train: DataFrame, test: DataFrame, candidates: Sequence[tuple[str, Sequence[str]]],
+                   target: str) -> DataFrame:
+    """Train and test R-squared of least-squares models, one per
+    ``(name, features)`` candidate, all on one shared split."""
+    rows = []
+    for name, feats in candidates:
+        model = linear_regression(train, feats, target)
+        rows.append((name, r2_score(predict(model, train, feats), target),
+                     r2_score(predict(model, test, feats), target)))
+    return train.sparkSession.createDataFrame(rows, "model string, train_r2 double, test_r2 double")

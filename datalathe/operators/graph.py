@@ -76,14 +76,18 @@ def adjacency_lists(g: Graph) -> DataFrame:
             .agg(F.array_sort(F.collect_set("dst")).alias("targets")))
 
 
-def degrees(g: Graph) -> DataFrame:
-    """In- and out-degree of every vertex, zeros included; every edge row counts."""
+def degrees(g: Graph, nodes: DataFrame | None = None) -> DataFrame:
+    """In- and out-degree of every vertex (or only of the ids in ``nodes``),
+    zeros included; every edge row counts. Ids outside the graph give no row."""
     ends = g.edges.select(F.inline(F.array(
         F.struct(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
         F.struct(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o")))))
     per = ends.groupBy("id").agg(F.sum("i").cast("long").alias("in_degree"),
                                  F.sum("o").cast("long").alias("out_degree"))
-    return (g.vertices.select("id").join(per, "id", "left")
+    vertices = g.vertices.select("id")
+    if nodes is not None:
+        vertices = vertices.join(nodes.select("id"), "id", "left_semi")
+    return (vertices.join(per, "id", "left")
             .select("id", F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
                     F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")))
 

@@ -43,11 +43,23 @@ def county_fips(state_fips: str = "state_fips", cz_fips: str = "cz_fips"):
     return F.concat(pad_int_code(state_fips, 2), pad_int_code(cz_fips, 3))
 
 
+def hazard_events_by_county(storms: DataFrame, event_type: str) -> DataFrame:
+    """Distinct events of one type per county (county-type rows only)."""
+    chosen = rel.filter_values(storms, {"event_type": event_type, "cz_type": "C"})
+    return agg.distinct_counts(chosen.withColumn("county_fips", county_fips()), ["county_fips"],
+                               "event_id", "events")
+
+
+def hazard_events_by_area(storms: DataFrame, crosswalk: DataFrame, event_type: str) -> DataFrame:
+    """Distinct events of one type per county, copied unweighted to every
+    ZIP of the county (``crosswalk`` has ``zip`` and ``county_fips``)."""
+    return rel.crosswalk_join(hazard_events_by_county(storms, event_type), crosswalk, "county_fips").select(
+        "zip", "county_fips", "events")
+
+
 def coastal_flood_county_counts(storms: DataFrame) -> DataFrame:
     """Distinct coastal flood events per county from storm rows."""
-    coastal = rel.filter_values(storms, {"event_type": COASTAL_FLOOD, "cz_type": "C"})
-    return agg.distinct_counts(coastal.withColumn("county_fips", county_fips()), ["county_fips"],
-                               "event_id", "events")
+    return hazard_events_by_county(storms, COASTAL_FLOOD)
 
 
 def coastal_flood_events_by_county(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -63,6 +75,11 @@ def coastal_flood_zip_counts(spark: SparkSession, base: str, county_events: Data
     return rel.crosswalk_join(county_events, crosswalk, "county_fips").select("zip", "county_fips", "events")
 
 
+def crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    """ZIP-to-county crosswalk as ``(zip, county_fips)``."""
+    return read_table(spark, base, "zip_county").select("zip", F.col("county").alias("county_fips"))
+
+
 def coastal_flood_events_by_zip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Each county's count copied to every ZIP in it; writes ``<out>/zip_events``
     for the pricing job."""

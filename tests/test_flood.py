@@ -86,3 +86,11 @@ def test_union_batches_dedups_within_each_batch(spark):
     c = spark.createDataFrame([(3,)], "id int")
     got = sorted((r.id, r.v) for r in union_batches([a, b, c], dedup_within=True).collect())
     assert got == [(1, "x"), (1, "x"), (2, "y"), (3, None)]
+
+
+def test_hazard_events_by_area_matches_zip_counts(spark, sf001):
+    from datalathe.sources.tables import read_table
+
+    got = FL.hazard_events_by_area(read_table(spark, sf001, "storm_events"), FL.crosswalk(spark, sf001),
+                                   FL.COASTAL_FLOOD)
+    assert_same(got, sf001, FL.COASTAL_FLOOD_EVENTS_BY_ZIP_SQL)

@@ -56,3 +56,12 @@ def test_edge_list_reader_skips_comments_and_extra_fields(spark, tmp_path):
     p.write_text("% comment\n1 2 extra\n1\t2\n\n3   4\n% 5 6\nx 7\n")
     got = sorted(tuple(r) for r in read_edge_list(spark, str(p)).collect())
     assert got == [(1, 2), (1, 2), (3, 4)]
+
+
+def test_degrees_of_chosen_nodes(spark):
+    from datalathe.operators.graph import Graph, degrees, vertices_from_edges
+
+    e = spark.createDataFrame([(1, 2), (1, 2), (2, 3)], "src long, dst long")
+    g = Graph(vertices_from_edges(e), e)
+    asked = spark.createDataFrame([(2,), (9,)], "id long")
+    assert [tuple(r) for r in degrees(g, asked).collect()] == [(2, 2, 1)]
