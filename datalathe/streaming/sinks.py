@@ -3,13 +3,16 @@
 Each micro-batch carries the updated rows of a keyed result. The table is
 stored as numbered versions, one folder ``v=<batch>`` each; batch ``b``
 writes version ``b`` as the latest earlier version minus the updated keys
-plus the updated rows. A replayed batch rewrites the same version, and a
-version is only visible once its write has committed, so a restart after a
-failure neither loses nor doubles anything.
+plus the updated rows. Every write goes to a fresh ``attempt=`` folder
+inside its version, so nothing written earlier is ever replaced. A replayed
+batch produces the same rows again, readers take one committed attempt of
+the newest version, and a restart after a failure neither loses nor doubles
+anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,7 +37,9 @@ def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFra
     newest = table.agg(F.max("v")).first()[0]
     if newest is None:
         return None
-    return table.filter(F.col("v") == newest).drop("v")
+    current = table.filter(F.col("v") == newest)
+    attempt = current.agg(F.min("attempt")).first()[0]
+    return current.filter(F.col("attempt") == attempt).drop("v", "attempt")
 
 
 def upsert_batch(root: str, keys: Sequence[str]):
@@ -47,6 +52,6 @@ def upsert_batch(root: str, keys: Sequence[str]):
             merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        merged.write.parquet(f"{root}/v={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     return merge
