@@ -189,9 +189,12 @@ def pricing_table(spark: SparkSession, base: str, zip_events: DataFrame | None =
 
 
 def zip_pricing_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The pricing table, published as Parquet and as CSV (``<out>/pricing.csv``)."""
+    """The pricing table built on the ZIP-level storm table that the storm job
+    writes (``<out>/zip_events``), published as Parquet (``<out>/pricing``)
+    and CSV (``<out>/pricing.csv``)."""
     out = job_folder(spark, "zip_pricing_table", out_dir)
-    table = publish(pricing_table(spark, base), f"{out}/pricing")
+    zip_events = coastal_flood_events_by_zip(spark, base, f"{out}/storms")
+    table = publish(pricing_table(spark, base, zip_events), f"{out}/pricing")
     write_delimited(table, f"{out}/pricing.csv")
     return table
 
@@ -205,9 +208,11 @@ def complete_rows(table: DataFrame) -> DataFrame:
 
 
 def complete_pricing_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Modelling rows of the pricing table; writes ``<out>/complete.csv``."""
+    """Modelling rows read from the published pricing table; writes
+    ``<out>/complete.csv``."""
     out = job_folder(spark, "complete_pricing_rows", out_dir)
-    rows = publish(complete_rows(pricing_table(spark, base)), f"{out}/complete")
+    table = zip_pricing_table(spark, base, f"{out}/table")
+    rows = publish(complete_rows(table), f"{out}/complete")
     write_delimited(rows.drop("split"), f"{out}/complete.csv")
     return rows.drop("split")
 
