@@ -53,7 +53,7 @@ def trip_totals_by_pickup(spark: SparkSession, base: str, out_dir: str | None =
     rejected.write.parquet(f"{out}/rejected")
     kept = rel.filter_positive(accepted, ["pickup_id", "distance", "fare"])
     totals = publish(agg.trip_totals(kept, "pickup_id", "fare"), f"{out}/totals")
-    report = totals.orderBy("pickup_id").select(
+    report = totals.sortWithinPartitions("pickup_id").select(
         tsv_line(F.col("pickup_id"), F.format_number(F.col("trips"), 0),
                  fixed_decimals("total_fare", 2)).alias("value"))
     write_text_lines(report, f"{out}/report")
