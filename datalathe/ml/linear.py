@@ -61,15 +61,16 @@ def regression_metrics(pred: DataFrame, target: str, prediction: str = "predicti
                  F.sqrt(F.avg(e * e)).alias("rmse"), F.sum(F.abs(e)).alias("sae"),
                  F.sum(F.abs(F.col(target) - mean)).alias("sat"), F.sum(e * e).alias("sse"),
                  F.sum((F.col(target) - mean) ** 2).alias("sst"))
-    return a.select("n", "mae", "rmse", (F.col("sae") / F.col("sat")).alias("rae"),
-                    (F.col("sse") / F.col("sst")).alias("rse"),
-                    (F.lit(1.0) - F.col("sse") / F.col("sst")).alias("r2"))
+    return a.select("n", "mae", "rmse", F.try_divide("sae", "sat").alias("rae"),
+                    F.try_divide("sse", "sst").alias("rse"),
+                    (F.lit(1.0) - F.try_divide("sse", "sst")).alias("r2"))
 
 
-def r2_score(pred: DataFrame, target: str, prediction: str = "prediction") -> float:
-    """1 - SSE / SST against the rows' own target mean."""
+def r2_score(pred: DataFrame, target: str, prediction: str = "prediction") -> float | None:
+    """1 - SSE / SST against the rows' own target mean; None when the
+    target is constant or there are no rows."""
     s = residual_sums(pred, target, prediction)
-    return 1.0 - s["sse"] / s["sst"]
+    return 1.0 - s["sse"] / s["sst"] if s["sst"] else None
 
 
 def _t_sf(t: float, dof: int) -> float:

@@ -169,7 +169,7 @@ def pagerank(g: Graph, damping: float = 0.85, iterations: int = 10,
         base = vertices.withColumn("base", F.lit(1.0 - damping) / n)
     else:
         total = restart.select(F.sum("weight")).scalar()
-        w = restart.select("id", (F.col("weight") / total).alias("wn"))
+        w = restart.select("id", F.try_divide(F.col("weight"), total).alias("wn"))
         base = (vertices.join(w, "id", "left")
                 .select("id", (F.lit(1.0 - damping) * F.coalesce("wn", F.lit(0.0))).alias("base")))
     base = base.persist()
