@@ -115,6 +115,30 @@ def range_lookup(value: Column, ranges: Sequence[tuple[str, float, float, bool,
     return out if out is not None else F.lit(None).cast("string")
 
 
+def range_join(df: DataFrame, value: str, ranges: DataFrame, bin_width: float, label: str = "label",
+               name: str | None = None) -> DataFrame:
+    """Label each row of ``df`` from a table of ranges ``(label, low, high,
+    low_inclusive, high_inclusive, priority)``: the matching range with the
+    highest priority wins, no match gives NULL.
+
+    A binned equi-join instead of a nested-loop join: every range is
+    exploded to the fixed-width bins it overlaps and joined to the values on
+    their bin, then containment is checked exactly. The winner per distinct
+    value is a ``max_by`` aggregate, joined back on the value.
+    """
+    name = name or label
+    w = float(bin_width)
+    bins = ranges.select(label, "low", "high", "low_inclusive", "high_inclusive", "priority", F.explode(
+        F.sequence(F.floor(F.col("low") / w).cast("long"), F.floor(F.col("high") / w).cast("long"))).alias("_bin"))
+    values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct().withColumn(
+        "_bin", F.floor(F.col("_v") / w).cast("long"))
+    inside_low = F.when(F.col("low_inclusive"), F.col("_v") >= F.col("low")).otherwise(F.col("_v") > F.col("low"))
+    inside_high = F.when(F.col("high_inclusive"), F.col("_v") <= F.col("high")).otherwise(F.col("_v") < F.col("high"))
+    winners = (values.join(bins, "_bin").filter(inside_low & inside_high).groupBy("_v")
+               .agg(F.max_by(F.col(label), F.col("priority")).alias(name)))
+    return df.join(winners, df[value] == winners["_v"], "left").drop("_v")
+
+
 def attach_to_shapes(shapes: DataFrame, scores: DataFrame, on: str,
                      required: str, code_name: str = "code_num") -> DataFrame:
     """Join scores to shapes by code, keep shapes with a value in ``required``

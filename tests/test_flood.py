@@ -94,3 +94,19 @@ def test_hazard_events_by_area_matches_zip_counts(spark, sf001):
     got = FL.hazard_events_by_area(read_table(spark, sf001, "storm_events"), FL.crosswalk(spark, sf001),
                                    FL.COASTAL_FLOOD)
     assert_same(got, sf001, FL.COASTAL_FLOOD_EVENTS_BY_ZIP_SQL)
+
+
+def test_range_join_matches_case_lookup(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from datalathe.operators.relational import range_join
+    from datalathe.sources.tables import read_table
+
+    ranges = spark.createDataFrame(
+        [(lab, float(lo), float(hi), li, hi_inc, i) for i, (lab, lo, hi, li, hi_inc) in enumerate(FL.TIDE_GAUGE_RANGES)],
+        "label string, low double, high double, low_inclusive boolean, high_inclusive boolean, priority int")
+    zips = read_table(spark, sf001, "zip_county").select("zip").distinct().withColumn(
+        "v", F.col("zip").try_cast("int"))
+    got = {r.zip: r.gauge for r in range_join(zips, "v", ranges, 1000, name="gauge").collect()}
+    want = {r.zip: r.gauge for r in FL.tide_gauge_lookup(spark, sf001).collect()}
+    assert got == want
