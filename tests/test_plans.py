@@ -83,3 +83,17 @@ def test_hot_key_results_stay_whole(spark):
     names = spark.createDataFrame([("Red Bolt",)] * 2000 + [("red-bolt",)] * 5 + [("Blue",)], "name string")
     clusters = {r.name: r.canonical for r in fingerprint_clusters(names, "name").collect()}
     assert clusters == {"Red Bolt": "Red Bolt", "red-bolt": "Red Bolt", "Blue": "Blue"}
+
+
+def test_range_join_is_an_equi_join(spark):
+    from datalathe.operators.relational import range_join
+
+    ranges = spark.createDataFrame([("a", 0.0, 50.0, True, True, 0), ("b", 40.0, 99.0, True, False, 1)],
+                                   "label string, low double, high double, low_inclusive boolean, "
+                                   "high_inclusive boolean, priority int")
+    values = spark.range(120).withColumnRenamed("id", "v")
+    out = range_join(values, "v", ranges, 10)
+    text = plan_text(out)
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    got = {r.v: r.label for r in out.collect()}
+    assert got[0] == "a" and got[45] == "b" and got[50] == "b" and got[99] is None and got[119] is None
