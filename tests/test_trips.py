@@ -85,3 +85,19 @@ def test_endpoint_activity_inner_and_full(spark):
 
 def test_csv_round_trip(spark, sf001):
     assert_same(T.trip_records_csv_round_trip(spark, sf001), sf001, T.TRIP_RECORDS_CHECKED_SQL)
+
+
+def test_describe_numeric_sketch_option(spark, sf001):
+    from datalathe.operators.aggregates import describe_numeric
+
+    df = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
+    exact = {r.measure: r for r in describe_numeric(df, ["fare_amount"]).collect()}
+    approx = {r.measure: r for r in describe_numeric(df, ["fare_amount"], approx=True).collect()}
+    fares = sorted(r.fare_amount for r in df.select("fare_amount").dropna().collect())
+    n = len(fares)
+    for q, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        v = getattr(approx["fare_amount"], q)
+        lo = next(i for i, f in enumerate(fares) if f >= v)
+        assert abs(lo - p * n) <= 0.01 * n + 1
+        assert abs(v - getattr(exact["fare_amount"], q)) <= 1.0
+    assert approx["fare_amount"].n == exact["fare_amount"].n == n
