@@ -164,7 +164,10 @@ def pagerank(g: Graph, damping: float = 0.85, iterations: int = 10,
     n = vertices.select(F.count(F.lit(1)).cast("double")).scalar()
     e = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
-    share = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).persist()
+    # Edge shares are hash-partitioned by source once and kept, so each step
+    # shuffles only the ranks (or broadcasts them when small), never the edges.
+    share = (e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+             .repartition("src").persist())
     if restart is None:
         base = vertices.withColumn("base", F.lit(1.0 - damping) / n)
     else:
