@@ -10,12 +10,12 @@ the threshold are linked.
 
 Large groups stay linear. In every band, documents are compared with one centre
 first, and each band picks its own centre. What these links leave apart is then
-compared pair by pair.
+compared pair by pair, the closest first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,16 +24,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.llm.components import connected_components
+from datalathe.llm.sizes import broadcast_if_small
 from datalathe.llm.words import mix, shingle_set
 from datalathe.session import cut_lineage
 
-REGISTERS = 128
-BAND_ROWS = 4
+REGISTERS = 200
+BAND_ROWS = 5
 BASE = 1.02
 SIMILARITY_PERCENT = 75
 
 _SCALE = 1200
 _CHUNK = 1 << 15
+_BLOCK = 1000
 _FACTORS = np.random.default_rng(5).integers(1, 2**31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(6).integers(0, 2**32, (REGISTERS, 1), dtype=np.uint32)
 
@@ -52,8 +54,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of ``BAND_ROWS`` registers."""
-    packed = sketch.view(np.uint64)
-    return mix(packed + np.arange(len(packed), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+    rows = sketch.reshape(-1, BAND_ROWS).astype(np.uint64)
+    keys = np.arange(len(rows), dtype=np.uint64)
+    for column in rows.T:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys.view(np.int64)
 
 
 def plausible(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
@@ -63,7 +68,7 @@ def plausible(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, si
 
     Registers that are greater in one sketch, greater in the other or equal have
     known odds for given sizes and similarity. A pair is given up only if its
-    sizes rule the threshold out or the threshold is e^12 times less likely than
+    sizes rule the threshold out or the threshold is e^9 times less likely than
     the best estimate.
     """
     if not len(size_a):
@@ -84,7 +89,7 @@ def plausible(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, si
     best = likelihood.argmax(axis=1)
     estimate = grid[np.arange(len(best)), best]
     kept = (limit[:, 0] >= similarity - 1e-9) & (
-        (estimate >= similarity) | (likelihood[:, -1] >= likelihood.max(axis=1) - 12))
+        (estimate >= similarity) | (likelihood[:, -1] >= likelihood.max(axis=1) - 9))
     return np.where(kept, estimate, -1.0)
 
 
@@ -96,10 +101,18 @@ def _fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(shingles):
                 sketch = registers(shingles)
                 rows.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                             sketch.tobytes(), band_keys(sketch)))
+                             sketch.tobytes()))
             else:
-                rows.append((doc_id, 0, None, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "sketch", "bands"])
+                rows.append((doc_id, 0, None, None))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "sketch"])
+
+
+def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        keys = [band_keys(np.frombuffer(s, np.uint16)) for s in batch["sketch"]]
+        if keys:
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), len(keys[0])),
+                                "band": np.concatenate(keys)})
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,24 +121,26 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
 
 
-def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def stacked(column: pd.Series) -> np.ndarray:
-        return np.frombuffer(b"".join(column), np.uint16).reshape(-1, REGISTERS)
-
-    for batch in batches:
-        estimate = plausible(stacked(batch["sketch_a"]), stacked(batch["sketch_b"]),
-                             batch["size_a"].to_numpy(float), batch["size_b"].to_numpy(float))
-        yield batch[["a", "b"]].assign(estimate=estimate)[estimate >= 0]
+def _judge(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
+    sketches = np.frombuffer(b"".join(sides["sketch"]), np.uint16).reshape(-1, REGISTERS)
+    sizes, places = sides["n_shingles"].to_numpy(float), pd.Index(sides["doc_id"])
+    estimates = [np.zeros(0)]
+    for start in range(0, len(pairs), _CHUNK):
+        part = pairs.iloc[start:start + _CHUNK]
+        a, b = places.get_indexer(part["a"]), places.get_indexer(part["b"])
+        estimates.append(plausible(sketches[a], sketches[b], sizes[a], sizes[b]))
+    pairs = pairs[["a", "b"]].assign(estimate=np.concatenate(estimates))
+    return pairs[pairs["estimate"] >= 0]
 
 
-def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
-        yield batch[["a", "b"]][linked]
+def _confirm(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
+    sets = {d: np.frombuffer(s, np.uint64) for d, s in zip(sides["doc_id"], sides["shingles"], strict=True)}
+    linked = []
+    for a, b in zip(pairs["a"], pairs["b"], strict=True):
+        x, y = sets[a], sets[b]
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        linked.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
+    return pairs.loc[linked, ["a", "b"]]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -140,32 +155,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(docs.mapInPandas(
-        _fingerprint, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"))
+        _fingerprint, "doc_id long, n_shingles long, set_key binary, sketch binary"))
     sets = (prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
             .agg(F.min("doc_id").alias("a")))
-    sketches = prints.join(sets.select(F.col("a").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).dropDuplicates(["doc_id"])
+    sketches = prints.join(sets.select(F.col("a").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
     shared = _shared_bands(sketches)
-    sketches = cut_lineage(sketches.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
-                           .select("doc_id", "n_shingles", "sketch"))
-    texts = cut_lineage(docs.join(sketches.select("doc_id"), "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]).mapInPandas(_sets, "doc_id long, shingles binary"))
+    members = broadcast_if_small(cut_lineage(shared.select("doc_id").distinct()))
+    sketches = cut_lineage(prints.join(members, "doc_id").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]))
+    texts = cut_lineage(docs.join(members, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary")
+                        .dropDuplicates(["doc_id"]))
 
     near = _candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches)
-    best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
-    near = near.withColumn("place", F.row_number().over(best)).where("place <= 3")
-    links = cut_lineage(_linked(near, texts))
-    groups = connected_components(links)
-
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = cut_lineage(placed.join(split.select("band"), "band"))
-    rest = (placed.selectExpr("band", "doc_id AS a", "component AS ca")
-            .join(placed.selectExpr("band", "doc_id AS b", "component AS cb"), "band")
-            .where("ca < cb").select("a", "b"))
-    more = cut_lineage(_linked(_candidates(rest, sketches), texts))
+    links = cut_lineage(_linked(_closest(near, 10), texts))
+    groups = cut_lineage(connected_components(links))
+    rest = cut_lineage(_candidates(_apart(shared, groups), sketches))
+    more = cut_lineage(_linked(_closest(rest, 3), texts))
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        links = links.union(more)
+        groups = cut_lineage(connected_components(links))
+    last = cut_lineage(_linked(_between(rest, groups), texts))
+    if not last.isEmpty():
+        groups = connected_components(links.union(last))
 
     components = sets.join(groups.withColumnRenamed("node", "a"), "a", "left").select(
         "set_key", F.coalesce("component", "a").alias("component"))
@@ -177,22 +187,59 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _shared_bands(sketches: DataFrame) -> DataFrame:
     """(band, doc_id, centre) of every band key that two or more documents share."""
-    bands = sketches.select("doc_id", F.explode("bands").alias("band"))
+    bands = sketches.select("doc_id", "sketch").mapInPandas(_bands, "doc_id long, band long").repartition("band")
     centres = (bands.groupBy("band")
-               .agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("first"))
-               .where("n > 1").select("band", F.col("first.doc_id").alias("centre")))
+               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"))
+               .where("n > 1").drop("n"))
     return cut_lineage(bands.join(centres, "band"))
 
 
+def _closest(pairs: DataFrame, most: int) -> DataFrame:
+    """For each ``a`` its ``most`` pairs with the highest estimates."""
+    order = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+
+
+def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of documents that share a band but not a component."""
+    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = cut_lineage(placed.join(split.select("band"), "band"))
+    return (placed.selectExpr("band", "doc_id AS a", "component AS ca")
+            .join(placed.selectExpr("band", "doc_id AS b", "component AS cb"), "band")
+            .where("ca < cb").select("a", "b"))
+
+
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different components."""
+    for x in "ab":
+        pairs = pairs.join(groups.selectExpr(f"node AS {x}", f"component AS c{x}"), x, "left")
+    return pairs.where("coalesce(ca, a) <> coalesce(cb, b)")
+
+
 def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Distinct pairs whose sketches leave the threshold possible."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    side = {x: sketches.selectExpr(f"doc_id AS {x}", f"sketch AS sketch_{x}", f"n_shingles AS size_{x}") for x in "ab"}
-    return pairs.join(side["a"], "a").join(side["b"], "b").mapInPandas(_judge, "a long, b long, estimate double")
+    return _compared(pairs, sketches, _judge, "a long, b long, estimate double")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    side = {x: texts.selectExpr(f"doc_id AS {x}", f"shingles AS set_{x}") for x in "ab"}
-    return (pairs.select("a", "b").join(side["a"], "a").join(side["b"], "b")
-            .mapInPandas(_confirm, "a long, b long"))
+    return _compared(pairs, texts, _confirm, "a long, b long")
+
+
+def _compared(pairs: DataFrame, payload: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    """Apply ``compare`` to pairs and what it needs to know of their documents.
+
+    Documents are dealt into blocks of about ``_BLOCK``, and the pairs between two
+    blocks are compared together. A document's payload thus travels once for each
+    block it is compared with, not once for each pair.
+    """
+    pairs = cut_lineage(pairs.select("a", "b"))
+    blocks = max(1, payload.count() // _BLOCK)
+    a, b = (F.pmod(F.xxhash64(x), F.lit(blocks)) for x in ("a", "b"))
+    pairs = pairs.withColumn("cell", a * blocks + b)
+    needed = pairs.select(F.col("cell").alias("side"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return (pairs.groupBy("cell").cogroup(needed.join(payload, "doc_id").groupBy("side"))
+            .applyInPandas(compare, schema))
