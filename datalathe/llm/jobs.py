@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.llm.decontamination import benchmark_leaks
+from datalathe.llm.language_model import fit_language_model, score_texts
+from datalathe.llm.line_quality import line_quality
 from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicates
 from datalathe.llm.shards import balanced_shards
 from datalathe.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from datalathe.llm.web_archive import read_archive, write_archive
+from datalathe.session import run_folder
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -56,3 +60,27 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate component of every document and whether the document stays."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the training fold."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
+    model = fit_language_model(docs.where("NOT coalesce(held_out, false)"))
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def document_line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it stays once boilerplate lines go."""
+    return line_quality(_table(spark, base_dir, "documents").withColumnRenamed("source", "host")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "removed_words")
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as web archives and list the records read back from them."""
+    folder = run_folder(spark, "page_archive")
+    write_archive(_table(spark, base_dir, "pages"), folder)
+    return read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
