@@ -10,6 +10,7 @@ from datalathe.llm.language_model import fit_language_model, score_texts
 from datalathe.llm.line_quality import line_quality
 from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicates
+from datalathe.llm.personal_data import KINDS, fit_tagger, personal_data
 from datalathe.llm.shards import balanced_shards
 from datalathe.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from datalathe.llm.web_archive import read_archive, write_archive
@@ -84,3 +85,16 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     write_archive(_table(spark, base_dir, "pages"), folder)
     return read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, their digest and all spans."""
+    docs = _table(spark, base_dir, "documents")
+    found = personal_data(docs, fit_tagger(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.array_join("base", ",").cast("binary"), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
