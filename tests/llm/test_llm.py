@@ -121,7 +121,7 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     found["taken"] = found["size"] * found["copies"]
     totals = found.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("source_size", "first"))
     assert totals["target"].sum() == pytest.approx(found["size"].sum())
-    assert ((totals["taken"] - totals["target"]).abs() <= 3).all() and (totals["target"] <= 3 * totals["size"]).all()
+    assert ((totals["taken"] - totals["target"]).abs() <= 0.002 * totals["target"]).all() and (totals["target"] <= 3 * totals["size"]).all()
     again = mix_sources(docs.repartition(5)).toPandas()
     assert dict(zip(found["doc_id"], found["copies"], strict=True)) == dict(zip(again["doc_id"], again["copies"], strict=True))
     assert mix_sources(docs.limit(0)).count() == 0
@@ -146,7 +146,9 @@ def test_toxicity_learns_inflected_insults_and_reads_clauses(spark):
 
 def test_language_model_beats_word_counts_on_unseen_texts(spark):
     rng = random.Random(6)
-    docs = spark.createDataFrame([(i, prose(80, rng) + f" {VOCABULARY[i]}{VOCABULARY[i + 1]}") for i in range(300)] + ODD[:6], "doc_id long, text string")
+    # A few words are frequent and many are rare, as in any language.
+    rows = [(i, " ".join("".join(VOCABULARY[int(400 * rng.random() ** 3)][:3] for _ in range(rng.choice([1, 1, 2]))) for _ in range(80))) for i in range(300)]
+    docs = spark.createDataFrame(rows + ODD[:6], "doc_id long, text string")
     held = F.coalesce(F.col("doc_id") % 4 == 0, F.lit(False))
     model = fit_language_model(docs.where(~held))
     found = score_texts(docs, model).toPandas()
