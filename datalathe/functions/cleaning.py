@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Month/day/year hour:minute, zero padding optional: 01/05/2019 00:10 or 1/5/2019 0:10.
-_MDY_HM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
+_MDY_HM = r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -48,20 +48,15 @@ def parse_mdy_minutes_utc(c: ColumnOrName) -> Column:
     return F.when(ok, ts)
 
 
-def year_to_date(c: ColumnOrName) -> Column:
-    """A year as 1 January of that year."""
-    return F.make_date(_col(c), F.lit(1), F.lit(1))
-
-
 def pad_code(c: ColumnOrName, width: int = 5) -> Column:
     """Integer-like text or number to a zero-padded code (ZIP, FIPS).
 
     ``501``, ``501.0`` and ``00501`` all give ``00501``; longer codes stay whole;
-    values that are not whole numbers give NULL.
+    values that are not whole numbers, and negative ones, give NULL.
     """
-    d = _col(c).try_cast("double")
-    whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < 1e15) & (d == F.floor(d))
-    digits = d.cast("long").cast("string")
+    d = _col(c).try_cast("decimal(38,4)")
+    whole = (d >= 0) & (d == F.floor(d))
+    digits = F.floor(d).cast("string")
     padded = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
     return F.when(whole, padded)
 

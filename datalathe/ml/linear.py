@@ -73,48 +73,6 @@ def r2_score(pred: DataFrame, target: str, prediction: str = "prediction") -> fl
     return 1.0 - s["sse"] / s["sst"] if s["sst"] else None
 
 
-def _t_sf(t: float, dof: int) -> float:
-    """Two-sided p-value of Student's t via the regularised incomplete beta."""
-    x = dof / (dof + t * t)
-    return _betainc(dof / 2.0, 0.5, x)
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbeta) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbeta) * _betacf(b, a, 1.0 - x) / b
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, qab, qap, qam = 1e-300, a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 3e-16:
-            break
-    return h
-
-
 def ols_fit_stats(df: DataFrame, features: Sequence[str], target: str) -> dict:
     """Fit OLS on all rows and return coefficients, standard errors, t and
     two-sided p-values (Student's t, n - k - 1 degrees of freedom) plus R²,
@@ -132,7 +90,8 @@ def ols_fit_stats(df: DataFrame, features: Sequence[str], target: str) -> dict:
     # The summary lists the intercept last; put it first to match ``coefs``.
     se = [se[-1]] + se[:-1]
     tv = [tv[-1]] + tv[:-1]
-    pv = [_t_sf(t, dof) if dof > 0 and math.isfinite(t) else float("nan") for t in tv]
+    pv = list(summary.pValues)
+    pv = [pv[-1]] + pv[:-1]
     r2 = 1.0 - rss / tss
     adj = 1.0 - (1.0 - r2) * (n - 1) / dof if dof > 0 else float("nan")
     f_stat = ((tss - rss) / k) / (rss / dof) if dof > 0 and rss > 0 else float("nan")
@@ -199,9 +158,10 @@ def linear_classifier(train: DataFrame, features: Sequence[str], label: str) ->
 
 def classify_linear(model: LinearRegressionModel, df: DataFrame, features: Sequence[str],
                     cut: float = 0.5) -> DataFrame:
-    """``score`` is the fitted value and ``prediction`` is 1 at or above ``cut``."""
-    scored = predict(model, df, features).withColumnRenamed("prediction", "score")
-    return scored.withColumn("prediction", F.when(F.col("score") >= cut, 1).otherwise(0))
+    """``score`` is the fitted value and ``prediction`` is 1 at or above ``cut``; a
+    row that lacks a feature has no score and prediction 0."""
+    score = sum((float(c) * F.col(f) for f, c in zip(features, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return df.withColumn("score", score).withColumn("prediction", F.when(F.col("score") >= cut, 1).otherwise(0))
 
 
 def compare_models(train: DataFrame, test: DataFrame, candidates: Sequence[tuple[str, Sequence[str]]],

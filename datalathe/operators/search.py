@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.text import fold_ascii, terms
@@ -29,6 +29,21 @@ def match_prefix(postings: DataFrame, id_col: str, prefix: str, anchored: bool =
     return hits.select(id_col).distinct()
 
 
+def near_in_text(field: Column, a: str, b: str, gap: int = 5) -> Column:
+    """Whether a text holds terms ``a`` and ``b`` in either order with at most
+    ``gap`` terms between them."""
+    found = terms(field)
+    places = F.transform(found, lambda t, i: F.when(t == a.lower(), i + 1).when(t == b.lower(), -i - 1))
+    places = F.filter(places, lambda p: p.isNotNull())
+    if a.lower() == b.lower():
+        near = F.exists(F.zip_with(places, F.slice(places, 2, 1 << 30), lambda p, q: q - p), lambda d: d <= gap + 1)
+    else:
+        # The closest pair of two terms has none of either between them.
+        near = F.exists(F.zip_with(places, F.slice(places, 2, 1 << 30), lambda p, q: F.when(
+            p * q < 0, F.abs(q) - F.abs(p))), lambda d: d <= gap + 1)
+    return F.coalesce(near, F.lit(False))
+
+
 def match_near(postings: DataFrame, keys: Sequence[str], id_col: str, a: str, b: str,
                gap: int = 5) -> DataFrame:
     """Distinct ids holding terms ``a`` and ``b`` in either order with at most

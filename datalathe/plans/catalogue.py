@@ -32,10 +32,10 @@ def register_catalogue(spark: SparkSession, base: str) -> list[str]:
         views={"top_level_themes": "SELECT * FROM themes WHERE parent_id IS NULL"})
 
 
-def print_block(title: str, df: DataFrame, limit: int = 50) -> None:
-    """Print a small answer between separator lines (at most ``limit`` rows)."""
+def print_block(title: str, df: DataFrame) -> None:
+    """Print a small answer between separator lines."""
     print("~" * 20 + " " + title + " " + "~" * 20)
-    for row in df.limit(limit).collect():
+    for row in df.collect():
         print(",".join("" if v is None else str(v) for v in row))
     print("~" * 60)
 
@@ -55,7 +55,7 @@ def root_set_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sets_per_root_theme(spark: SparkSession, base: str, at_least: int = 25, k: int = 10,
-                        verbose: bool = False) -> DataFrame:
+                        verbose: bool = True) -> DataFrame:
     """The largest top-level themes by sets attached directly to them (at
     least ``at_least``), top ``k`` by count then name."""
     counts = root_set_counts(spark, base).filter(F.col("num_sets") >= at_least)

@@ -75,14 +75,12 @@ def part_name_prefix_search(spark: SparkSession, base: str, prefix: str = "mini"
 def part_name_near_search(spark: SparkSession, base: str, term: str = "minidoll",
                           targets: tuple[str, ...] = ("boy", "girl"), gap: int = 5) -> DataFrame:
     """Distinct parts with ``term`` within ``gap`` terms of each target, one row per target."""
-    postings = part_name_postings(spark, base).filter(F.col("term").isin(term, *targets))
-    frames = [search.match_near(postings, ["part_num", "name"], "part_num", term, t, gap)
-              .agg(F.count(F.lit(1)).alias("parts")).select(F.lit(t).alias("target"), "parts")
-              for t in targets]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    pages = read_table(spark, base, "set_inventory")
+    names = pages.select(F.explode("results.part").alias("part")).select("part.part_num", "part.name")
+    per_part = names.filter(F.col("part_num").isNotNull()).groupBy("part_num").agg(
+        *[F.max(search.near_in_text(F.col("name"), term, t, gap)).alias(t) for t in targets])
+    counts = per_part.agg(*[F.count_if(t).alias(t) for t in targets])
+    return counts.unpivot([], list(targets), "target", "parts")
 
 
 def set_part_graph(spark: SparkSession, base: str, n_sets: int = 20, n_parts: int = 5) -> G.Graph:

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INT_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # Field kinds accepted by check_records: text pattern and target type.
 FIELD_KINDS = {
     "int": (INT_TEXT, "int"),
     "long": (INT_TEXT, "bigint"),
-    "decimal": (DECIMAL_TEXT, "decimal(30,10)"),
+    "decimal": (DECIMAL_TEXT, "decimal(38,10)"),
     "double": (DECIMAL_TEXT, "double"),
 }
 
@@ -101,7 +101,7 @@ def read_checked_records(spark: SparkSession, paths: str | Sequence[str],
                          fields: Sequence[tuple[str, str]], sep: str = ","):
     """Read text files, number their lines and validate each line; see
     :func:`check_records` and :func:`number_lines`."""
-    return check_records(number_lines(spark, paths), fields)
+    return check_records(number_lines(spark, paths), fields, sep=sep)
 
 
 def _regex_quote(sep: str) -> str:

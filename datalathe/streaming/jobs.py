@@ -2,7 +2,7 @@
 
 Every job reads its source with ``readStream`` under the declared schema,
 keeps its state in a checkpoint folder, and upserts updated rows into a
-versioned result table. Run with ``available_now=True`` (the default) the
+result table. Run with ``available_now=True`` (the default) the
 job processes everything present and stops; run again with the same folders
 it resumes from the checkpoint.
 """
@@ -17,34 +17,39 @@ from datalathe.operators.aggregates import MONEY
 from datalathe.plans.common import job_folder
 from datalathe.plans.flood import COASTAL_FLOOD, county_fips
 from datalathe.sources.tables import SCHEMAS
-from datalathe.streaming.sinks import latest, upsert_batch
+from datalathe.streaming.sinks import append_updates, create_table, latest
 
 # Rows may arrive up to three days behind the latest time seen; windows stay
 # open a little longer than that.
 LATE_ROWS = "3 days 1 hour"
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1,
-                file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files under the folder (or folder glob) ``source``
-    with the declared schema of ``table``; ``file_glob`` restricts the file
-    names picked up."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files under the folder (or glob) ``source`` with the
+    declared schema of ``table``.
+
+    By default a batch takes every file present: files of a backlog come in no
+    order of time, and rows in a later batch could lie behind the watermark. Limit
+    the files of a batch only for sources whose files arrive in order of time.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
 
 
 def _source(spark, base, table, source):
     if source:
         return read_stream(spark, source, table)
-    return read_stream(spark, base, table, file_glob=f"{table}.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    return read_stream(spark, f"{base.rstrip('/')}/{table}.parque[t]", table)
 
 
-def run_upsert(updates: DataFrame, keys: list[str], checkpoint: str, table: str,
+def run_upsert(updates: DataFrame, checkpoint: str, table: str,
                available_now: bool = True, name: str | None = None):
-    """Start the update-mode stream into the versioned table; with ``available_now`` wait until all present input is processed."""
-    writer = (updates.writeStream.outputMode("update").foreachBatch(upsert_batch(table, keys))
+    """Start the update-mode stream into the result table; with ``available_now`` wait until all present input is processed."""
+    create_table(updates, table)
+    writer = (updates.writeStream.outputMode("update").foreachBatch(append_updates(table))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -98,8 +103,8 @@ def streaming_trip_totals(spark: SparkSession, base: str, out_dir: str | None =
     """Running trips and exact fare totals per pickup zone."""
     out, ck, table = _folders(spark, "streaming_trip_totals", out_dir)
     stream = _source(spark, base, "taxi_trips", source)
-    run_upsert(trip_totals_stream(stream), ["pu_location_id"], ck, table)
-    res = latest(spark, table)
+    run_upsert(trip_totals_stream(stream), ck, table)
+    res = latest(spark, table, ["pu_location_id"])
     return res.select("pu_location_id", F.col("trips").cast("long"),
                       F.col("_total").cast("double").alias("total_fare"))
 
@@ -109,8 +114,8 @@ def streaming_hourly_pickups(spark: SparkSession, base: str, out_dir: str | None
     """Trips per pickup zone and clock hour, late rows included."""
     out, ck, table = _folders(spark, "streaming_hourly_pickups", out_dir)
     stream = _source(spark, base, "taxi_trips", source)
-    run_upsert(hourly_pickups_stream(stream), ["pu_location_id", "window_start"], ck, table)
-    return latest(spark, table).select("pu_location_id", "window_start", F.col("trips").cast("long"))
+    run_upsert(hourly_pickups_stream(stream), ck, table)
+    return latest(spark, table, ["pu_location_id", "window_start"]).select("pu_location_id", "window_start", F.col("trips").cast("long"))
 
 
 def streaming_coastal_flood_counts(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -119,8 +124,8 @@ def streaming_coastal_flood_counts(spark: SparkSession, base: str, out_dir: str
     checkpointed deduplication state."""
     out, ck, table = _folders(spark, "streaming_coastal_flood_counts", out_dir)
     stream = _source(spark, base, "storm_events", source)
-    run_upsert(coastal_counts_stream(stream), ["county_fips"], ck, table)
-    return latest(spark, table).select("county_fips", F.col("events").cast("long"))
+    run_upsert(coastal_counts_stream(stream), ck, table)
+    return latest(spark, table, ["county_fips"]).select("county_fips", F.col("events").cast("long"))
 
 
 STREAMING_TRIP_TOTALS_SQL = """

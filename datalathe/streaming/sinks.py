@@ -1,57 +1,39 @@
 """Result tables maintained from streaming micro-batches.
 
-Each micro-batch carries the updated rows of a keyed result. The table is
-stored as numbered versions, one folder ``v=<batch>`` each; batch ``b``
-writes version ``b`` as the latest earlier version minus the updated keys
-plus the updated rows. Every write goes to a fresh ``attempt=`` folder
-inside its version, so nothing written earlier is ever replaced. A replayed
-batch produces the same rows again, readers take one committed attempt of
-the newest version, and a restart after a failure neither loses nor doubles
-anything.
+Each micro-batch appends the rows that it updated, marked with its number; the
+newest row of a key is its current value. Nothing written is ever changed, an
+unfinished write stays invisible, and a batch that runs again appends the same
+rows again, which changes no result.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH = "_batch"
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
-def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (optionally the newest before ``before``)."""
-    table = _versions(spark, root)
-    if table is None:
-        return None
-    if before is not None:
-        table = table.filter(F.col("v") < before)
-    newest = table.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    current = table.filter(F.col("v") == newest)
-    attempt = current.agg(F.min("attempt")).first()[0]
-    return current.filter(F.col("attempt") == attempt).drop("v", "attempt")
-
-
-def upsert_batch(root: str, keys: Sequence[str]):
-    """A ``foreachBatch`` function that merges updated rows into the table."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        old = latest(spark, root, before=batch_id)
-        if old is not None:
-            merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.parquet(f"{root}/v={batch_id}/attempt=a{uuid.uuid4().hex}")
-
-    return merge
+
+def create_table(updates: DataFrame, path: str) -> None:
+    """Make the table readable before its first batch."""
+    schema = updates.withColumn(_BATCH, F.lit(0).cast("long")).schema
+    updates.sparkSession.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def append_updates(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends a batch's updated rows."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+    return append
+
+
+def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key."""
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*keys, _BATCH)]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), _BATCH).alias("_row"))
+    return newest.select(*keys, "_row.*")
