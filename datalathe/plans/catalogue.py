@@ -11,6 +11,7 @@ from datalathe.operators import aggregates as agg
 from datalathe.operators import windows as win
 from datalathe.operators.clusters import fingerprint_clusters
 from datalathe.operators.relational import hierarchy_roots
+from datalathe.session import cut_lineage
 from datalathe.sources.catalog import register_relations
 from datalathe.sources.tables import read_table
 
@@ -115,6 +116,26 @@ def set_name_fingerprint_clusters(spark: SparkSession, base: str) -> DataFrame:
     return fingerprint_clusters(sets(spark, base), "name", 2)
 
 
+def theme_tree_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Subthemes, sets and parts of every theme with all themes below it, at any
+    depth. Each theme counts once in a tree, loops of parent links included."""
+    table = themes(spark, base)
+    links = table.select(F.col("parent_id").alias("above"), "theme_id").filter("above IS NOT NULL")
+    tree = cut_lineage(table.select(F.col("theme_id").alias("root"), "theme_id"))
+    newest = tree
+    while not newest.isEmpty():
+        below = newest.join(links.withColumnRenamed("theme_id", "child"), F.col("theme_id") == F.col("above"))
+        newest = cut_lineage(below.select("root", F.col("child").alias("theme_id")).distinct()
+                             .join(tree, ["root", "theme_id"], "left_anti"))
+        tree = cut_lineage(tree.union(newest))
+    own = sets(spark, base).groupBy("theme_id").agg(F.count("*").alias("sets"), F.sum("num_parts").alias("parts"))
+    totals = tree.join(own, "theme_id", "left").groupBy(F.col("root").alias("theme_id")).agg(
+        (F.count("*") - 1).alias("subthemes"),
+        F.sum(F.when(F.col("theme_id") == F.col("root"), F.col("sets"))).alias("direct_sets"),
+        F.sum("sets").alias("total_sets"), F.sum("parts").alias("total_parts")).na.fill(0)
+    return table.select("theme_id", "name").join(totals, "theme_id")
+
+
 TOP_LEVEL_THEME_COUNT_SQL = "SELECT count(*) AS top_level_themes FROM brick_themes WHERE parent_id IS NULL"
 
 _ROOT_COUNTS_SQL = """
@@ -177,3 +198,14 @@ f AS (SELECT name, n, CASE WHEN length(cleaned) < 2 THEN cleaned ELSE
 k AS (SELECT fingerprint, arg_min(name, (-n, name)) AS canonical FROM f GROUP BY fingerprint)
 SELECT f.name, f.fingerprint, k.canonical FROM f JOIN k USING (fingerprint)
 """
+
+THEME_TREE_TOTALS_SQL = """
+WITH RECURSIVE tree(root, theme_id) AS (
+  SELECT theme_id, theme_id FROM brick_themes
+  UNION SELECT root, t.theme_id FROM tree JOIN brick_themes t ON t.parent_id = tree.theme_id),
+own AS (SELECT theme_id, count(*) AS n, sum(num_parts) AS p FROM brick_sets GROUP BY theme_id)
+SELECT root AS theme_id, any_value(b.name) AS name, count(*) - 1 AS subthemes,
+  coalesce(sum(n) FILTER (tree.theme_id = root), 0)::BIGINT AS direct_sets,
+  coalesce(sum(n), 0)::BIGINT AS total_sets, coalesce(sum(p), 0)::BIGINT AS total_parts
+FROM tree JOIN brick_themes b ON b.theme_id = root LEFT JOIN own ON own.theme_id = tree.theme_id GROUP BY root
+"""

@@ -3,7 +3,7 @@ tide-gauge labels, payment cross-tabs and the seven-source pricing table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datalathe.functions.cleaning import (classify_by_rules, fill_default, normalize_name, pad_code,
@@ -217,6 +217,68 @@ def complete_pricing_rows(spark: SparkSession, base: str, out_dir: str | None =
     return rows.drop("split")
 
 
+FLOOD_TYPES = ("Coastal Flood", "Flash Flood", "Flood", "Storm Surge/Tide")
+MATCH_DAYS = 7
+
+
+def _county_floods(spark: SparkSession, base: str) -> DataFrame:
+    storms = read_table(spark, base, "storm_events")
+    return rel.filter_values(storms, {"event_type": list(FLOOD_TYPES), "cz_type": "C"}).withColumn(
+        "county_fips", county_fips())
+
+
+def flood_losses_by_county(spark: SparkSession, base: str) -> DataFrame:
+    """Reported storm damage beside insured flood payments per county and year.
+    Revised and repeated storm rows count once, with their largest amount; a claim
+    is shared out over the counties of its ZIP."""
+    layout = r"(?i)\A([0-9]+(?:\.[0-9]+)?)([KMB]?)\z"
+    unit = F.upper(F.regexp_extract("damage_property", layout, 2))
+    dollars = (F.regexp_extract("damage_property", layout, 1).try_cast("double")
+               * F.when(unit == "K", 1e3).when(unit == "M", 1e6).when(unit == "B", 1e9).otherwise(1.0))
+    storms = (_county_floods(spark, base).groupBy("county_fips", "year", "event_id").agg(F.max(dollars).alias("damage"))
+              .groupBy("county_fips", "year").agg(F.count("*").alias("events"), F.sum("damage").alias("damage")))
+    paid = sum((F.coalesce(c, F.lit(0.0)) for c in (
+        "amountpaidonbuildingclaim", "amountpaidoncontentsclaim", "amountpaidonincreasedcostofcomplianceclaim")), F.lit(0.0))
+    claims = read_table(spark, base, "flood_claims").select(
+        pad_code("reportedzipcode", 5).alias("zip"), F.col("yearofloss").alias("year"), paid.alias("amount"))
+    shares = read_table(spark, base, "zip_county").select("zip", F.col("county").alias("county_fips"), "tot_ratio")
+    claims = claims.join(shares, "zip").groupBy("county_fips", "year").agg(
+        F.count("*").alias("claims"), F.sum(F.col("amount") * F.col("tot_ratio")).alias("paid"))
+    return storms.join(claims, ["county_fips", "year"], "full").na.fill(0).select(
+        "county_fips", "year", "events", "damage", "claims", "paid")
+
+
+def claims_matched_to_storms(spark: SparkSession, base: str) -> DataFrame:
+    """The flood event that most likely caused each claim: the latest one that began
+    in a county of the claim's ZIP at most a week before the loss. The best event
+    for each county and day is found first, so claims join one row per county."""
+    month = F.position(F.upper(F.regexp_extract("begin_date_time", r"\A[0-9]{1,2}-([A-Za-z]{3})-", 1)),
+                       F.lit("JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC"))
+    layout = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+    date = F.concat_ws("-", "year", ((month + 3) / 4).cast("int"), F.regexp_extract("begin_date_time", r"\A([0-9]{1,2})-", 1))
+    begun = F.when(F.col("begin_date_time").rlike(layout) & (month > 0), F.try_to_date(date, "yyyy-M-d"))
+    best = (_county_floods(spark, base).select("county_fips", "event_id", begun.alias("begun")).filter("begun IS NOT NULL")
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(MATCH_DAYS))).alias("days_before"))
+            .groupBy("county_fips", F.date_add("begun", F.col("days_before")).alias("dateofloss"))
+            .agg(F.min(F.struct("days_before", "event_id")).alias("best")))
+    claims = read_table(spark, base, "flood_claims").select("id", pad_code("reportedzipcode", 5).alias("zip"), "dateofloss")
+    return (claims.join(crosswalk(spark, base), "zip", "left").join(best, ["county_fips", "dateofloss"], "left")
+            .groupBy("id").agg(F.min("best").alias("best")).select("id", "best.event_id", "best.days_before"))
+
+
+def tide_gauge_ranges_table(spark: SparkSession, base: str) -> DataFrame:
+    """Each ZIP's tide gauge from the maintained table of ZIP ranges; a later range
+    overrides earlier ones. Ranges without two numeric bounds in order cover nothing."""
+    def number(name: str) -> Column:
+        return F.when(F.col(name).rlike(r"\A[0-9]+\z"), F.col(name).try_cast("long"))
+
+    ranges = read_table(spark, base, "tide_gauge_ranges").select(
+        F.struct("range_no", "gauge").alias("label"), number("zip_from").alias("low"), number("zip_to").alias("high"),
+        F.lit(True).alias("low_inclusive"), F.lit(True).alias("high_inclusive"), F.col("range_no").alias("priority")).filter("low <= high")
+    zips = read_table(spark, base, "zip_county").select("zip").distinct().withColumn("number", number("zip"))
+    return rel.range_join(zips, "number", ranges, 1000).select("zip", "label.range_no", "label.gauge")
+
+
 STORM_BATCHES_UNION_SQL = "SELECT DISTINCT * FROM storm_events"
 
 COASTAL_FLOOD_EVENTS_BY_COUNTY_SQL = """
@@ -319,3 +381,36 @@ WHERE zip IS NOT NULL AND county_fips IS NOT NULL AND county IS NOT NULL AND sta
   AND count_claims_5year IS NOT NULL AND most_common_zone IS NOT NULL AND days_to_sale IS NOT NULL
   AND unemployment_rate IS NOT NULL
 """
+
+_FLOODS_AND_CLAIMS_SQL = """
+WITH storms AS (SELECT lpad(state_fips::VARCHAR, 2, '0') || lpad(cz_fips::VARCHAR, 3, '0') AS county_fips, *
+  FROM storm_events WHERE cz_type = 'C' AND event_type IN ('Coastal Flood', 'Flash Flood', 'Flood', 'Storm Surge/Tide')),
+claims AS (SELECT *, CASE WHEN TRY_CAST(reportedzipcode AS DOUBLE) >= 0
+    THEN lpad(CAST(TRY_CAST(reportedzipcode AS DOUBLE) AS BIGINT)::VARCHAR, 5, '0') END AS zip FROM flood_claims)"""
+
+FLOOD_LOSSES_BY_COUNTY_SQL = _FLOODS_AND_CLAIMS_SQL + """,
+e AS (SELECT county_fips, year, event_id, max(TRY_CAST(regexp_replace(damage_property, '[KMBkmb]$', '') AS DOUBLE)
+    * CASE upper(right(damage_property, 1)) WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 WHEN 'B' THEN 1e9 ELSE 1 END) AS d
+  FROM storms GROUP BY ALL),
+s AS (SELECT county_fips, year, count(*) AS events, coalesce(sum(d), 0) AS damage FROM e GROUP BY ALL),
+c AS (SELECT county AS county_fips, yearofloss AS year, count(*) AS claims, sum(tot_ratio * (
+    coalesce(amountpaidonbuildingclaim, 0) + coalesce(amountpaidoncontentsclaim, 0)
+    + coalesce(amountpaidonincreasedcostofcomplianceclaim, 0))) AS paid FROM claims JOIN zip_county USING (zip) GROUP BY ALL)
+SELECT county_fips, year, coalesce(events, 0) AS events, coalesce(damage, 0) AS damage, coalesce(claims, 0) AS claims,
+  coalesce(paid, 0) AS paid FROM s FULL JOIN c USING (county_fips, year)
+"""
+
+CLAIMS_MATCHED_TO_STORMS_SQL = _FLOODS_AND_CLAIMS_SQL + """,
+b AS (SELECT county_fips, event_id, CAST(try_strptime(split_part(begin_date_time, '-', 1) || '-'
+    || split_part(begin_date_time, '-', 2) || '-' || year, '%d-%b-%Y') AS DATE) AS begun FROM storms),
+m AS (SELECT id, event_id, date_diff('day', begun, dateofloss) AS days_before
+  FROM claims JOIN zip_county USING (zip) JOIN b ON county = county_fips AND dateofloss - begun BETWEEN 0 AND 7)
+SELECT id, event_id, days_before FROM flood_claims LEFT JOIN (
+  SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY id ORDER BY days_before, event_id) = 1) USING (id)
+"""
+
+TIDE_GAUGE_RANGES_TABLE_SQL = """
+SELECT zip, range_no, gauge FROM (SELECT DISTINCT zip FROM zip_county) z LEFT JOIN tide_gauge_ranges
+  ON TRY_CAST(zip AS BIGINT) BETWEEN TRY_CAST(zip_from AS BIGINT) AND TRY_CAST(zip_to AS BIGINT)
+QUALIFY row_number() OVER (PARTITION BY zip ORDER BY range_no DESC) = 1
+"""

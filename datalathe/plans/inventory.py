@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from datalathe.operators import graph as G
 from datalathe.operators import search
@@ -13,7 +14,7 @@ from datalathe.plans.common import job_folder
 from datalathe.session import cut_lineage
 from datalathe.sources.delimited import write_delimited
 from datalathe.sources.pages import flatten_pages
-from datalathe.sources.tables import read_table
+from datalathe.sources.tables import SCHEMAS, read_table
 
 
 def inventory_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +166,40 @@ def set_part_centrality(spark: SparkSession, base: str) -> DataFrame:
     return deg.join(ranks, "id").select(F.col("id").alias("node_id"), "degree", "rank")
 
 
+def set_part_graph_from_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Degrees of every node of a saved graph, nodes that only links name included."""
+    nodes = read_table(spark, base, "saved_graph")
+    edges = nodes.select(F.col("node_id").alias("source"), F.explode("links").alias("target")).filter(
+        "target IS NOT NULL").distinct()
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("source").alias("node_id"), F.lit(0).alias("into"), F.lit(1).alias("out")),
+        F.struct(F.col("target").alias("node_id"), F.lit(1).alias("into"), F.lit(0).alias("out")))).alias("end")).select("end.*")
+    degrees = ends.groupBy("node_id").agg(F.sum("into").alias("in_degree"), F.sum("out").alias("out_degree"))
+    return nodes.select("node_id", "kind", "name").join(degrees, "node_id", "full").na.fill(0).select(
+        "node_id", "kind", "name", "in_degree", "out_degree")
+
+
+def inventory_pages_from_json(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Inventory lines from pages saved as whole JSON files. Files that aren't one
+    complete object with a list of results are set aside in ``<out>/unusable``."""
+    files = read_table(spark, base, "inventory_documents")
+    page = F.try_parse_json("text")
+    usable = F.coalesce(F.schema_of_variant(page).startswith("OBJECT<") & F.schema_of_variant(
+        F.try_variant_get(page, "$.results", "variant")).startswith("ARRAY<"), F.lit(False))
+    files.filter(~usable).select("file_name").write.parquet(
+        f"{job_folder(spark, 'inventory_pages_from_json', out_dir)}/unusable")
+    schema = T.StructType([SCHEMAS["set_inventory"]["set_num"], SCHEMAS["set_inventory"]["results"]])
+    pages = files.filter(usable).select(F.from_json("text", schema).alias("page")).select("page.*")
+    return _lines(pages)
+
+
+def _lines(pages: DataFrame) -> DataFrame:
+    flat = flatten_pages(pages, ["set_num"], "results")
+    return flat.select("set_num", F.col("id").alias("line_id"), F.col("part.part_num").alias("part_num"),
+                       F.col("part.name").alias("part_name"), F.col("part.part_cat_id").alias("part_cat_id"),
+                       "color_id", "quantity", "is_spare").distinct()
+
+
 INVENTORY_LINES_SQL = """
 SELECT DISTINCT set_num, r.id AS line_id, r.part.part_num AS part_num, r.part.name AS part_name,
        r.part.part_cat_id AS part_cat_id, r.color_id, r.quantity, r.is_spare
@@ -286,3 +321,10 @@ def _centrality_sql(steps: int = 10, damping: float = 0.85) -> str:
 
 
 SET_PART_CENTRALITY_SQL = _centrality_sql()
+
+SET_PART_GRAPH_FROM_SNAPSHOT_SQL = """
+WITH e AS (SELECT DISTINCT s, t FROM (SELECT node_id AS s, unnest(links) AS t FROM saved_graph) WHERE t IS NOT NULL),
+n AS (SELECT node_id FROM saved_graph UNION SELECT t FROM e)
+SELECT node_id, kind, name, (SELECT count(*) FROM e WHERE t = node_id) AS in_degree,
+  (SELECT count(*) FROM e WHERE s = node_id) AS out_degree FROM n LEFT JOIN saved_graph USING (node_id)
+"""

@@ -3,7 +3,7 @@ long-trip rankings, daily counts and column profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,6 +181,54 @@ def trip_numeric_summary(spark: SparkSession, base: str) -> DataFrame:
     return agg.describe_numeric(trips_table(spark, base), ["trip_distance", "fare_amount"])
 
 
+def trip_fare_report_formats(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Fares per pickup zone as report text, with grouped thousands and exact half-up
+    rounding; also written as tab-separated ``<out>/fares``."""
+    trips = read_table(spark, base, "taxi_trips").filter("pu_location_id IS NOT NULL AND fare_amount IS NOT NULL")
+    cents = (F.col("fare_amount").cast("decimal(28,2)") * 100).cast("decimal(28,0)")
+    zones = trips.groupBy("pu_location_id").agg(F.count("*").alias("n"), F.sum(cents).cast("decimal(32,0)").alias("cents"))
+    zones = zones.withColumn("all_cents", F.lit(zones.agg(F.sum("cents")).first()[0]).cast("decimal(32,0)"))
+
+    def text(hundredths: str) -> Column:
+        return F.format_number(F.expr(f"cast({hundredths} AS decimal(30,0)) / 100").cast("decimal(30,2)"), 2)
+
+    def ratio(above: str, below: str) -> str:
+        # Whole-number division of absolute values, so that ties round away from zero.
+        return f"(sign({above}) * sign({below}) * ((2 * abs({above}) + abs({below})) div (2 * abs({below}))))"
+
+    report = zones.select(
+        "pu_location_id", F.format_number("n", 0).alias("trips"), text("cents").alias("total_fare"),
+        text(ratio("cents", "n")).alias("mean_fare"),
+        F.when(F.col("all_cents") != 0, F.concat(text(ratio("(cents * 10000)", "nullif(all_cents, 0)")), F.lit("%"))).alias("fare_share"))
+    write_text_lines(report.select(tsv_line(*map(F.col, report.columns)).alias("value")),
+                     f"{job_folder(spark, 'trip_fare_report_formats', out_dir)}/fares")
+    return report
+
+
+def trips_clean_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct valid trips, stored by pickup month in ``<out>/clean``; every other
+    distinct record goes to ``<out>/set_aside`` with the reason. Each run writes a
+    folder of its own, so running again doubles nothing."""
+    raw = read_table(spark, base, "taxi_trips").distinct()
+    begun, ended = parse_mdy_minutes("lpep_pickup_datetime"), parse_mdy_minutes("lpep_dropoff_datetime")
+    rows = raw.withColumns({"pickup_datetime": begun, "dropoff_datetime": ended})
+    reason = (F.when(F.col("pickup_datetime").isNull() | F.col("dropoff_datetime").isNull(), "time missing or invalid")
+              .when(F.col("dropoff_datetime") < F.col("pickup_datetime"), "drop-off before pickup")
+              .when(F.col("do_location_id").isNull(), "no drop-off zone"))
+    for name in ("pu_location_id", "trip_distance", "fare_amount"):
+        reason = reason.when(~F.coalesce(F.col(name) > 0, F.lit(False)), f"{name} not above zero")
+    rows = rows.withColumn("reason", reason)
+    out = job_folder(spark, "trips_clean_table", out_dir)
+    rows.filter("reason IS NOT NULL").select(*raw.columns, "reason").write.parquet(f"{out}/set_aside")
+    minutes = F.timestamp_diff("MINUTE", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    columns = ["pickup_datetime", "dropoff_datetime", "duration_minutes", "pu_location_id", "do_location_id",
+               "passenger_count", "trip_distance", "fare_amount", "payment_type"]
+    clean = rows.filter("reason IS NULL").withColumn("duration_minutes", minutes.cast("long")).select(
+        F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month"), *columns)
+    clean.write.partitionBy("pickup_month").parquet(f"{out}/clean")
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean").select("pickup_month", *columns)
+
+
 _ACCEPTED_LINES_SQL = """
 WITH parts AS (
   SELECT file_name, line_no, line, string_split(line, ',') AS p FROM trip_lines
