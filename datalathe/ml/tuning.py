@@ -84,3 +84,28 @@ def forest_grid_search(data: DataFrame, features: Sequence[str], label: str, fol
     return data.sparkSession.createDataFrame(
         [(r["trees"], r["max_depth"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in res],
         "trees int, max_depth int, mean_train double, mean_test double, rank int, best boolean")
+
+
+def svm_grid_search(data: DataFrame, features: Sequence[str], label: str, fold_col: str, costs: Sequence[float],
+                    dims: int = 64, max_iter: int = 15) -> DataFrame:
+    """k-fold grid search of a support vector classifier over its kernel (linear, or
+    RBF by ``dims`` random Fourier features) and C: mean train and test accuracy
+    per setting, the rank of the latter and the best flag."""
+    from pyspark.ml.classification import LinearSVC
+
+    from datalathe.ml.linear import assemble
+    from datalathe.ml.svm import fourier_basis, fourier_features, scale_gamma
+
+    rows = assemble(data, features, "linear").withColumn("_x", F.array(*features))
+    basis = fourier_basis(dims, len(features), scale_gamma(rows, "_x", len(features)))
+    rows = fourier_features(rows, "_x", *basis, out="rbf").select(label, fold_col, "linear", "rbf")
+
+    def fit(train: DataFrame, s: dict):
+        return LinearSVC(featuresCol=s["kernel"], labelCol=label, regParam=1.0 / (s["c"] * max(1, train.count())),
+                         standardization=False, maxIter=max_iter, tol=1e-3).fit(train)
+
+    grid = [{"kernel": kernel, "c": c} for kernel in ("linear", "rbf") for c in costs]
+    found = rank_scores(grid_search(rows, fold_col, label, grid, fit, lambda m, d: m.transform(d), parallelism=8))
+    return data.sparkSession.createDataFrame(
+        [(r["kernel"], r["c"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in found],
+        "kernel string, c double, mean_train double, mean_test double, rank int, best boolean")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_FLOOR = 0.1
@@ -42,16 +42,23 @@ def log_classes(df: DataFrame, period: str, value: str, classes: int = 9, name:
     return df.withColumn(name, cls.cast("int"))
 
 
-def class_bounds(classes: int, maximum: float) -> list[tuple[int, float, float]]:
-    """Value bounds ``(class, low, high)`` of the log classes for a maximum."""
-    import math
+def class_legend(df: DataFrame, period: str, value: str, classes: int = 9, rows: str = "rows") -> DataFrame:
+    """Legend of :func:`log_classes`: for every period and class its value bounds
+    ``lower`` and ``upper``, a ``label`` in whole numbers and how many rows of
+    ``df`` fall in the class. The top class holds only the period's maximum."""
+    top = F.max(value).cast("double").alias("_max")
+    grid = df.groupBy(period).agg(top).withColumn("class", F.explode(F.sequence(F.lit(1), F.lit(classes))))
+    counts = log_classes(df, period, value, classes).groupBy(period, "class").agg(F.count("*").alias(rows))
 
-    if maximum <= LOG_FLOOR:
-        return [(classes, 0.0, maximum)]
-    span = math.log(maximum / LOG_FLOOR)
-    out = []
-    for c in range(1, classes + 1):
-        lo = LOG_FLOOR * math.exp(span * (c - 1) / (classes - 1)) if c > 1 else 0.0
-        hi = LOG_FLOOR * math.exp(span * c / (classes - 1)) if c < classes else maximum
-        out.append((c, lo, min(hi, maximum)))
-    return out
+    def bound(step: Column) -> Column:
+        inner = LOG_FLOOR * F.pow(F.col("_max") / LOG_FLOOR, step / (classes - 1))
+        return F.when(step >= classes - 1, F.col("_max")).otherwise(inner)
+
+    legend = grid.join(counts, [period, "class"], "left").withColumns(
+        {"lower": bound(F.col("class") - 1), "upper": bound(F.col("class"))})
+    a, b = (F.round(x).cast("long") for x in ("lower", "upper"))
+    text = b.cast("string")
+    label = (F.when((a == 0) & (b == 0), "0").when(b == a + 1, text).when(a == b, F.concat(text, F.lit("+")))
+             .otherwise(F.concat((a + 1).cast("string"), F.lit("-"), text)))
+    return legend.select(period, "class", "lower", "upper", label.alias("label"),
+                         F.coalesce(rows, F.lit(0)).alias(rows))

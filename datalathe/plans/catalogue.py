@@ -11,8 +11,9 @@ from datalathe.operators import aggregates as agg
 from datalathe.operators import windows as win
 from datalathe.operators.clusters import fingerprint_clusters
 from datalathe.operators.relational import hierarchy_roots
+from datalathe.plans.common import job_folder
 from datalathe.session import cut_lineage
-from datalathe.sources.catalog import register_relations
+from datalathe.sources.catalog import register_relations, relation_columns, save_relations
 from datalathe.sources.tables import read_table
 
 
@@ -33,6 +34,16 @@ def register_catalogue(spark: SparkSession, base: str) -> list[str]:
         views={"top_level_themes": "SELECT * FROM themes WHERE parent_id IS NULL"})
 
 
+def catalogue_sql_views(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Save ``themes`` and ``sets`` as tables, create the views ``top_level_themes``
+    and ``sets_years`` over them for SQL users, and list all their columns."""
+    frames = {"themes": themes(spark, base), "sets": sets(spark, base)}
+    views = {"top_level_themes": "SELECT theme_id, name FROM themes WHERE parent_id IS NULL",
+             "sets_years": "SELECT year, count(name) AS sets_count FROM sets GROUP BY year"}
+    save_relations(spark, frames, views, job_folder(spark, "catalogue_sql_views", out_dir))
+    return relation_columns(spark, dict.fromkeys(frames, "table") | dict.fromkeys(views, "view"))
+
+
 def print_block(title: str, df: DataFrame) -> None:
     """Print a small answer between separator lines."""
     print("~" * 20 + " " + title + " " + "~" * 20)

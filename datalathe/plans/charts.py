@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from datalathe.functions.cleaning import normalize_name, pad_code
 from datalathe.operators import aggregates as agg
 from datalathe.operators import relational as rel
-from datalathe.operators.scales import log_classes, rescale
+from datalathe.operators.scales import class_legend, log_classes, rescale
 from datalathe.operators.windows import stack_offsets
 from datalathe.sources.tables import month_columns, read_table
 
@@ -57,6 +57,11 @@ def state_storm_classes(spark: SparkSession, base: str) -> DataFrame:
     return log_classes(counts, "year", "events", 9).select("year", "state", "events", "class")
 
 
+def storm_map_legend(spark: SparkSession, base: str) -> DataFrame:
+    """Legend of the yearly storm map: bounds, label and number of states of each class."""
+    return class_legend(storm_counts(spark, base, ["year", "state"]), "year", "events", 9, "states")
+
+
 def storm_events_nested(spark: SparkSession, base: str) -> DataFrame:
     """One sorted series of (year, distinct events) per state, for line charts."""
     storms = read_table(spark, base, "storm_events")
@@ -118,6 +123,19 @@ SELECT c.year, c.state, c.events,
 FROM c JOIN m USING (year)
 """
 
+STORM_MAP_LEGEND_SQL = f"""
+WITH s AS ({STATE_STORM_CLASSES_SQL}),
+g AS (SELECT year, CAST(k AS INTEGER) AS class, m FROM (SELECT year, max(events) AS m FROM s GROUP BY year), range(1, 10) r(k)),
+b AS (SELECT *, CASE WHEN class = 9 THEN m ELSE 0.1 * pow(m / 0.1, (class - 1) / 8) END AS lower,
+        CASE WHEN class >= 8 THEN m ELSE 0.1 * pow(m / 0.1, class / 8) END AS upper FROM g),
+w AS (SELECT *, CAST(floor(lower + 0.5) AS BIGINT) AS x, CAST(floor(upper + 0.5) AS BIGINT) AS y FROM b)
+SELECT year, class, lower, upper,
+  CASE WHEN x = 0 AND y = 0 THEN '0' WHEN y = x + 1 THEN y || '' WHEN x = y THEN y || '+'
+       ELSE (x + 1) || '-' || y END AS label,
+  (SELECT count(*) FROM s WHERE s.year = w.year AND s.class = w.class) AS states
+FROM w
+"""
+
 STORM_EVENTS_NESTED_SQL = """
 WITH c AS (SELECT state, year, count(DISTINCT event_id) AS events FROM storm_events GROUP BY 1, 2)
 SELECT state, list({'year': year, 'events': events} ORDER BY year) AS series FROM c GROUP BY state

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from datalathe.operators import graph as G
 from datalathe.operators import search
 from datalathe.operators import windows as win
+from datalathe.operators.similarity import similar_groups
 from datalathe.plans.common import job_folder
 from datalathe.session import cut_lineage
 from datalathe.sources.delimited import write_delimited
@@ -44,6 +45,15 @@ def inventory_pages_json_round_trip(spark: SparkSession, base: str, out_dir: str
                        "color_id", "quantity", "is_spare").distinct()
 
 
+def similar_sets_by_parts(spark: SparkSession, base: str, percent: int = 25) -> DataFrame:
+    """All pairs of sets whose parts, spares left out, overlap by ``percent`` of
+    their union or more."""
+    spare = F.coalesce(F.col("is_spare"), F.lit(False))
+    parts = inventory_lines(spark, base).where(~spare).select("set_num", "part_num")
+    pairs = similar_groups(parts, "set_num", "part_num", percent)
+    return pairs.select(F.col("a").alias("set_a"), F.col("b").alias("set_b"), "shared", "similarity")
+
+
 def _top_parts(lines: DataFrame, n: int = 5) -> DataFrame:
     spare = F.coalesce(F.col("is_spare"), F.lit(False))
     return win.top_items_per_group(lines, "set_num", "part_num", "quantity", spare, n).select(
@@ -328,3 +338,13 @@ n AS (SELECT node_id FROM saved_graph UNION SELECT t FROM e)
 SELECT node_id, kind, name, (SELECT count(*) FROM e WHERE t = node_id) AS in_degree,
   (SELECT count(*) FROM e WHERE s = node_id) AS out_degree FROM n LEFT JOIN saved_graph USING (node_id)
 """
+
+SIMILAR_SETS_BY_PARTS_SQL = f"""
+WITH p AS (SELECT DISTINCT set_num, part_num FROM ({INVENTORY_LINES_SQL}) l
+           WHERE NOT coalesce(is_spare, false) AND part_num IS NOT NULL AND set_num IS NOT NULL),
+n AS (SELECT set_num, count(*) AS n FROM p GROUP BY 1),
+s AS (SELECT x.set_num AS set_a, y.set_num AS set_b, count(*) AS shared
+      FROM p x JOIN p y ON x.part_num = y.part_num AND x.set_num < y.set_num GROUP BY 1, 2)
+SELECT set_a, set_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM s JOIN n a ON a.set_num = set_a JOIN n b ON b.set_num = set_b WHERE 4 * shared >= a.n + b.n - shared
+"""

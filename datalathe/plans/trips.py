@@ -41,6 +41,18 @@ def trip_lines_rejected(spark: SparkSession, base: str, out_dir: str | None = No
     return publish(rejected, f"{out}/rejected")
 
 
+def trip_files_checked(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records from all raw trip files in ``folder``.
+
+    Each source file lies in a sub-folder ``file_name=<its name>``, whole or in
+    parts. Lines that fail the check go to ``<out>/rejected`` with file name and reason.
+    """
+    lines = spark.read.schema("line string, file_name string").text(folder)
+    accepted, rejected = check_records(lines, TRIP_LINE_FIELDS, keys=("file_name",))
+    publish(rejected, f"{job_folder(spark, 'trip_files_checked', out_dir)}/rejected")
+    return accepted.withColumn("fare", F.col("fare").cast("double"))
+
+
 def trip_totals_by_pickup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Trips and exact fare totals per pickup from validated raw lines.
 

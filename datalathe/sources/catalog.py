@@ -21,8 +21,32 @@ def register_relations(spark: SparkSession, frames: Mapping[str, DataFrame] = {}
     return list(frames) + list(views)
 
 
-def relation_columns(spark: SparkSession, name: str) -> DataFrame:
-    """Column names and types of a registered relation."""
-    schema = spark.table(name).schema
-    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields],
-                                 "column_name string, data_type string")
+def save_relations(spark: SparkSession, frames: Mapping[str, DataFrame], views: Mapping[str, str], folder: str) -> None:
+    """Save frames as tables under ``folder`` and create views over them.
+
+    Relations that an earlier call left are replaced, temporary views of the same
+    names too. The tables are external, so replacing one removes no file; a
+    managed table of the same name was made by somebody else and raises an error.
+    """
+    for name in (*frames, *views):
+        spark.catalog.dropTempView(name)
+    for name, df in frames.items():
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table; drop or rename it first")
+            spark.sql(f"DROP TABLE `{name}`")
+        df.write.option("path", f"{folder}/{name}").saveAsTable(name)
+    for name, sql in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {sql}")
+
+
+def relation_columns(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
+    """Columns of the named relations, one row each, with the relation's kind
+    (as given in ``kinds``) and row count."""
+    found = []
+    for name, kind in kinds.items():
+        relation = spark.table(name)
+        rows = relation.count()
+        found += [(name, kind, i, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(relation.schema, 1)]
+    return spark.createDataFrame(
+        found, "relation string, kind string, position int, column_name string, data_type string, rows bigint")

@@ -69,6 +69,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("laus_code", S), ("state_fips", S), ("county_fips", S), ("county", S), ("state", S),
         ("period", S), ("labor_force", L), ("employed", L), ("unemployed", L),
         ("unemployment_rate", D)),
+    "zip_shapes": _struct(("zcta", S), ("geometry", S)),
     "tide_gauge_ranges": _struct(("range_no", L), ("gauge", S), ("zip_from", S), ("zip_to", S)),
     "saved_graph": _struct(("node_id", S), ("kind", S), ("name", S), ("links", T.ArrayType(S, True))),
     "inventory_documents": _struct(("file_name", S), ("text", S)),

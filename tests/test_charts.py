@@ -35,3 +35,16 @@ def test_stack_bounds(spark):
     df = spark.createDataFrame([(2000, "a", 3), (2000, "c", 2)], "y int, s string, v long")
     got = [tuple(r) for r in stack_offsets(df, "y", "s", "v", ["a", "b", "c"]).collect()]
     assert got == [(2000, "a", 3, 0, 3, 5), (2000, "b", 0, 3, 3, 5), (2000, "c", 2, 3, 5, 5)]
+
+
+def test_forecast_matches_numpy(spark, sf001):
+    import numpy as np
+
+    f = {r.zip: r.predicted_price for r in CH.home_value_forecast(spark, sf001).collect()}
+    long = CH.home_value_series_long(spark, sf001).filter("value IS NOT NULL").toPandas()
+    for z, g in list(long.groupby("zip"))[:50]:
+        idx = np.array([(int(m[:4]) - 2018) * 12 + int(m[5:]) - 2 for m in g.month])
+        if len(set(idx)) < 2:
+            continue
+        slope, intercept = np.polyfit(idx, g.value.to_numpy(float), 1)
+        assert abs(f[z] - (intercept + slope * 24)) <= 1e-6 * max(1.0, abs(f[z]))
