@@ -1,30 +1,64 @@
 """A bagged forest of entropy trees grown level by level, all trees at once.
 
-Every tree has its own Poisson bootstrap bag (``replica``, key, weight). At
-each depth one aggregate builds the label histograms of every open node of
-every tree over binned features (bins are approximate quantiles), combined
-map-side. The bins of one (tree, node) are then gathered into one sorted
-array of at most features * bins entries; prefix sums over it give left and
-right weights for each candidate threshold, and the smallest
-``(-gain, feature, bin)`` picks the node's split. So a level costs one
-pass over the bagged rows for the whole forest, rather than one pass per
-tree. Each node considers a hashed random subset of the features.
-The forest itself is a small table ``(replica, node, feature, bin,
-threshold, split, prediction)``; its size is bounded by
-``trees * 2^(max_depth + 1)`` and does not grow with the data.
+Every row is stored once, with its binned features (bins are approximate
+quantiles) and its Poisson bootstrap weight in each tree. At each depth, tasks
+send their rows down the trees grown so far and add up label histograms of the
+open nodes, which Spark then sums. The bins of one (tree, node) are gathered
+into one sorted array of at most features * bins entries; the smallest
+``(-gain, feature, bin)`` picks the node's split. Each node considers a hashed
+random subset of the features. So a level costs one pass over the rows and a
+shuffle of histograms, and no row is copied per tree.
+
+The forest itself is a small table of nodes that goes to every task. Its size
+is at most ``trees * 2^(max_depth + 1)`` and does not grow with the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import keyed_hash
+from datalathe.ml.stats import bag_weights
 from datalathe.session import cut_lineage
 
 
+class Forest:
+    """The nodes of all trees, level by level. Node 1 is a tree's root, and node
+    n sends rows to 2n (at most the split's bin) or 2n + 1."""
+
+    def __init__(self, trees: int, max_depth: int):
+        self.starts = np.arange(trees, dtype=np.int64) << (max_depth + 1)
+        self.levels: list[pd.DataFrame] = []
+
+    def add(self, nodes: pd.DataFrame) -> None:
+        """Add a level: replica, node, fi, bin, split and prediction per node."""
+        codes = self.starts[nodes["replica"].to_numpy(int)] + nodes["node"].to_numpy(int)
+        self.levels.append(nodes.set_index(codes).sort_index())
+
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each row (of binned features) reaches in each tree."""
+        at = np.ones((len(bins), len(self.starts)), np.int64)
+        for level in self.levels:
+            splits = level[level["split"]]
+            if len(splits):
+                codes = splits.index.to_numpy()
+                place = np.searchsorted(codes, at + self.starts).clip(max=len(codes) - 1)
+                right = np.take_along_axis(bins, splits["fi"].to_numpy()[place], axis=1) > splits["bin"].to_numpy()[place]
+                at = np.where(codes[place] == at + self.starts, 2 * at + right, at)
+        return at
+
+    def votes(self, bins: np.ndarray) -> np.ndarray:
+        """The label that each tree predicts for each row."""
+        nodes = pd.concat(self.levels).sort_index()
+        place = np.searchsorted(nodes.index.to_numpy(), self.reached(bins) + self.starts)
+        return nodes["prediction"].to_numpy()[place]
+
+
 def _entropy(a, b):
     n = a + b
     term = lambda x: F.when(x > 0, x * F.log2(x)).otherwise(F.lit(0.0))
@@ -46,32 +80,48 @@ def _bin(col, cuts: list[float]):
     return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < col))
 
 
-def grow_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence[str], label: str,
-                max_depth: int = 10, bins: int = 32, subset: int | None = None, seed: int = 42,
-                checkpoint_every: int = 4):
-    """Grow one tree per replica of ``bags``. Returns ``(forest, binned)``:
-    the node table and the binned rows needed for scoring. The bagged rows
-    of each level are persisted, and written as a reliable checkpoint every
-    ``checkpoint_every`` levels so a lost executor never replays more than
-    a few levels."""
+def _histograms(forest: Forest) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Weights of both labels per open node, feature and bin, for each batch of rows."""
+    depth = len(forest.levels)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            bins, weights = np.stack(batch["bins"]), np.stack(batch["weights"])
+            at = forest.reached(bins)
+            row, tree = np.nonzero((weights > 0) & (at >= 1 << depth))
+            weight, label = weights[row, tree].astype(float), batch["label"].to_numpy()[row]
+            for i in range(bins.shape[1]):
+                yield (pd.DataFrame({"replica": tree, "node": at[row, tree], "fi": i, "bin": bins[row, i],
+                                     "w1": weight * label, "w0": weight * (1 - label)})
+                       .groupby(["replica", "node", "fi", "bin"], as_index=False).sum())
+
+    return count
+
+
+def grow_forest(rows: DataFrame, weights: str, features: Sequence[str], label: str, trees: int,
+                max_depth: int = 10, bins: int = 32, subset: int | None = None,
+                seed: int = 42) -> tuple[Forest, DataFrame]:
+    """Grow ``trees`` trees; ``weights`` is an array with each row's weight in each tree.
+
+    Returns the forest and the binned rows (``label``, ``bins``, ``weights``) that
+    :func:`out_of_bag_votes` scores. Rows without a label are left out; a missing
+    feature counts as its smallest bin. The binned rows are checkpointed once, so a
+    lost executor costs one pass over its part of them.
+    """
     k = len(features)
     m = subset if subset is not None else max(1, int(k ** 0.5))
     cuts = feature_cuts(rows, features, bins)
-    binned = rows.select(key, F.col(label).cast("int").alias("_y"),
-                         *[_bin(F.col(f).cast("double"), cuts[f]).alias(f"_b{i}") for i, f in enumerate(features)])
-    data = cut_lineage(bags.join(binned, key).select(
-        "replica", key, F.col("weight").cast("double").alias("_w"), "_y",
-        *[f"_b{i}" for i in range(k)], F.lit(1).cast("long").alias("node")))
-    cut_table = [(i, j, c) for i, f in enumerate(features) for j, c in enumerate(cuts[f])]
-    spark = rows.sparkSession
-    cut_df = spark.createDataFrame(cut_table or [(0, 0, 0.0)], "fi int, bin int, threshold double")
-    nb = [len(cuts[f]) + 1 for f in features]
-    levels = []
+    # A row stands for one row in every tree, so rows are spread wider than their bytes call for.
+    binned = cut_lineage(rows.where(F.col(label).isNotNull()).select(
+        F.col(label).cast("int").alias("label"),
+        F.array(*[_bin(F.col(f).cast("double"), cuts[f]) for f in features]).alias("bins"),
+        F.col(weights).alias("weights")).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    forest = Forest(trees, max_depth)
     for depth in range(max_depth + 1):
-        items = [F.struct(F.lit(i).alias("fi"), F.col(f"_b{i}").alias("bin")) for i in range(k)]
-        ex = data.select("replica", "node", "_w", "_y", F.inline(F.array(*items)))
-        hist = ex.groupBy("replica", "node", "fi", "bin").agg(
-            F.sum(F.col("_w") * F.col("_y")).alias("w1"), F.sum(F.col("_w") * (1 - F.col("_y"))).alias("w0"))
+        hist = (binned.mapInPandas(_histograms(forest), "replica int, node long, fi int, bin int, w1 double, w0 double")
+                .groupBy("replica", "node", "fi", "bin").agg(F.sum("w1").alias("w1"), F.sum("w0").alias("w0")))
         # One row per (tree, node): its bin histogram, at most features * bins entries.
         per_node = hist.groupBy("replica", "node").agg(
             F.array_sort(F.collect_list(F.struct("fi", "bin", "w1", "w0"))).alias("h"))
@@ -104,67 +154,36 @@ def grow_forest(bags: DataFrame, rows: DataFrame, key: str, features: Sequence[s
                      & (-F.col("b.neg") > 1e-12))
         decided = chosen_best.select("replica", "node", F.col("b.fi").alias("fi"), F.col("b.bin").alias("bin"),
                                      F.coalesce(can_split, F.lit(False)).alias("split"),
-                                     F.when(T1 > T0, 1).otherwise(0).alias("prediction"),
-                                     F.lit(depth).alias("depth"))
-        decided = decided.join(F.broadcast(cut_df), ["fi", "bin"], "left").persist()
-        decided.count()
-        levels.append(decided)
-        splits = decided.filter("split").select("replica", "node", "fi", "bin")
-        if depth == max_depth:
+                                     F.when(T1 > T0, 1).otherwise(0).alias("prediction"))
+        level = decided.toPandas()
+        forest.add(level)
+        if not level["split"].any():
             break
-        moved = data.join(F.broadcast(splits), ["replica", "node"])
-        chosen = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(k)]), F.col("fi") + 1)
-        previous = data
-        data = moved.select(
-            "replica", key, "_w", "_y", *[f"_b{i}" for i in range(k)],
-            (F.col("node") * 2 + F.when(chosen > F.col("bin"), 1).otherwise(0)).alias("node"))
-        data = cut_lineage(data) if (depth + 1) % checkpoint_every == 0 else data.persist()
-        previous.unpersist()
-    forest = levels[0]
-    for lv in levels[1:]:
-        forest = forest.unionByName(lv)
-    forest = cut_lineage(forest)
-    for lv in levels:
-        lv.unpersist()
-    data.unpersist()
     return forest, binned
 
 
-def forest_votes(forest: DataFrame, binned: DataFrame, pairs: DataFrame, key: str, n_features: int,
-                 max_depth: int = 10) -> DataFrame:
-    """Route ``pairs(replica, key)`` down their replica's tree; returns
-    ``(replica, key, vote)``. One join per level against that level's nodes,
-    whose size is bounded by the number of trees times 2^level."""
-    cur = pairs.join(binned, key).select("replica", key, *[f"_b{i}" for i in range(n_features)],
-                                         F.lit(1).cast("long").alias("node"))
-    votes = None
-    for depth in range(max_depth + 1):
-        level = forest.filter(F.col("depth") == depth).select("replica", "node", "fi", "bin", "split", "prediction")
-        j = cur.join(F.broadcast(level), ["replica", "node"])
-        leaf = j.filter(~F.col("split")).select("replica", key, F.col("prediction").alias("vote"))
-        votes = leaf if votes is None else votes.unionByName(leaf)
-        chosen = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(n_features)]), F.col("fi") + 1)
-        cur = j.filter(F.col("split")).select(
-            "replica", key, *[f"_b{i}" for i in range(n_features)],
-            (F.col("node") * 2 + F.when(chosen > F.col("bin"), 1).otherwise(0)).alias("node"))
-    return votes
+def out_of_bag_votes(forest: Forest, binned: DataFrame) -> DataFrame:
+    """Per row its ``label``, the number of trees whose bag excludes it (``votes``)
+    and how many of those predict 1 (``ones``)."""
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not batch.empty:
+                outside = np.stack(batch["weights"]) == 0
+                ones = forest.votes(np.stack(batch["bins"])) * outside
+                yield pd.DataFrame({"label": batch["label"], "votes": outside.sum(axis=1), "ones": ones.sum(axis=1)})
+
+    return binned.mapInPandas(vote, "label int, votes int, ones int")
 
 
 def bagged_forest_oob(rows: DataFrame, key: str, features: Sequence[str], label: str, trees: int = 100,
                       max_depth: int = 10, bins: int = 32, seed: int = 42) -> DataFrame:
     """Bagged forest with out-of-bag scoring, as one row: ``scored_rows``
-    (keys with at least one out-of-bag tree), ``oob_accuracy`` and
-    ``oob_error``. Bags are Poisson(1) weights from key hashes; each key is
+    (rows with at least one out-of-bag tree), ``oob_accuracy`` and
+    ``oob_error``. Bags are Poisson(1) weights from key hashes; each row is
     scored by the majority of the trees whose bag excludes it, ties to 0."""
-    from datalathe.ml.stats import bootstrap_weights, oob_vote
-
-    bags = cut_lineage(bootstrap_weights(rows, key, trees))
-    grown, binned = grow_forest(bags, rows, key, features, label, max_depth=max_depth, bins=bins, seed=seed)
-    pairs = rows.select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("replica"))
-    out_of_bag = pairs.join(bags.select("replica", key), ["replica", key], "left_anti")
-    votes = forest_votes(grown, binned, out_of_bag, key, len(features), max_depth=max_depth)
-    voted = oob_vote(votes.select(key, "vote"), rows, key).filter(F.col("prediction").isNotNull())
-    res = voted.join(rows.select(key, label), key).agg(
-        F.count(F.lit(1)).alias("scored_rows"),
-        F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0)).alias("oob_accuracy"))
+    forest, binned = grow_forest(rows.withColumn("_weights", bag_weights(key, trees)), "_weights", features, label,
+                                 trees, max_depth, bins, seed=seed)
+    correct = (F.col("ones") * 2 > F.col("votes")).cast("int") == F.col("label")
+    res = out_of_bag_votes(forest, binned).where("votes > 0").agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.avg(correct.cast("double")).alias("oob_accuracy"))
     return cut_lineage(res.withColumn("oob_error", 1 - F.col("oob_accuracy")))

@@ -167,11 +167,16 @@ def bootstrap_weights(df: DataFrame, key: str, replicas: int, name: str = "weigh
             .filter(F.col(name) >= 1))
 
 
-def weighted_median_thresholds(bags: DataFrame, rows: DataFrame, key: str, feature: str) -> DataFrame:
-    """Per replica, the smallest feature value with at least half of the
-    bag's weight at or below it."""
-    per = (bags.join(rows.select(key, feature), key).groupBy("replica", feature)
-           .agg(F.sum("weight").alias("w")))
+def bag_weights(key: str, replicas: int) -> Column:
+    """The weights of :func:`bootstrap_weights` as one array per row, zeros included."""
+    draws = F.transform(F.sequence(F.lit(0), F.lit(replicas - 1)), lambda r: keyed_hash("", r, key))
+    return F.transform(draws, lambda u: poisson_inverse(u).cast("int"))
+
+
+def weighted_median_thresholds(bags: DataFrame, feature: str) -> DataFrame:
+    """Per replica of ``bags(replica, feature, weight)``, the smallest feature
+    value with at least half of the bag's weight at or below it."""
+    per = bags.groupBy("replica", feature).agg(F.sum("weight").alias("w"))
     w = Window.partitionBy("replica").orderBy(feature).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per.select("replica", feature, F.sum("w").over(w).alias("cum"),
                      F.sum("w").over(Window.partitionBy("replica")).alias("total"))
@@ -179,17 +184,6 @@ def weighted_median_thresholds(bags: DataFrame, rows: DataFrame, key: str, featu
             .agg(F.min(feature).alias("threshold")))
 
 
-def oob_vote(votes: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Majority of the out-of-bag votes per key (ties to 0); keys without a
-    vote get NULL. ``votes`` holds ``(key, vote)`` rows for 0/1 votes."""
-    per = votes.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("votes"),
-                                 F.sum("vote").alias("ones"))
-    out = keys.select(key).join(per, key, "left")
-    n = F.coalesce(F.col("votes"), F.lit(0))
-    pred = F.when(n == 0, F.lit(None).cast("int")).when(F.col("ones") * 2 > n, 1).otherwise(0)
-    return out.select(key, n.cast("int").alias("votes"), pred.alias("prediction"))
-
-
 def accuracy(df: DataFrame, label: str, prediction: str, by: str | None = None,
              all_label: str = "ALL") -> DataFrame:
     """Share of correct rows and the error rate, per group of ``by`` plus one
@@ -204,21 +198,23 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: str | None = None,
                       "rows", "accuracy", (1 - F.col("accuracy")).alias("error"))
 
 
-def oob_stump_votes(rows: DataFrame, bags: DataFrame, key: str, feature: str, label: str,
-                    replicas: int) -> DataFrame:
+def oob_stump_votes(rows: DataFrame, key: str, feature: str, label: str, replicas: int) -> DataFrame:
     """Out-of-bag majority vote of one-split stumps, one per bag: stump r
-    predicts 1 when ``feature`` is above bag r's weighted median. Every key
-    gets a row: votes, prediction (NULL without a voter) and ``oob_correct``.
-
-    Keys are paired with the ``replicas`` bag ids (a fixed factor, not pairs
-    within a group), bag members are removed with an anti-join, and the
-    per-replica thresholds (one row per replica) are broadcast."""
-    thresholds = weighted_median_thresholds(bags, rows, key, feature)
-    pairs = rows.select(key, feature, F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).alias("replica"))
-    out_of_bag = pairs.join(bags.select("replica", key), ["replica", key], "left_anti")
-    votes = (out_of_bag.join(F.broadcast(thresholds), "replica")
-             .select(key, F.when(F.col(feature) > F.col("threshold"), 1).otherwise(0).alias("vote")))
-    res = oob_vote(votes, rows, key).join(rows.select(key, label), key)
-    correct = F.when(F.col("prediction").isNull(), F.lit(None).cast("int")).when(
-        F.col("prediction") == F.col(label), 1).otherwise(0)
-    return res.select(key, "votes", "prediction", correct.alias("oob_correct"))
+    predicts 1 when ``feature`` is above bag r's weighted median. Every row
+    gets its votes, prediction (ties to 0, NULL without a voter) and ``oob_correct``.
+
+    A row is outside a bag exactly when its weight there is 0, so each row votes
+    by itself, given the thresholds (one value per replica)."""
+    weighted = rows.select(key, feature, label, bag_weights(key, replicas).alias("_weights"))
+    bags = weighted.select(feature, F.posexplode("_weights").alias("replica", "weight")).where("weight > 0")
+    thresholds = weighted_median_thresholds(bags, feature).agg(
+        F.map_from_entries(F.collect_list(F.struct("replica", "threshold")))).scalar()
+    outside = F.filter(F.transform("_weights", lambda w, r: F.when(w == 0, F.col("_thresholds")[r])),
+                       lambda t: t.isNotNull())
+    voted = (weighted.withColumn("_thresholds", thresholds).withColumn("_voters", outside)
+             .withColumn("votes", F.size("_voters"))
+             .withColumn("_ones", F.size(F.filter("_voters", lambda t: F.col(feature) > t))))
+    prediction = F.when(F.col("votes") > 0, (F.col("_ones") * 2 > F.col("votes")).cast("int"))
+    correct = F.when(F.col("prediction").isNotNull(),
+                     F.when(F.col("prediction") == F.col(label), 1).otherwise(0))
+    return voted.withColumn("prediction", prediction).select(key, "votes", "prediction", correct.alias("oob_correct"))

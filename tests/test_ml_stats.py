@@ -27,11 +27,10 @@ def test_numeric_split_uses_column_type(spark):
     assert sides == ["left", "left", "right"]
 
 
-def test_oob_vote_cases(spark):
-    keys = spark.createDataFrame([(1,), (2,)], "id int")
-    votes = spark.createDataFrame([(2, 0), (2, 1)], "id int, vote int")
-    got = {r.id: (r.votes, r.prediction) for r in stats.oob_vote(votes, keys, "id").collect()}
-    assert got == {1: (0, None), 2: (2, 0)}
+def test_bag_weights_equal_the_exploded_weights(spark):
+    df = spark.range(300).withColumnRenamed("id", "k")
+    arrays = df.select("k", F.posexplode(stats.bag_weights("k", 4)).alias("replica", "weight")).where("weight > 0")
+    assert sorted(arrays.select("replica", "k", "weight").collect()) == sorted(stats.bootstrap_weights(df, "k", 4).collect())
 
 
 def test_bootstrap_weights_are_poisson_like(spark):
@@ -100,18 +99,25 @@ def test_pca_matches_numpy(spark, sf001):
 
 
 def test_forest_single_tree_depth_one_finds_best_binned_split(spark):
-    from datalathe.ml.forest import feature_cuts, forest_votes, grow_forest
+    from datalathe.ml.forest import feature_cuts, grow_forest
 
-    rows = spark.createDataFrame([(i, float(i % 20), 1 if i % 20 >= 13 else 0) for i in range(200)],
-                                 "id long, x double, y int")
-    bags = rows.select(F.lit(0).alias("replica"), "id", F.lit(1).alias("weight"))
-    forest, binned = grow_forest(bags, rows, "id", ["x"], "y", max_depth=1, bins=32, subset=1)
-    root = forest.filter("depth = 0").first()
-    assert root.split and root.threshold == 12.0
-    votes = forest_votes(forest, binned, rows.select(F.lit(0).alias("replica"), "id"), "id", 1, 1)
-    got = votes.join(rows, "id").agg(F.avg((F.col("vote") == F.col("y")).cast("double"))).first()[0]
-    assert got == 1.0
-    assert 12.0 in feature_cuts(rows, ["x"], 32)["x"]
+    rows = spark.createDataFrame([(float(i % 20), 1 if i % 20 >= 13 else 0, [1]) for i in range(200)],
+                                 "x double, y int, w array<int>")
+    forest, _ = grow_forest(rows, "w", ["x"], "y", 1, max_depth=1, bins=32, subset=1)
+    cuts = feature_cuts(rows, ["x"], 32)["x"]
+    root = forest.levels[0].iloc[0]
+    assert root["split"] and cuts[root["bin"]] == 12.0
+    bins = np.array([[sum(c < x for c in cuts)] for x in range(20)])
+    assert forest.votes(bins)[:, 0].tolist() == [int(x >= 13) for x in range(20)]
+
+
+def test_rows_inside_every_bag_get_no_votes(spark):
+    from datalathe.ml.forest import grow_forest, out_of_bag_votes
+
+    rows = spark.createDataFrame([(1.0, 0, [1, 2]), (2.0, 1, [1, 0]), (None, 0, [0, 0]), (3.0, None, [1, 1])],
+                                 "x double, y int, w array<int>")
+    forest, binned = grow_forest(rows, "w", ["x"], "y", 2, max_depth=2)
+    assert sorted((r.label, r.votes) for r in out_of_bag_votes(forest, binned).collect()) == [(0, 0), (0, 2), (1, 1)]
 
 
 def _planted(spark, n=600, seed=1):
@@ -126,7 +132,7 @@ def _planted(spark, n=600, seed=1):
 def test_oob_stump_votes_brute_force(spark):
     rows = _planted(spark, 200)
     bags = stats.bootstrap_weights(rows, "id", 5)
-    got = {r.id: (r.votes, r.prediction) for r in stats.oob_stump_votes(rows, bags, "id", "x", "y", 5).collect()}
+    got = {r.id: (r.votes, r.prediction) for r in stats.oob_stump_votes(rows, "id", "x", "y", 5).collect()}
     data = {r.id: r.x for r in rows.collect()}
     members = {}
     for r in bags.collect():
@@ -147,6 +153,11 @@ def test_oob_stump_votes_brute_force(spark):
         assert got[i] == (len(voters), want)
 
 
+def test_out_of_bag_votes_need_no_join(spark):
+    plan = stats.oob_stump_votes(_planted(spark, 50), "id", "x", "y", 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_bagged_forest_beats_majority_on_planted_signal(spark):
     from datalathe.ml.forest import bagged_forest_oob
 
