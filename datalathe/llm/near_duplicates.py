@@ -156,17 +156,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(docs.mapInPandas(
         _fingerprint, "doc_id long, n_shingles long, set_key binary, sketch binary"))
-    sets = (prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-            .agg(F.min("doc_id").alias("a")))
-    sketches = prints.join(sets.select(F.col("a").alias("doc_id"), "set_key"), ["doc_id", "set_key"])
+    sets = cut_lineage(prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
+                       .agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    sketches = sets.select(F.col("a").alias("doc_id"), "n_shingles", "sketch")
     shared = _shared_bands(sketches)
-    members = broadcast_if_small(cut_lineage(shared.select("doc_id").distinct()))
-    sketches = cut_lineage(prints.join(members, "doc_id").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]))
-    texts = cut_lineage(docs.join(members, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary")
-                        .dropDuplicates(["doc_id"]))
+    ids = cut_lineage(shared.select("doc_id").distinct())
+    members = broadcast_if_small(ids)
+    sketches = _one_per_id(sketches.join(members, "doc_id"), ids)
+    texts = _one_per_id(docs.join(members, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary"), ids)
 
-    near = _candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches)
-    links = cut_lineage(_linked(_closest(near, 10), texts))
+    near = cut_lineage(_candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches))
+    links = cut_lineage(_linked(_closest(near, 2), texts))
+    groups = cut_lineage(connected_components(links))
+    links = cut_lineage(links.union(_linked(_closest(_between(near, groups), 10), texts)))
     groups = cut_lineage(connected_components(links))
     rest = cut_lineage(_candidates(_apart(shared, groups), sketches))
     more = cut_lineage(_linked(_closest(rest, 3), texts))
@@ -185,6 +187,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _one_per_id(payload: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored ``payload`` with one row per doc_id; shuffled only if some id repeats."""
+    payload = cut_lineage(payload)
+    return payload if payload.count() == ids.count() else cut_lineage(payload.dropDuplicates(["doc_id"]))
+
+
 def _shared_bands(sketches: DataFrame) -> DataFrame:
     """(band, doc_id, centre) of every band key that two or more documents share."""
     bands = sketches.select("doc_id", "sketch").mapInPandas(_bands, "doc_id long, band long").repartition("band")
