@@ -160,22 +160,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                        .agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     sketches = sets.select(F.col("a").alias("doc_id"), "n_shingles", "sketch")
     shared = _shared_bands(sketches)
-    ids = cut_lineage(shared.select("doc_id").distinct())
+    ids = _blocks(shared)
     members = broadcast_if_small(ids)
-    sketches = _one_per_id(sketches.join(members, "doc_id"), ids)
-    texts = _one_per_id(docs.join(members, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary"), ids)
+    sketches = _one_per_id(sketches.join(members, "doc_id").drop("block"), ids)
+    texts = _one_per_id(docs.join(members, "doc_id").select("doc_id", "text").mapInPandas(_sets, "doc_id long, shingles binary"), ids)
 
-    near = cut_lineage(_candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches))
-    links = cut_lineage(_linked(_closest(near, 2), texts))
+    near = cut_lineage(_candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches, members))
+    links = cut_lineage(_linked(_closest(near, 2), texts, members))
     groups = cut_lineage(connected_components(links))
-    links = cut_lineage(links.union(_linked(_closest(_between(near, groups), 10), texts)))
+    links = cut_lineage(links.union(_linked(_closest(_between(near, groups), 10), texts, members)))
     groups = cut_lineage(connected_components(links))
-    rest = cut_lineage(_candidates(_apart(shared, groups), sketches))
-    more = cut_lineage(_linked(_closest(rest, 3), texts))
+    rest = cut_lineage(_candidates(_apart(shared, groups), sketches, members))
+    more = cut_lineage(_linked(_closest(rest, 3), texts, members))
     if not more.isEmpty():
         links = links.union(more)
         groups = cut_lineage(connected_components(links))
-    last = cut_lineage(_linked(_between(rest, groups), texts))
+    last = cut_lineage(_linked(_between(rest, groups), texts, members))
     if not last.isEmpty():
         groups = connected_components(links.union(last))
 
@@ -193,11 +193,26 @@ def _one_per_id(payload: DataFrame, ids: DataFrame) -> DataFrame:
     return payload if payload.count() == ids.count() else cut_lineage(payload.dropDuplicates(["doc_id"]))
 
 
+def _blocks(shared: DataFrame) -> DataFrame:
+    """(doc_id, block): blocks of about ``_BLOCK`` documents that keep similar ones together.
+
+    Documents whose bands lead to the same smallest doc_id share a block; where
+    these are more than ``_BLOCK``, they are dealt into several.
+    """
+    homes = cut_lineage(shared.groupBy("doc_id").agg(F.min("least").alias("home")))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    blocks = F.lit(max(1, homes.count() // _BLOCK))
+    return cut_lineage(homes.join(sizes, "home").select("doc_id", F.pmod(F.xxhash64("home", part), blocks).alias("block")))
+
+
 def _shared_bands(sketches: DataFrame) -> DataFrame:
-    """(band, doc_id, centre) of every band key that two or more documents share."""
+    """(band, centre, least, doc_id) of every band key that two or more documents
+    share; ``least`` is the smallest doc_id in the band."""
     bands = sketches.select("doc_id", "sketch").mapInPandas(_bands, "doc_id long, band long").repartition("band")
     centres = (bands.groupBy("band")
-               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"))
+               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"),
+                    F.min("doc_id").alias("least"))
                .where("n > 1").drop("n"))
     return cut_lineage(bands.join(centres, "band"))
 
@@ -226,28 +241,29 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("coalesce(ca, a) <> coalesce(cb, b)")
 
 
-def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _candidates(pairs: DataFrame, sketches: DataFrame, blocks: DataFrame) -> DataFrame:
     """Distinct pairs whose sketches leave the threshold possible."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    return _compared(pairs, sketches, _judge, "a long, b long, estimate double")
+    return _compared(pairs, sketches, blocks, _judge, "a long, b long, estimate double")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
-    return _compared(pairs, texts, _confirm, "a long, b long")
+    return _compared(pairs, texts, blocks, _confirm, "a long, b long")
 
 
-def _compared(pairs: DataFrame, payload: DataFrame, compare: Callable, schema: str) -> DataFrame:
+def _compared(pairs: DataFrame, payload: DataFrame, blocks: DataFrame, compare: Callable, schema: str) -> DataFrame:
     """Apply ``compare`` to pairs and what it needs to know of their documents.
 
-    Documents are dealt into blocks of about ``_BLOCK``, and the pairs between two
-    blocks are compared together. A document's payload thus travels once for each
-    block it is compared with, not once for each pair.
+    The pairs between two blocks are compared together. A document's payload thus
+    travels once for each block it is compared with, not once for each pair, and
+    most partners are in its own block.
     """
-    pairs = cut_lineage(pairs.select("a", "b"))
-    blocks = max(1, payload.count() // _BLOCK)
-    a, b = (F.pmod(F.xxhash64(x), F.lit(blocks)) for x in ("a", "b"))
-    pairs = pairs.withColumn("cell", a * blocks + b)
-    needed = pairs.select(F.col("cell").alias("side"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return (pairs.groupBy("cell").cogroup(needed.join(payload, "doc_id").groupBy("side"))
-            .applyInPandas(compare, schema))
+    pairs = pairs.select("a", "b")
+    for x in "ab":
+        pairs = pairs.join(blocks.select(F.col("doc_id").alias(x), F.col("block").alias(f"block_{x}")), x)
+    pairs = cut_lineage(pairs)
+    needed = pairs.select(F.col("block_a").alias("side_a"), F.col("block_b").alias("side_b"),
+                          F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return (pairs.groupBy("block_a", "block_b")
+            .cogroup(needed.join(payload, "doc_id").groupBy("side_a", "side_b")).applyInPandas(compare, schema))
