@@ -47,31 +47,43 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
-def line_words(text: str | None) -> dict[int, int]:
-    """Hash of each normalised line and its words, equal lines added up. Case,
+def line_keys(text: str | None) -> list[int | None]:
+    """Hash of each normalised line in order, None for a blank one. Case,
     punctuation, white space and the values of digits don't matter."""
-    found: Counter = Counter()
+    found: list[int | None] = []
     for line in (text or "").encode("utf-8", "surrogatepass").lower().translate(_DIGITS).split(b"\n"):
-        if words := line.split():
-            plain = _PUNCTUATION.sub(b"", b" ".join(words)) or line.strip()
-            found[xxhash.xxh3_64_intdigest(plain) - (1 << 63)] += len(words)
+        plain = b" ".join(line.split())
+        found.append(xxhash.xxh3_64_intdigest(_PUNCTUATION.sub(b"", plain) or line.strip()) - (1 << 63) if plain else None)
     return found
 
 
-def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def without_lines(text: str, gone: set[int]) -> str:
+    """``text`` without the lines whose hash is in ``gone``; the others keep their order."""
+    return "\n".join(line for line, key in zip(text.split("\n"), line_keys(text), strict=True) if key not in gone)
+
+
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.drop(columns="text").assign(lines=[list({*line_keys(t)} - {None}) for t in batch["text"]])
+
+
+def _cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, host, text in zip(batch["doc_id"], batch["host"], batch["text"], strict=True):
-            lines = line_words(text)
-            key = xxhash.xxh3_64_intdigest((text or "").encode("utf-8", "surrogatepass")) - (1 << 63)
-            rows.append((doc_id, host, key, *measure(text), list(lines), list(lines.values())))
-        yield pd.DataFrame(rows, columns=["doc_id", "host", "text_key", "n_words", "word_chars", "n_symbols",
-                                          "n_dup_lines", "n_repeat_words", "lines", "line_words"])
+        for doc_id, host, text, gone in zip(batch["doc_id"], batch["host"], batch["text"], batch["gone"], strict=True):
+            counts, left = measure(text), text
+            if gone is not None:
+                left = without_lines(text, set(gone))
+            removed = counts[0] - len(left.encode("utf-8", "surrogatepass").split()) if gone is not None else 0
+            rows.append((doc_id, host, left, *counts, removed))
+        yield pd.DataFrame(rows, columns=["doc_id", "host", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                          "n_repeat_words", "removed_words"])
 
 
 def line_quality(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
-    """The counts of :func:`measure` for every row of ``docs`` (doc_id, host,
-    text), with ``base_failed``, ``removed_words`` and ``kept``.
+    """Every row of ``docs`` (doc_id, host, text) with its boilerplate lines taken
+    out of ``text``, the counts of :func:`measure` for the text as it came,
+    ``removed_words``, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated windows.
     Lines in more than ``limit`` different texts of a host are removed; a text
@@ -79,20 +91,20 @@ def line_quality(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = L
     count as one text, for finding copies is not this rule's task. A NULL host is
     a host of its own; NULL, empty and blank texts have no words and fail.
     """
-    measured = cut_lineage(docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), "text").mapInPandas(
-        _measured, "doc_id long, host string, text_key long, n_words long, word_chars long, n_symbols long, "
-                   "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<long>"))
     # NULL hosts get a key of their own, so that plain joins find them.
-    measured = measured.withColumn("host_key", F.xxhash64(F.col("host").isNull(), "host"))
-    texts = measured.select("host_key", "text_key", "lines", "line_words").dropDuplicates(["host_key", "text_key"])
-    lines = texts.select("host_key", "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        F.xxhash64("host_key", "x.lines").alias("line"), "host_key", "text_key", F.col("x.line_words").alias("words"))
-    common = cut_lineage(lines.groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit).select("line"))
-    removed = (lines.join(broadcast_if_small(common), "line").groupBy("host_key", "text_key")
-               .agg(F.sum("words").alias("removed_words")))
+    keyed = docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), "text").withColumns({
+        "host_key": F.xxhash64(F.col("host").isNull(), F.col("host").cast("string")), "text_key": F.xxhash64("text")})
+    hashed = cut_lineage(keyed.select("host_key", "text_key", "text").mapInPandas(
+        _hashed, "host_key long, text_key long, lines array<long>"))
+    lines = hashed.dropDuplicates(["host_key", "text_key"]).select("host_key", "text_key", F.explode("lines").alias("line"))
+    common = cut_lineage(lines.groupBy("host_key", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit)
+                         .select("host_key", "line"))
+    gone = cut_lineage(lines.join(broadcast_if_small(common), ["host_key", "line"]).groupBy("host_key", "text_key")
+                       .agg(F.collect_set("line").alias("gone")))
+    cleaned = keyed.join(broadcast_if_small(gone), ["host_key", "text_key"], "left").select("doc_id", "host", "text", "gone").mapInPandas(
+        _cleaned, "doc_id long, host string, text string, n_words long, word_chars long, n_symbols long, "
+                  "n_dup_lines long, n_repeat_words long, removed_words long")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    gone = F.coalesce("removed_words", F.lit(0))
-    return measured.join(removed, ["host_key", "text_key"], "left").select(
-        "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), gone.alias("removed_words"),
-        (~failed & (F.col("n_words") - gone >= least_left * F.col("n_words"))).alias("kept"))
+    return cleaned.withColumns({
+        "base_failed": failed,
+        "kept": ~failed & (F.col("n_words") - F.col("removed_words") >= least_left * F.col("n_words"))})

@@ -178,6 +178,15 @@ def test_shared_lines_are_removed_per_host(spark):
     assert kept[901] == kept[902] == (True, False)
 
 
+def test_texts_come_back_without_their_shared_lines(spark):
+    rows = [(i, "h", f"{VOCABULARY[i]} first\n\nShare: page {10 + i}!\n{VOCABULARY[i]} last\nSHARE page {10 + i}") for i in range(12)]
+    rows += [(i, "other", t) for i, _, t in rows[:3]] + [(901, "h", None), (902, "h", "")]
+    found = {(r.doc_id, r.host): (r.text, r.removed_words) for r in line_quality(spark.createDataFrame(rows, "doc_id long, host string, text string")).collect()}
+    assert all(found[i, "h"] == (f"{VOCABULARY[i]} first\n\n{VOCABULARY[i]} last", 6) for i in range(12))
+    assert all(found[i, "other"] == (rows[i][2], 0) for i in range(3))
+    assert found[901, "h"] == (None, 0) and found[902, "h"] == ("", 0)
+
+
 def test_archive_round_trip_with_chunks_and_revisits(spark, tmp_path):
     rows = [(1, "http://a.example/", "<p>é\r\n\r\nWARC/1.1\r\nx" * 9), (2, None, None), (3, "u\nv", ""), (4, "u", "same\n"), (5, "u", "same\n"),
             (6, "u", "\n"), (7, "u", "é" * 1000), (7, "u", "é" * 1000), (None, "u", "z")]
