@@ -86,20 +86,25 @@ def line_quality(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = L
     ``removed_words``, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated windows.
-    Lines in more than ``limit`` different texts of a host are removed; a text
-    left with less than ``least_left`` of its words isn't kept. Exact copies
-    count as one text, for finding copies is not this rule's task. A NULL host is
-    a host of its own; NULL, empty and blank texts have no words and fail.
+    Lines in more than ``limit`` different documents of a host are removed; a text
+    left with less than ``least_left`` of its words isn't kept. Documents differ by
+    doc_id, so exact copies under other ids count too and repeated rows don't;
+    those without a doc_id differ by text. A NULL host is a host of its own; NULL,
+    empty and blank texts have no words and fail.
     """
     # NULL hosts get a key of their own, so that plain joins find them.
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("host").cast("string"), "text").withColumns({
         "host_key": F.xxhash64(F.col("host").isNull(), F.col("host").cast("string")), "text_key": F.xxhash64("text")})
-    hashed = cut_lineage(keyed.select("host_key", "text_key", "text").mapInPandas(
-        _hashed, "host_key long, text_key long, lines array<long>"))
-    lines = hashed.dropDuplicates(["host_key", "text_key"]).select("host_key", "text_key", F.explode("lines").alias("line"))
-    common = cut_lineage(lines.groupBy("host_key", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > limit)
-                         .select("host_key", "line"))
-    gone = cut_lineage(lines.join(broadcast_if_small(common), ["host_key", "line"]).groupBy("host_key", "text_key")
+    document = F.xxhash64(F.col("doc_id").isNull(), F.coalesce("doc_id", "text_key")).alias("document")
+    hashed = cut_lineage(keyed.select("host_key", "text_key", document, "text").mapInPandas(
+        _hashed, "host_key long, text_key long, document long, lines array<long>"))
+    lines = hashed.select("host_key", "text_key", "document", F.explode("lines").alias("line"))
+    # Only lines in enough rows can be in enough documents, so few need the exact count.
+    line = ["host_key", "line"]
+    frequent = cut_lineage(lines.groupBy(line).count().where(F.col("count") > limit).select(line))
+    common = cut_lineage(lines.join(broadcast_if_small(frequent), line).select(*line, "document").distinct()
+                         .groupBy(line).count().where(F.col("count") > limit).select(line))
+    gone = cut_lineage(lines.join(broadcast_if_small(common), line).groupBy("host_key", "text_key")
                        .agg(F.collect_set("line").alias("gone")))
     cleaned = keyed.join(broadcast_if_small(gone), ["host_key", "text_key"], "left").select("doc_id", "host", "text", "gone").mapInPandas(
         _cleaned, "doc_id long, host string, text string, n_words long, word_chars long, n_symbols long, "

@@ -174,7 +174,8 @@ def test_shared_lines_are_removed_per_host(spark):
     rows += [(i, "h", t) for i, t in ODD]
     kept = {r.doc_id: (r.base_failed, r.kept) for r in line_quality(spark.createDataFrame(rows, "doc_id long, host string, text string")).collect()}
     assert all(kept[i] == (False, False) for i in range(12))
-    assert all(kept[i] == (False, True) for i in [50, 51, 52, *range(100, 105), *range(200, 220)])
+    assert all(kept[i] == (False, True) for i in [50, 51, 52, *range(100, 105)])
+    assert all(kept[i] == (False, False) for i in range(200, 220))
     assert kept[901] == kept[902] == (True, False)
 
 
@@ -187,6 +188,14 @@ def test_texts_come_back_without_their_shared_lines(spark):
     assert found[901, "h"] == (None, 0) and found[902, "h"] == ("", 0)
 
 
+def test_lines_count_documents_not_rows_or_texts(spark):
+    copied, repeated = prose(60), prose(60)
+    rows = [(i, "h", copied) for i in range(11)] + [(50, "h", repeated)] * 30 + [(51, "h", f"{repeated}\n{i}{prose(3)}") for i in range(30)]
+    found = line_quality(spark.createDataFrame(rows, "doc_id long, host string, text string")).collect()
+    assert {r.text for r in found if r.doc_id < 50} == {""} and len(found) == len(rows)
+    assert all(r.kept and r.removed_words == 0 for r in found if r.doc_id >= 50)
+
+
 def test_archive_round_trip_with_chunks_and_revisits(spark, tmp_path):
     rows = [(1, "http://a.example/", "<p>é\r\n\r\nWARC/1.1\r\nx" * 9), (2, None, None), (3, "u\nv", ""), (4, "u", "same\n"), (5, "u", "same\n"),
             (6, "u", "\n"), (7, "u", "é" * 1000), (7, "u", "é" * 1000), (None, "u", "z")]
