@@ -27,17 +27,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return without_toxic(docs, toxicity_model(spark, base_dir))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text, since different texts may share an id."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest id."""
-    removed = cut_lineage(near_duplicates(docs).where("NOT kept").select("doc_id"))
-    return docs.join(broadcast_if_small(removed), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate component, the one with the smallest id."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first("component_id").alias("component"), F.count("*").alias("rows"))
+    groups = cut_lineage(groups.join(keyed.select("_key", "doc_id").distinct(), "_key"))
+    first = F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("_key")
+    kept = groups.groupBy("component").agg(first).select("_key")
+    # Rows that repeat id and text share a key, so one of them is picked apart from the rest.
+    repeated = cut_lineage(groups.where("rows > 1").join(kept, "_key", "left_semi").select("_key"))
+    others = cut_lineage(groups.join(kept, "_key", "left_anti").select("_key").union(repeated))
+    single = keyed.join(broadcast_if_small(others), "_key", "left_anti")
+    if not repeated.isEmpty():
+        single = single.unionByName(keyed.join(broadcast_if_small(repeated), "_key", "left_semi").dropDuplicates(["_key"]))
+    return single.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
-    removed = cut_lineage(benchmark_leaks(docs, benchmark).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(removed), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = benchmark_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    removed = cut_lineage(leaks.select(F.col("doc_id").alias("_key")).distinct())
+    return keyed.join(broadcast_if_small(removed), "_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from datalathe.llm import jobs
 from datalathe.llm.components import connected_components
 from datalathe.llm.decontamination import benchmark_leaks
@@ -73,6 +74,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+def test_corpus_stages_tell_rows_with_one_id_apart(spark, tmp_path):
+    copied, clean, item, alone = prose(60), prose(60), prose(40), prose(60)
+    rows = [(1, copied), (2, copied), (2, clean), (3, alone), (3, alone), (3, alone), (4, item), (4, prose(60)), (None, item), (5, None), (6, "")]
+    found = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == sorted(
+        [(1, copied), (2, clean), (3, alone), (4, item), (4, rows[7][1]), (5, ""), (6, "")])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == sorted((i, t or "") for i, t in rows if t != item)
+
+
 def test_benchmark_leaks_match_exact_containment(spark):
     items = [(i, prose(n)) for i, n in enumerate([5, 20, 60, 300, 40, 40])] + [(6, None), (7, ""), (8, "one")]
     rows = [(i, prose(200) + " " + edited(items[i % 6][1], i // 12) + " " + prose(50)) for i in range(60)] + ODD
