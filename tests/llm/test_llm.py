@@ -259,3 +259,13 @@ def test_quotes_order_a_conversation(spark):
     assert found[1, 1] == (0, 1, 0, "Yes.") and found[1, 3] == (0, 2, 1, "Where?")
     assert found[1, 2] == (2, 0, None, "Other topic") and found[1, 4] == (4, 0, None, "Hm") and found[2, 1] == (1, 0, None, "No")
     assert found[3, None] == (None, 0, None, "")
+
+
+def test_trimmed_interleaved_and_deeper_quotes_find_their_origin(spark):
+    rows = [(0, "Good morning. The bridge opens\nat nine. Who brings\nthe keys?\n\nAnd lunch?"), (1, "Yes. I have them."), (2, "Yes."),
+            (3, "> The bridge opens at nine.\nFine."), (4, "> the keys?\nMine.\n> And lunch?\nSoup."),
+            (5, "> Yes.\nGood."), (6, "> a lost message\n> > I have them.\nThanks."), (7, "> Mine.\n> > And lunch?\nOh."), (8, "> bridge\nHm")]
+    found = {r.turn: r for r in reply_order(spark.createDataFrame(
+        [(1, t, "u", x) for t, x in rows], "conv_id long, turn long, role string, text string")).collect()}
+    assert {t: r.reply_to for t, r in found.items()} == {0: None, 1: None, 2: None, 3: 0, 4: 0, 5: 2, 6: 1, 7: 4, 8: None}
+    assert found[4].text == "Mine.\nSoup." and found[4].n_quotes == 2 and found[7].depth == 2
