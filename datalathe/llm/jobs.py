@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from datalathe.llm.centroids import cluster_vectors
 from datalathe.llm.decontamination import benchmark_leaks
 from datalathe.llm.language_model import fit_language_model, score_texts
 from datalathe.llm.line_quality import line_quality
+from datalathe.llm.main_text import extract_main_text
 from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicates
 from datalathe.llm.personal_data import KINDS, fit_tagger, personal_data
 from datalathe.llm.shards import balanced_shards
 from datalathe.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from datalathe.llm.vector_codes import vector_codes
 from datalathe.llm.web_archive import read_archive, write_archive
 from datalathe.session import run_folder
 
@@ -98,3 +101,20 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [count(kind) for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join("base", ",").cast("binary"), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight-byte code of every embedding and the error it leaves."""
+    return vector_codes(_table(spark, base_dir, "embeddings")).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, comments and markup."""
+    return extract_main_text(_table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest of 16 centroids of every embedding after three rounds of k-means."""
+    return cluster_vectors(_table(spark, base_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
