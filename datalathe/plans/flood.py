@@ -227,20 +227,38 @@ def _county_floods(spark: SparkSession, base: str) -> DataFrame:
         "county_fips", county_fips())
 
 
+def damage_dollars() -> Column:
+    """``damage_property`` text such as ``12.50K`` in dollars, NULL for other text."""
+    layout = r"(?i)\A([0-9]+(?:\.[0-9]+)?)([KMB]?)\z"
+    unit = F.upper(F.regexp_extract("damage_property", layout, 2))
+    return (F.regexp_extract("damage_property", layout, 1).try_cast("double")
+            * F.when(unit == "K", 1e3).when(unit == "M", 1e6).when(unit == "B", 1e9).otherwise(1.0))
+
+
+def begin_date() -> Column:
+    """Day and month of ``begin_date_time`` in the year of the column ``year``, NULL for other text."""
+    month = F.position(F.upper(F.regexp_extract("begin_date_time", r"\A[0-9]{1,2}-([A-Za-z]{3})-", 1)),
+                       F.lit("JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC"))
+    layout = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+    date = F.concat_ws("-", "year", ((month + 3) / 4).cast("int"), F.regexp_extract("begin_date_time", r"\A([0-9]{1,2})-", 1))
+    return F.when(F.col("begin_date_time").rlike(layout) & (month > 0), F.try_to_date(date, "yyyy-M-d"))
+
+
+def all_claims(spark: SparkSession, base: str) -> DataFrame:
+    """(id, zip, year, amount) of every claim, its missing payments counting as nothing."""
+    paid = sum((F.coalesce(c, F.lit(0.0)) for c in (
+        "amountpaidonbuildingclaim", "amountpaidoncontentsclaim", "amountpaidonincreasedcostofcomplianceclaim")), F.lit(0.0))
+    return read_table(spark, base, "flood_claims").select(
+        "id", pad_code("reportedzipcode", 5).alias("zip"), F.col("yearofloss").alias("year"), paid.alias("amount"))
+
+
 def flood_losses_by_county(spark: SparkSession, base: str) -> DataFrame:
     """Reported storm damage beside insured flood payments per county and year.
     Revised and repeated storm rows count once, with their largest amount; a claim
     is shared out over the counties of its ZIP."""
-    layout = r"(?i)\A([0-9]+(?:\.[0-9]+)?)([KMB]?)\z"
-    unit = F.upper(F.regexp_extract("damage_property", layout, 2))
-    dollars = (F.regexp_extract("damage_property", layout, 1).try_cast("double")
-               * F.when(unit == "K", 1e3).when(unit == "M", 1e6).when(unit == "B", 1e9).otherwise(1.0))
-    storms = (_county_floods(spark, base).groupBy("county_fips", "year", "event_id").agg(F.max(dollars).alias("damage"))
+    storms = (_county_floods(spark, base).groupBy("county_fips", "year", "event_id").agg(F.max(damage_dollars()).alias("damage"))
               .groupBy("county_fips", "year").agg(F.count("*").alias("events"), F.sum("damage").alias("damage")))
-    paid = sum((F.coalesce(c, F.lit(0.0)) for c in (
-        "amountpaidonbuildingclaim", "amountpaidoncontentsclaim", "amountpaidonincreasedcostofcomplianceclaim")), F.lit(0.0))
-    claims = read_table(spark, base, "flood_claims").select(
-        pad_code("reportedzipcode", 5).alias("zip"), F.col("yearofloss").alias("year"), paid.alias("amount"))
+    claims = all_claims(spark, base)
     shares = read_table(spark, base, "zip_county").select("zip", F.col("county").alias("county_fips"), "tot_ratio")
     claims = claims.join(shares, "zip").groupBy("county_fips", "year").agg(
         F.count("*").alias("claims"), F.sum(F.col("amount") * F.col("tot_ratio")).alias("paid"))
@@ -252,12 +270,7 @@ def claims_matched_to_storms(spark: SparkSession, base: str) -> DataFrame:
     """The flood event that most likely caused each claim: the latest one that began
     in a county of the claim's ZIP at most a week before the loss. The best event
     for each county and day is found first, so claims join one row per county."""
-    month = F.position(F.upper(F.regexp_extract("begin_date_time", r"\A[0-9]{1,2}-([A-Za-z]{3})-", 1)),
-                       F.lit("JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC"))
-    layout = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
-    date = F.concat_ws("-", "year", ((month + 3) / 4).cast("int"), F.regexp_extract("begin_date_time", r"\A([0-9]{1,2})-", 1))
-    begun = F.when(F.col("begin_date_time").rlike(layout) & (month > 0), F.try_to_date(date, "yyyy-M-d"))
-    best = (_county_floods(spark, base).select("county_fips", "event_id", begun.alias("begun")).filter("begun IS NOT NULL")
+    best = (_county_floods(spark, base).select("county_fips", "event_id", begin_date().alias("begun")).filter("begun IS NOT NULL")
             .select("*", F.explode(F.sequence(F.lit(0), F.lit(MATCH_DAYS))).alias("days_before"))
             .groupBy("county_fips", F.date_add("begun", F.col("days_before")).alias("dateofloss"))
             .agg(F.min(F.struct("days_before", "event_id")).alias("best")))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from datalathe.operators import graph as G
 from datalathe.operators import search
 from datalathe.operators import windows as win
-from datalathe.operators.similarity import similar_groups
+from datalathe.operators.similarity import holding_groups, similar_groups
 from datalathe.plans.common import job_folder
 from datalathe.session import cut_lineage
 from datalathe.sources.delimited import write_delimited
@@ -54,6 +54,29 @@ def similar_sets_by_parts(spark: SparkSession, base: str, percent: int = 25) ->
     return pairs.select(F.col("a").alias("set_a"), F.col("b").alias("set_b"), "shared", "similarity")
 
 
+def buildable_sets(spark: SparkSession, base: str) -> DataFrame:
+    """For every set, all other sets that its parts suffice to build, colour by colour,
+    spares left out, and the share of its pieces that each takes."""
+    lines = inventory_lines(spark, base).where("part_num IS NOT NULL AND quantity > 0 AND NOT coalesce(is_spare, false)")
+    piece = F.to_json(F.struct("part_num", "color_id"))
+    stock = cut_lineage(lines.groupBy("set_num", piece.alias("piece")).agg(F.sum("quantity").alias("quantity")))
+    pieces = stock.groupBy("set_num").agg(F.sum("quantity").alias("pieces"))
+    pairs = holding_groups(stock, "set_num", "piece", "quantity").toDF("owned_set", "buildable_set")
+    return (pairs.join(pieces.toDF("buildable_set", "pieces"), "buildable_set").join(pieces.toDF("owned_set", "owned"), "owned_set")
+            .select("owned_set", "buildable_set", "pieces", (F.col("pieces") / F.col("owned")).alias("share_used")))
+
+
+def part_catalogue_history(spark: SparkSession, base: str) -> DataFrame:
+    """Years, sets, colours and pieces of every part, spares left out, and the set that
+    alone has it."""
+    lines = inventory_lines(spark, base).where("part_num IS NOT NULL AND NOT coalesce(is_spare, false)")
+    years = read_table(spark, base, "brick_sets").groupBy("set_num").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    return lines.join(years, "set_num", "left").groupBy("part_num").agg(
+        F.count_distinct("set_num").alias("sets"), F.count_distinct("color_id").alias("colours"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("pieces"), F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+        F.min("set_num").alias("only_set")).withColumn("only_set", F.when(F.col("sets") == 1, F.col("only_set")))
+
+
 def _top_parts(lines: DataFrame, n: int = 5) -> DataFrame:
     spare = F.coalesce(F.col("is_spare"), F.lit(False))
     return win.top_items_per_group(lines, "set_num", "part_num", "quantity", spare, n).select(
@@ -348,3 +371,22 @@ s AS (SELECT x.set_num AS set_a, y.set_num AS set_b, count(*) AS shared
 SELECT set_a, set_b, shared, shared / (a.n + b.n - shared) AS similarity
 FROM s JOIN n a ON a.set_num = set_a JOIN n b ON b.set_num = set_b WHERE 4 * shared >= a.n + b.n - shared
 """
+
+BUILDABLE_SETS_SQL = f"""
+WITH stock AS (SELECT set_num, part_num, coalesce(color_id, -9999) AS color, sum(quantity) AS n FROM ({INVENTORY_LINES_SQL}) l
+  WHERE part_num IS NOT NULL AND quantity > 0 AND NOT coalesce(is_spare, false) GROUP BY ALL),
+sizes AS (SELECT set_num, count(*) AS kinds, sum(n) AS pieces FROM stock GROUP BY ALL)
+SELECT o.set_num AS owned_set, b.set_num AS buildable_set, CAST(any_value(s.pieces) AS BIGINT) AS pieces,
+  any_value(s.pieces) / any_value(t.pieces) AS share_used
+FROM stock b JOIN stock o ON o.part_num = b.part_num AND o.color = b.color AND o.n >= b.n AND o.set_num <> b.set_num
+  JOIN sizes s ON s.set_num = b.set_num JOIN sizes t ON t.set_num = o.set_num
+GROUP BY 1, 2 HAVING count(*) = any_value(s.kinds)
+"""
+
+PART_CATALOGUE_HISTORY_SQL = f"""
+SELECT part_num, count(DISTINCT set_num) AS sets, count(DISTINCT color_id) AS colours,
+  CAST(coalesce(sum(quantity), 0) AS BIGINT) AS pieces, min(year) AS first_year, max(year) AS last_year,
+  CASE WHEN count(DISTINCT set_num) = 1 THEN min(set_num) END AS only_set
+FROM ({INVENTORY_LINES_SQL}) l LEFT JOIN brick_sets USING (set_num)
+WHERE part_num IS NOT NULL AND NOT coalesce(is_spare, false) GROUP BY part_num
+"""

@@ -55,12 +55,28 @@ def rows(df: pd.DataFrame, digits: int = 9):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _order(row):
+    """Sort key of a row in which numbers weigh least and only by their leading digits."""
+    numbers = [x for x in row if isinstance(x, float)]
+    return [(x is None, str(x)) for x in row if not isinstance(x, float)], [float(f"{x:.6g}") for x in numbers]
+
+
+def _alike(a, b, digits: int) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_alike(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** (1 - digits), abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(spark_df, base_dir: str, sql: str, digits: int = 9):
+    """Compare rows in any order; numbers may differ after ``digits`` digits, since sums
+    depend on the order of addition."""
     got = spark_df.toPandas()
     want = duck(base_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows(got, digits), rows(want, digits)
+    g, w = (sorted(rows(x, 17), key=_order) for x in (got, want))
     assert len(g) == len(w), (len(g), len(w))
-    diffs = [(a, b) for a, b in zip(g, w) if a != b]
+    diffs = [(a, b) for a, b in zip(g, w) if not _alike(a, b, digits)]
     assert not diffs, diffs[:5]
     return len(g)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from datalathe.functions.cleaning import pad_code, parse_mdy_minutes
-from datalathe.plans import catalogue, flood, inventory, trips
+from datalathe.plans import catalogue, flood, flood_costs, inventory, trip_audit, trips
 from datalathe.sources.delimited import read_checked_records
 from datalathe.streaming import jobs as streaming
 from tests.oracle import assert_same
@@ -15,18 +15,22 @@ JOBS = [(flood.flood_losses_by_county, flood.FLOOD_LOSSES_BY_COUNTY_SQL),
         (flood.claims_matched_to_storms, flood.CLAIMS_MATCHED_TO_STORMS_SQL),
         (flood.tide_gauge_ranges_table, flood.TIDE_GAUGE_RANGES_TABLE_SQL),
         (catalogue.theme_tree_totals, catalogue.THEME_TREE_TOTALS_SQL),
-        (inventory.set_part_graph_from_snapshot, inventory.SET_PART_GRAPH_FROM_SNAPSHOT_SQL)]
+        (inventory.set_part_graph_from_snapshot, inventory.SET_PART_GRAPH_FROM_SNAPSHOT_SQL),
+        (inventory.buildable_sets, inventory.BUILDABLE_SETS_SQL),
+        (inventory.part_catalogue_history, inventory.PART_CATALOGUE_HISTORY_SQL),
+        (flood_costs.storm_events_current, flood_costs.STORM_EVENTS_CURRENT_SQL),
+        (flood_costs.storm_episode_losses, flood_costs.STORM_EPISODE_LOSSES_SQL),
+        (flood_costs.expected_flood_loss_by_zip, flood_costs.EXPECTED_FLOOD_LOSS_BY_ZIP_SQL),
+        (flood_costs.flood_effect_on_home_values, flood_costs.FLOOD_EFFECT_ON_HOME_VALUES_SQL),
+        (trip_audit.taxi_balance_by_zone_hour, trip_audit.TAXI_BALANCE_BY_ZONE_HOUR_SQL),
+        (trip_audit.trip_fare_anomalies, trip_audit.TRIP_FARE_ANOMALIES_SQL)]
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_match_their_sql(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
-    found = job(spark, base)
-    # Sums of shares differ in their last digits with the order of addition.
-    if "paid" in found.columns:
-        found, sql = found.withColumn("paid", F.round("paid")), f"SELECT * REPLACE (round(paid) AS paid) FROM ({sql})"
-    assert_same(found, base, sql)
+    assert assert_same(job(spark, base), base, sql) > 0
 
 
 def test_fare_report_rounds_half_up(spark, tmp_path):
