@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.llm.stored import stored
+
 TRAINING_ROWS = 16_000
 THRESHOLD = 0.3
 
@@ -79,6 +81,8 @@ GRAMMAR = compose([_NEGATED, _REPORTED, _AIMED], ["insult", "threat", "target",
 PRIOR = {"aimed insult": 0.95, "insult": 0.8, "aimed threat": 0.9, "threat": 0.15, "reported insult": 0.4,
          "negated insult": 0.3, "reported threat": 0.1, "negated threat": 0.05}
 _PRIOR_ROWS = 4
+#: Fewest toxic texts that make a word beginning an insult.
+_FEWEST = 3
 
 
 @dataclass(frozen=True)
@@ -132,36 +136,53 @@ def matched_clauses(text: str | None, insults: frozenset[str]) -> Counter:
     return found
 
 
-def learn_insults(texts: list[str | None], toxic: list[int]) -> frozenset[str]:
-    """Word beginnings that tell toxic texts from others.
+def _text_beginnings(text: str | None) -> set[str]:
+    return {b for w in set(_WORD.findall((text or "").lower())) for b in _beginnings(w)}
+
+
+def _counted(texts: DataFrame, wanted: frozenset[str] | None, least: int = 1) -> Counter:
+    """In how many of ``texts`` each word beginning occurs; only ``wanted`` ones if given."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                here = _text_beginnings(text)
+                found.update(here if wanted is None else here & wanted)
+        yield pd.DataFrame(found.items(), columns=["beginning", "n"])
+
+    counts = texts.select("text").mapInPandas(count, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n"))
+    return Counter({r.beginning: r.n for r in counts.where(F.col("n") >= least).collect()})
+
+
+def learn_insults(sample: DataFrame) -> frozenset[str]:
+    """Word beginnings that tell the toxic texts of ``sample`` from others.
 
     Takes the beginning found in most toxic texts that none taken before
     explains, as long as it occurs in hardly any other text. Copies of one text
-    therefore cannot add all its words.
+    therefore cannot add all its words. Only counts and the few beginnings that
+    qualify leave the tasks.
     """
-    def features(text: str | None) -> set[str]:
-        return {b for w in set(_WORD.findall((text or "").lower())) for b in _beginnings(w)}
-
-    bad = [features(t) for t in {t for t, y in zip(texts, toxic, strict=True) if y == 1}]
-    count = Counter(b for f in bad for b in f)
-    candidates = {b for b, n in count.items() if n >= 3}
-    clean: Counter = Counter()
-    for text, y in zip(texts, toxic, strict=True):
-        if y == 0:
-            clean.update(features(text) & candidates)
-    candidates = {b for b in candidates if 20 * clean[b] <= count[b]}
-    left = [f & candidates for f in bad]
+    bad = sample.where("toxic = 1").select("text").distinct()
+    count = _counted(bad, None, _FEWEST)
+    clean = _counted(sample.where("toxic = 0"), frozenset(count))
+    candidates = frozenset(b for b, n in count.items() if 20 * clean[b] <= n)
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"beginnings": [sorted(_text_beginnings(t) & candidates) for t in batch["text"]]})
+
+    held_by = bad.mapInPandas(held, "beginnings array<string>").groupBy("beginnings").agg(F.count("*").alias("n"))
+    left = [(set(r.beginnings), r.n) for r in held_by.collect()]
     taken: set[str] = set()
-    while left:
-        count = Counter(b for f in left for b in f)
-        if not count:
-            break
-        best = max(count, key=lambda b: (count[b], -len(b), b))
-        if count[best] < 3:
-            break
+    while True:
+        count = Counter()
+        for beginnings, n in left:
+            count.update(dict.fromkeys(beginnings, n))
+        best = max(count, key=lambda b: (count[b], -len(b), b), default=None)
+        if best is None or count[best] < _FEWEST:
+            return frozenset(taken)
         taken.add(best)
-        left = [f for f in left if best not in f]
-    return frozenset(taken)
+        left = [(beginnings, n) for beginnings, n in left if best not in beginnings]
 
 
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -171,20 +192,20 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityMode
     labelled = labelled.select("text", "toxic").where("toxic IN (0, 1)")
     share = min(1.0, rows / max(1, labelled.count()))
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = labelled.where(pick).orderBy(F.xxhash64("text"), "toxic").toPandas()
-    texts, toxic = sample["text"].tolist(), sample["toxic"].tolist()
-    insults = learn_insults(texts, toxic)
-    bad, seen, plain = Counter(), Counter(), [1.0, 50.0]
-    for text, y in zip(texts, toxic, strict=True):
-        kinds = matched_clauses(text, insults)
-        for kind in kinds:
-            seen[kind] += 1
-            bad[kind] += y
-        if not kinds:
-            plain[0] += y
-            plain[1] += 1
-    clauses = {k: (bad[k] + _PRIOR_ROWS * p) / (seen[k] + _PRIOR_ROWS) for k, p in PRIOR.items()}
-    return ToxicityModel(insults, clauses, plain[0] / plain[1])
+    sample = stored(labelled.where(pick), "toxicity")
+    insults = learn_insults(sample)
+
+    def attacks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kinds = [list(matched_clauses(t, insults)) or ["none"] for t in batch["text"]]
+            yield pd.DataFrame({"kind": kinds, "toxic": batch["toxic"]}).explode("kind")
+
+    found = sample.mapInPandas(attacks, "kind string, toxic int").groupBy("kind").agg(
+        F.count("*").alias("seen"), F.sum("toxic").alias("bad"))
+    seen = {r.kind: (r.seen, r.bad) for r in found.collect()}
+    none, none_bad = seen.pop("none", (0, 0))
+    clauses = {k: (seen.get(k, (0, 0))[1] + _PRIOR_ROWS * p) / (seen.get(k, (0, 0))[0] + _PRIOR_ROWS) for k, p in PRIOR.items()}
+    return ToxicityModel(insults, clauses, (1 + none_bad) / (50 + none))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
