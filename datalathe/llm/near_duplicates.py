@@ -8,9 +8,9 @@ similar sets agree in most of them. Bands of equal registers propose pairs, a
 likelihood over all registers judges them, and only pairs whose full sets reach
 the threshold are linked.
 
-Large groups stay linear. In every band, documents are compared with one centre
-first, and each band picks its own centre. What these links leave apart is then
-compared pair by pair, the closest first.
+Most links are found by comparing the documents of a band with one centre, so large
+groups stay linear. What these links leave apart is then compared in blocks inside
+tasks, the closest first.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from datalathe.llm.components import connected_components
@@ -36,6 +36,8 @@ SIMILARITY_PERCENT = 75
 _SCALE = 1200
 _CHUNK = 1 << 15
 _BLOCK = 1000
+#: Equal registers below which the likelihood rules the threshold out for any sizes.
+_FEWEST_EQUAL = 110
 _FACTORS = np.random.default_rng(5).integers(1, 2**31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(6).integers(0, 2**32, (REGISTERS, 1), dtype=np.uint32)
 
@@ -93,6 +95,12 @@ def plausible(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, si
     return np.where(kept, estimate, -1.0)
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted shingle sets reach the threshold."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= SIMILARITY_PERCENT * (len(a) + len(b) - shared)
+
+
 def _fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -135,12 +143,7 @@ def _judge(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
 
 def _confirm(pairs: pd.DataFrame, sides: pd.DataFrame) -> pd.DataFrame:
     sets = {d: np.frombuffer(s, np.uint64) for d, s in zip(sides["doc_id"], sides["shingles"], strict=True)}
-    linked = []
-    for a, b in zip(pairs["a"], pairs["b"], strict=True):
-        x, y = sets[a], sets[b]
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        linked.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
-    return pairs.loc[linked, ["a", "b"]]
+    return pairs.loc[[similar(sets[a], sets[b]) for a, b in zip(pairs["a"], pairs["b"], strict=True)], ["a", "b"]]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,19 +168,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = _one_per_id(sketches.join(members, "doc_id").drop("block"), ids)
     texts = _one_per_id(docs.join(members, "doc_id").select("doc_id", "text").mapInPandas(_sets, "doc_id long, shingles binary"), ids)
 
-    near = cut_lineage(_candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches, members))
-    links = cut_lineage(_linked(_closest(near, 2), texts, members))
+    near = _candidates(shared.selectExpr("doc_id AS a", "centre AS b"), sketches, members)
+    links = cut_lineage(_linked(_closest(near, 3), texts, members))
     groups = cut_lineage(connected_components(links))
-    links = cut_lineage(links.union(_linked(_closest(_between(near, groups), 10), texts, members)))
-    groups = cut_lineage(connected_components(links))
-    rest = cut_lineage(_candidates(_apart(shared, groups), sketches, members))
-    more = cut_lineage(_linked(_closest(rest, 3), texts, members))
+    more = cut_lineage(_family_links(shared, groups, sketches, texts))
     if not more.isEmpty():
-        links = links.union(more)
-        groups = cut_lineage(connected_components(links))
-    last = cut_lineage(_linked(_between(rest, groups), texts, members))
-    if not last.isEmpty():
-        groups = connected_components(links.union(last))
+        groups = connected_components(links.union(more))
 
     components = sets.join(groups.withColumnRenamed("node", "a"), "a", "left").select(
         "set_key", F.coalesce("component", "a").alias("component"))
@@ -187,6 +183,68 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _family_links(shared: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a band but not yet a component.
+
+    Components that meet in some band form a family, and every document outside the
+    largest component of its family is compared with all others in it. Documents
+    travel in blocks, so a large family spreads over many tasks and no pair of its
+    documents is ever a row.
+    """
+    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    placed = cut_lineage(placed.join(split.drop("most"), "band").select("doc_id", "component", "least").distinct())
+    families = cut_lineage(connected_components(placed.selectExpr("component AS a", "least AS b")))
+    placed = placed.select("doc_id", "component").distinct().join(families.toDF("component", "family"), "component")
+
+    sizes = cut_lineage(placed.groupBy("family", "component").agg(F.count("*").alias("n")))
+    sizes = sizes.groupBy("family").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
+    sizes = sizes.select("family", F.ceil(F.col("n") / _BLOCK).alias("blocks"), F.col("largest.component").alias("largest"),
+                         F.ceil((F.col("n") - F.col("largest.n")) / _BLOCK).alias("outside"))
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(of))
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    placed = cut_lineage(placed.join(sizes, "family"))
+    partners = placed.select("doc_id", "component", "family", every("outside").alias("row"), part("blocks").alias("column"), F.lit(False).alias("asks"))
+    asking = placed.where("component <> largest").select(
+        "doc_id", "component", "family", part("outside").alias("row"), every("blocks").alias("column"), F.lit(True).alias("asks"))
+    cells = partners.unionByName(asking).join(sketches.join(texts, "doc_id"), "doc_id")
+    return cells.groupBy("family", "row", "column").applyInPandas(_compare_all, "a long, b long").distinct()
+
+
+def _compare_all(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of the asking documents with any other, as far as they join components."""
+    asking, partners = rows[rows["asks"]], rows[~rows["asks"]]
+    sketches = np.frombuffer(b"".join(partners["sketch"]), np.uint16).reshape(-1, REGISTERS)
+    ids, sizes, shingles = (partners[c].to_numpy() for c in ("doc_id", "n_shingles", "shingles"))
+    joined = {c: c for c in rows["component"]}
+
+    def root(component: int) -> int:
+        while joined[component] != component:
+            joined[component] = component = joined[joined[component]]
+        return component
+
+    links = []
+    for one in asking.itertuples():
+        sketch = np.frombuffer(one.sketch, np.uint16)
+        close = np.flatnonzero((sketches == sketch).sum(axis=1) >= _FEWEST_EQUAL)
+        close = close[ids[close] != one.doc_id]
+        estimates = plausible(np.broadcast_to(sketch, (len(close), REGISTERS)), sketches[close],
+                              np.full(len(close), float(one.n_shingles)), sizes[close].astype(float))
+        own = np.frombuffer(one.shingles, np.uint64)
+        for n in close[np.argsort(-estimates, kind="stable")[:(estimates >= 0).sum()]]:
+            here, there = root(one.component), root(partners["component"].iat[n])
+            if here != there and similar(own, np.frombuffer(shingles[n], np.uint64)):
+                joined[here] = there
+                links.append((one.doc_id, ids[n]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
 def _one_per_id(payload: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored ``payload`` with one row per doc_id; shuffled only if some id repeats."""
     payload = cut_lineage(payload)
@@ -211,7 +269,7 @@ def _shared_bands(sketches: DataFrame) -> DataFrame:
     share; ``least`` is the smallest doc_id in the band."""
     bands = sketches.select("doc_id", "sketch").mapInPandas(_bands, "doc_id long, band long").repartition("band")
     centres = (bands.groupBy("band")
-               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("centre"),
+               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre"),
                     F.min("doc_id").alias("least"))
                .where("n > 1").drop("n"))
     return cut_lineage(bands.join(centres, "band"))
@@ -223,24 +281,6 @@ def _closest(pairs: DataFrame, most: int) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
 
 
-def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents that share a band but not a component."""
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = cut_lineage(placed.join(split.select("band"), "band"))
-    return (placed.selectExpr("band", "doc_id AS a", "component AS ca")
-            .join(placed.selectExpr("band", "doc_id AS b", "component AS cb"), "band")
-            .where("ca < cb").select("a", "b"))
-
-
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    for x in "ab":
-        pairs = pairs.join(groups.selectExpr(f"node AS {x}", f"component AS c{x}"), x, "left")
-    return pairs.where("coalesce(ca, a) <> coalesce(cb, b)")
-
-
 def _candidates(pairs: DataFrame, sketches: DataFrame, blocks: DataFrame) -> DataFrame:
     """Distinct pairs whose sketches leave the threshold possible."""
     pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
