@@ -48,8 +48,10 @@ def documents(spark, rows):
 
 def test_components_match_a_walk_over_all_links(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (70, 50), (80, 80), (90, None)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50, 70: 50}
+    links = spark.createDataFrame(links, "a long, b long")
+    for task_links in (1_000_000, 10):
+        found = [(r.node, r.component) for r in connected_components(links, task_links).collect()]
+        assert sorted(found) == [(i, 1) for i in range(1, 41)] + [(50, 50), (60, 50), (70, 50)]
 
 
 def test_near_duplicates_match_all_pairs(spark):
