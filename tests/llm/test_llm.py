@@ -168,13 +168,35 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     found = score_texts(docs, model).toPandas()
     unseen = found[found["doc_id"] % 4 == 0]
     assert unseen["score"].sum() > unseen["base_score"].sum()
-    total = model.words.agg(F.sum("chance")).first()[0] + 10 ** model.unknown
+    total = model.words.agg(F.sum("chance")).first()[0] + model.unknown
     assert total == pytest.approx(1.0, abs=1e-6)
     counts = model.words.toPandas().set_index("key")["n"]
     assert model.tokens == counts.sum() and model.vocabulary == len(counts)
     assert found.loc[found["doc_id"].isin([901, 902, 903]), "n_tokens"].eq(1).all()
 
 
+def test_language_model_knows_which_words_follow_others(spark):
+    rng = random.Random(7)
+
+    def chain(n):
+        words = [rng.randrange(40)]
+        while len(words) < n:
+            words.append((7 * words[-1] + rng.randrange(3)) % 40 if rng.random() < 0.9 else rng.randrange(40))
+        return [VOCABULARY[w] for w in words]
+
+    texts = [chain(60) for _ in range(240)]
+    model = fit_language_model(documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts[:200])]))
+    shuffled = [(i + 1000, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts[200:])]
+    found = score_texts(documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts[200:])] + shuffled).select("doc_id", "text"), model)
+    score = {r.doc_id: r.score for r in found.collect()}
+    assert all(score[i] > score[i + 1000] + 10 for i in range(40))
+    # What a context's restaurant gives to single words, and what known words take from it, add up to one.
+    known = model.words.toPandas()
+    taken = sum(np.bincount(np.frombuffer(c, np.int16), np.frombuffer(o, np.float32), len(model.contexts))
+                for c, o in zip(known["contexts"], known["own"], strict=True))
+    assert taken + model.left[:-1] == pytest.approx(1.0, abs=1e-5) and (model.left > 0).all() and model.left[-1] == 1
+
+
 def test_measure_counts():
     assert measure("a b c a b c\n\na b c\nx\nx") == (11, 11, 0, 1, 9)
     assert measure("a a a a") == (4, 4, 0, 0, 4)
