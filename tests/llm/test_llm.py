@@ -173,6 +173,12 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     counts = model.words.toPandas().set_index("key")["n"]
     assert model.tokens == counts.sum() and model.vocabulary == len(counts)
     assert found.loc[found["doc_id"].isin([901, 902, 903]), "n_tokens"].eq(1).all()
+    # Looked up in many small runs, words give the same sums as where every task knows them.
+    apart = score_texts(docs, model, common=20, run_words=1000).toPandas()
+    assert len(apart) == len(found) == docs.count()
+    both = found.merge(apart, on="doc_id")
+    for column in ("n_tokens", "n_known", "base_score", "score"):
+        assert both[column + "_x"].to_numpy() == pytest.approx(both[column + "_y"].to_numpy(), rel=1e-6)
 
 
 def test_language_model_knows_which_words_follow_others(spark):
