@@ -35,16 +35,17 @@ SAMPLES = 4
 FREQUENT = 4000
 #: A word that makes up at least one in this many tokens is known to every task.
 COMMON = 2_000_000
-BLOCK_ROWS = 500_000
+#: So many probabilities, of words alone and after contexts, are known to every task at most.
+SHARED = 4_000_000
 RUN_WORDS = 1_000_000
 END = b"\n"
 
 _SLICE = 4_000_000
 _GROUP = 300_000
 _HELD_WORDS = 500_000
+_LOT = 200_000
 _STRENGTH = 0.5
 _BYTE = np.uint64(8)
-_SPREAD, _PRIME = 40503, 65537
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,21 +128,20 @@ def tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.
 
 
 def sample_restaurants(keys: np.ndarray, counts: np.ndarray, longest: int, shortest: int, base: np.ndarray,
-                       seed: int = 1) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+                       seed: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Averaged restaurants for contexts of ``longest`` to ``shortest`` bytes.
 
     ``base`` has the probability of each byte after the one-byte context before
-    it (65,536 values). Returns rows (level, key, value), where an even level 2m
-    holds what byte ``key`` gets from its own context of m bytes and an odd one
-    2m + 1 the share that context ``key`` leaves to its parent; then the keys and
-    the mean tables of the shortest contexts.
+    it (65,536 values). Returns for each of the distinct ``keys`` what its last byte
+    gets from these restaurants and the share that they leave to shorter contexts;
+    then the mean tables of the shortest contexts, each at the first key it serves.
     """
     rng = np.random.default_rng(seed)
     levels, child = [], keys
     for m in range(longest, shortest - 1, -1):
         own, up = np.unique(child & np.uint64((1 << 8 * (m + 1)) - 1), return_inverse=True)
         contexts, room = np.unique(own >> _BYTE, return_inverse=True)
-        levels.append({"m": m, "keys": own, "from": up, "contexts": contexts, "room": room,
+        levels.append({"keys": own, "from": up, "contexts": contexts, "room": room,
                        "tables": np.ones(len(own)), "own": 0.0, "left": 0.0})
         child = own
     top = np.bincount(levels[0]["from"], counts, len(levels[0]["keys"]))
@@ -169,33 +169,15 @@ def sample_restaurants(keys: np.ndarray, counts: np.ndarray, longest: int, short
                 above = (own + left[level["room"]] * above)[level["from"]]
         if sweep >= BURN_IN:
             mean_tables += levels[-1]["tables"] / SAMPLES
-    frames = [pd.DataFrame({"level": 2 * x["m"] + odd, "key": k.view(np.int64), "value": v})
-              for x in levels for odd, k, v in ((0, x["keys"], x["own"]), (1, x["contexts"], x["left"]))]
-    return pd.concat(frames), levels[-1]["keys"], mean_tables
-
-
-class Restaurants:
-    """Averaged restaurants, ready to predict."""
-
-    def __init__(self, rows: pd.DataFrame) -> None:
-        rows = rows.sort_values(["level", "key"])
-        self.levels = {int(n): (x["key"].to_numpy().view(np.uint64), x["value"].to_numpy(np.float32))
-                       for n, x in rows.groupby("level")}
-
-    def _find(self, level: int, keys: np.ndarray, missing: float) -> np.ndarray:
-        known, values = self.levels.get(level, (np.zeros(0, np.uint64), np.zeros(0, np.float32)))
-        if not len(known):
-            return np.full(len(keys), missing)
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[at] == keys, values[at], missing)
-
-    def predict(self, keys: np.ndarray, longest: int = CONTEXT) -> np.ndarray:
-        """Probability of the last byte of each key after the bytes before it."""
-        chance = np.full(len(keys), 1 / 256)
-        for m in range(longest + 1):
-            part = keys & np.uint64((1 << 8 * (m + 1)) - 1)
-            chance = self._find(2 * m, part, 0.0) + self._find(2 * m + 1, part >> _BYTE, 1.0) * chance
-        return chance
+    own, left, served = 0.0, 1.0, np.arange(len(keys))
+    for level in reversed(levels):
+        leaves = level["left"][level["room"]]
+        own, left = (level["own"] + leaves * own)[level["from"]], (leaves * left)[level["from"]]
+    for level in levels:
+        served = level["from"][served]
+    sent = np.zeros(len(keys))
+    sent[np.unique(served, return_index=True)[1]] = mean_tables
+    return own, left, sent
 
 
 @dataclass(frozen=True)
@@ -213,19 +195,12 @@ class LanguageModel:
     left: np.ndarray
 
 
-def _common(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Restaurants for contexts of no and one byte, at most 65,792 of them."""
-    return sample_restaurants(pairs["pair"].to_numpy(np.uint64), pairs["n"].to_numpy(float), 1, 0,
-                              np.full(65536, 1 / 256))[0]
-
-
-def _family(key: str | Column) -> Column:
-    """The two bytes before the predicted one, spread out; whole subtrees share it."""
-    return F.shiftright(key, 8).bitwiseAND(0xFFFF) * _SPREAD % _PRIME
-
-
-def _in_part(keys: np.ndarray, part: int, parts: int) -> np.ndarray:
-    return ((keys >> _BYTE) & np.uint64(0xFFFF)).astype(np.int64) * _SPREAD % _PRIME % parts == part
+def _after_one(pairs: pd.DataFrame) -> np.ndarray:
+    """The probability of each byte after the one before it, at most 65,536 of them."""
+    keys, result = pairs["pair"].to_numpy(np.uint64), np.zeros(65536)
+    own, left, _ = sample_restaurants(keys, pairs["n"].to_numpy(float), 1, 0, np.full(65536, 1 / 256))
+    result[keys.astype(np.int64)] = own + left / 256
+    return result
 
 
 @dataclass(frozen=True)
@@ -339,47 +314,64 @@ def _with_spelling(counts: DataFrame) -> DataFrame:
 
     The spelling model learns from each distinct word once. Contexts with the same
     last two bytes are sampled together; only those of at most one byte, whose
-    number is bounded, are sampled on the driver. The restaurants are broadcast in
-    blocks of about ``BLOCK_ROWS`` rows, and each byte looks up the block it belongs to.
+    number is bounded, are sampled on the driver. Words are packed in lots, and each
+    lot looks up only the bytes that it holds, so no process ever has all restaurants.
     """
     grams = cut_lineage(counts.mapInPandas(_spell, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     pair = F.col("key").bitwiseAND(0xFFFF).alias("pair")
-    base = Restaurants(_common(grams.groupBy(pair).agg(F.sum("n").alias("n")).toPandas())).predict(
-        np.arange(65536, dtype=np.uint64), 1)
+    base = _after_one(grams.groupBy(pair).agg(F.sum("n").alias("n")).toPandas())
 
     def sampled(rows: pd.DataFrame) -> pd.DataFrame:
-        found, shortest, mean_tables = sample_restaurants(
+        own, left, sent = sample_restaurants(
             rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(float), CONTEXT, 2, base)
-        return pd.concat([found, pd.DataFrame({"level": -1, "key": shortest.view(np.int64), "value": mean_tables})])
-
-    groups = F.pmod(_family("key"), F.lit(1 + grams.count() // _GROUP)).alias("part")
-    rows = cut_lineage(grams.groupBy(groups).applyInPandas(sampled, "level int, key long, value double"))
-    common = _common(rows.where("level = -1").groupBy(pair).agg(F.sum("value").alias("n")).toPandas())
-    rows = rows.where("level >= 0")
-    parts = 1 + rows.count() // BLOCK_ROWS
-    context = F.when(F.col("level") % 2 == 0, F.col("key")).otherwise(F.shiftleft("key", 8))
-    share = counts.sparkSession.sparkContext.broadcast
-    blocks = [share(Restaurants(pd.concat([common, rows.where(F.pmod(_family(context), F.lit(parts)) == part).toPandas()])))
-              for part in range(parts)]
-    return counts.mapInPandas(_spelled(blocks), "key long, n long, spelling double")
-
-
-def _spelled(blocks: list) -> Callable:
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                keys, starts = _keys(list(batch["word"]))
-                chance = np.ones(len(keys))
-                for part, restaurants in enumerate(blocks):
-                    mine = _in_part(keys, part, len(blocks))
-                    chance[mine] = restaurants.value.predict(keys[mine])
-                yield pd.DataFrame({"key": [_key(w) for w in batch["word"]], "n": batch["n"],
-                                    "spelling": np.exp(np.add.reduceat(np.log(chance), starts))})
+        return pd.DataFrame({"key": rows["key"], "own": own, "left": left, "sent": sent})
+
+    # The two bytes before the predicted one, spread out; whole subtrees share them.
+    family = F.shiftright("key", 8).bitwiseAND(0xFFFF) * 40503 % 65537
+    groups = F.pmod(family, F.lit(1 + grams.count() // _GROUP)).alias("part")
+    rows = cut_lineage(grams.groupBy(groups).applyInPandas(sampled, "key long, own double, left double, sent double"))
+    after_one = _after_one(rows.groupBy(pair).agg(F.sum("sent").alias("n")).toPandas())
+    lots = stored(counts.mapInPandas(_lots, "words binary, counts binary, starts binary, places binary, grams array<long>")
+                  .withColumn("lot", F.monotonically_increasing_id()), "language_model")
+    found = lots.select(F.col("lot").alias("holder"), F.posexplode("grams").alias("place", "key")).join(rows.drop("sent"), "key")
+    return lots.drop("grams").groupBy("lot").cogroup(found.groupBy("holder")).applyInPandas(
+        _spelled(after_one), "key long, n long, spelling double")
+
+
+def _lots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lots of words, with the distinct keys of their bytes."""
+    def lot() -> pd.DataFrame:
+        rows = pd.concat(held)
+        keys, starts = _keys(list(rows["word"]))
+        places, grams = pd.factorize(keys.view(np.int64))
+        return pd.DataFrame({
+            "words": [np.array([_key(w) for w in rows["word"]]).tobytes()], "counts": [rows["n"].to_numpy(np.int64).tobytes()],
+            "starts": [starts.astype(np.int64).tobytes()], "places": [places.astype(np.int32).tobytes()], "grams": [grams]})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _LOT:
+            yield lot()
+            held, size = [], 0
+    if size:
+        yield lot()
+
+
+def _spelled(after_one: np.ndarray) -> Callable:
+    def add(lots: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        lot, chances = lots.iloc[0], np.zeros(len(found))
+        chances[found["place"]] = np.log(found["own"] + found["left"] * after_one[found["key"] & 0xFFFF])
+        places, starts = np.frombuffer(lot["places"], np.int32), np.frombuffer(lot["starts"], np.int64)
+        return pd.DataFrame({"key": np.frombuffer(lot["words"], np.int64), "n": np.frombuffer(lot["counts"], np.int64),
+                             "spelling": np.exp(np.add.reduceat(chances[places], starts))})
 
     return add
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, common: int = COMMON, run_words: int = RUN_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, common: int = COMMON, run_words: int = RUN_WORDS,
+                shared: int = SHARED) -> DataFrame:
     """``docs`` (doc_id, text and others) with ``n_tokens``, ``n_known``,
     ``base_score`` and ``score`` in place of the text.
 
@@ -387,17 +379,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, common: int = COMMON, run
     that of single words with one added to every count. NULL, empty and blank
     texts consist of the end alone, and repeated rows score alike.
 
-    Words that make up at least one in ``common`` tokens are known to every task. The
+    Words that make up at least one in ``common`` tokens are known to every task, the
+    most frequent first, as long as their probabilities number at most ``shared``. The
     others are packed in runs of texts with about ``run_words`` of them, and each run
     looks up only the words that it holds. So rows grow with the texts alone, and
     neither the driver nor a task ever holds all words.
     """
     key = F.xxhash64("doc_id", "text")
-    is_common = F.col("n") * common >= model.tokens
-    shared = model.words.where(is_common).toPandas().rename(columns={"key": "word"})
-    shared = docs.sparkSession.sparkContext.broadcast(_KnownWords(shared, model.unknown, model.left))
+    is_common = F.col("n") >= _least_shared(model.words.where(F.col("n") * common >= model.tokens), shared)
+    known = model.words.where(is_common).toPandas().rename(columns={"key": "word"})
+    known = docs.sparkSession.sparkContext.broadcast(_KnownWords(known, model.unknown, model.left))
     runs = docs.select(key.alias("row"), "text").mapInPandas(
-        _packed(model.contexts, shared, run_words), "rows binary, sums binary, words array<long>, places binary, contexts binary")
+        _packed(model.contexts, known, run_words), "rows binary, sums binary, words array<long>, places binary, contexts binary")
     runs = stored(runs.withColumn("run", F.monotonically_increasing_id()), "language_model")
     found = (runs.select("run", F.posexplode("words").alias("word", "key"))
              .join(model.words.where(~is_common), "key")
@@ -410,6 +403,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, common: int = COMMON, run
     return docs.withColumn("row", key).drop("text").join(sums, "row").drop("row")
 
 
+def _least_shared(words: DataFrame, most: int) -> int:
+    """The smallest count such that words seen as often have at most ``most`` probabilities in all."""
+    band = F.floor(8 * F.log2("n"))
+    sizes = words.groupBy(band).agg(F.min("n").alias("n"), F.sum(1 + F.length("contexts") / 2).alias("size")).toPandas()
+    sizes = sizes.sort_values("n", ascending=False)
+    return int(sizes["n"][sizes["size"].cumsum() <= most].min()) if (sizes["size"].cumsum() <= most).any() else (1 << 63) - 1
+
+
 def _pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """One key for each word and context number; context -1 leaves the word as it is."""
     return (words.view(np.uint64) ^ ((contexts + 1).astype(np.uint64) * _ODD)).view(np.int64)

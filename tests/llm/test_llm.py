@@ -181,6 +181,27 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
         assert both[column + "_x"].to_numpy() == pytest.approx(both[column + "_y"].to_numpy(), rel=1e-6)
 
 
+def test_language_model_brings_little_to_the_driver(spark, monkeypatch):
+    rng = random.Random(8)
+    # Made-up words with many different spellings.
+    texts = [(i, " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(40))) for i in range(150)]
+    docs, brought, to_pandas = documents(spark, texts).select("doc_id", "text"), [], type(spark.range(1)).toPandas
+
+    def counted(frame):
+        found = to_pandas(frame)
+        brought.append(len(found))
+        return found
+
+    monkeypatch.setattr(type(docs), "toPandas", counted)
+    model = fit_language_model(docs)
+    few = score_texts(docs, model, shared=100)
+    # No more than pairs of bytes, the end and the start of a word included.
+    assert max(brought) <= 17 * 17 + 1
+    monkeypatch.undo()
+    found = few.toPandas().merge(score_texts(docs, model).toPandas(), on="doc_id")
+    assert len(found) == 150 and found["score_x"].to_numpy() == pytest.approx(found["score_y"].to_numpy(), rel=1e-6)
+
+
 def test_language_model_knows_which_words_follow_others(spark):
     rng = random.Random(7)
 
