@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datalathe.functions.hashing import keyed_hash
@@ -80,6 +80,11 @@ def _bin(col, cuts: list[float]):
     return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < col))
 
 
+def binned_features(features: Sequence[str], cuts: dict[str, list[float]]) -> Column:
+    """The bin of each feature, as an array."""
+    return F.array(*[_bin(F.col(f).cast("double"), cuts[f]) for f in features])
+
+
 def _histograms(forest: Forest) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Weights of both labels per open node, feature and bin, for each batch of rows."""
     depth = len(forest.levels)
@@ -116,7 +121,7 @@ def grow_forest(rows: DataFrame, weights: str, features: Sequence[str], label: s
     # A row stands for one row in every tree, so rows are spread wider than their bytes call for.
     binned = cut_lineage(rows.where(F.col(label).isNotNull()).select(
         F.col(label).cast("int").alias("label"),
-        F.array(*[_bin(F.col(f).cast("double"), cuts[f]) for f in features]).alias("bins"),
+        binned_features(features, cuts).alias("bins"),
         F.col(weights).alias("weights")).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     forest = Forest(trees, max_depth)
     for depth in range(max_depth + 1):

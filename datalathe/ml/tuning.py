@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from datalathe.session import cut_lineage
+
 
 def grid_search(data: DataFrame, fold_col: str, label: str, settings: Sequence[dict],
                 fit: Callable[[DataFrame, dict], object], predict: Callable[[object, DataFrame], DataFrame],
@@ -66,24 +69,46 @@ def cross_validate(data: DataFrame, fold_col: str, target: str, fit: Callable[[D
 
 
 def forest_grid_search(data: DataFrame, features: Sequence[str], label: str, fold_col: str,
-                       grid: Sequence[dict], seed: int = 42, parallelism: int = 4) -> DataFrame:
+                       grid: Sequence[dict], seed: int = 42, parallelism: int = 4, most_cells: int = 100_000) -> DataFrame:
     """k-fold grid search of random-forest size (``trees``) and depth
     (``max_depth``): mean train and test accuracy per setting, the
-    competition rank of the mean test accuracy and the best flag."""
+    competition rank of the mean test accuracy and the best flag.
+
+    With few features, rows fall into few cells of equal bins, and all forests are
+    grown on those. Where a fold has more than ``most_cells``, each forest is fitted
+    on the rows."""
+    from datalathe.ml.shared_forests import cells, forest_accuracies
+
+    data = cut_lineage(data.select(label, fold_col, *features))
+    folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
+    found = cells(data, features, label, fold_col, folds)
+    if found.count() <= most_cells * len(folds):
+        res = _means(grid, forest_accuracies(found, grid, seed))
+    else:
+        res = _forests_on_rows(data, features, label, fold_col, grid, seed, parallelism)
+    return data.sparkSession.createDataFrame(
+        [(r["trees"], r["max_depth"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in rank_scores(res)],
+        "trees int, max_depth int, mean_train double, mean_test double, rank int, best boolean")
+
+
+def _means(grid: Sequence[dict], scores: Sequence[tuple[Sequence[float], Sequence[float]]]) -> list[dict]:
+    """Settings with their mean accuracies; ``scores`` has those outside and inside each fold."""
+    return [{**s, "mean_train": float(np.mean([train[i] for train, _ in scores])),
+             "mean_test": float(np.mean([test[i] for _, test in scores]))} for i, s in enumerate(grid)]
+
+
+def _forests_on_rows(data: DataFrame, features: Sequence[str], label: str, fold_col: str, grid: Sequence[dict],
+                     seed: int, parallelism: int) -> list[dict]:
     from pyspark.ml.classification import RandomForestClassifier
 
     from datalathe.ml.linear import assemble
 
-    rows = assemble(data, features).select(label, fold_col, "features")
-
     def fit(train, s):
         return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=s["trees"],
                                       maxDepth=s["max_depth"], seed=seed).fit(train)
 
-    res = rank_scores(grid_search(rows, fold_col, label, grid, fit, lambda m, d: m.transform(d), parallelism))
-    return data.sparkSession.createDataFrame(
-        [(r["trees"], r["max_depth"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in res],
-        "trees int, max_depth int, mean_train double, mean_test double, rank int, best boolean")
+    rows = assemble(data, features).select(label, fold_col, "features")
+    return grid_search(rows, fold_col, label, grid, fit, lambda m, d: m.transform(d), parallelism)
 
 
 def svm_grid_search(data: DataFrame, features: Sequence[str], label: str, fold_col: str, costs: Sequence[float],

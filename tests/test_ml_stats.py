@@ -177,3 +177,21 @@ def test_forest_grid_search_ranks(spark):
     for r in res:
         assert 0 <= r.mean_test <= 1 and r.rank == 1 + sum(1 for o in res if o.mean_test > r.mean_test)
     assert any(r.best for r in res)
+
+
+def _jobs(spark):
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+
+def test_forests_of_all_settings_share_their_trees(spark):
+    from datalathe.ml.tuning import forest_grid_search
+
+    rows = stats.hashed_folds(_planted(spark, 600), ["id"], 3)
+    grid = [{"trees": t, "max_depth": d} for t in (3, 20) for d in (1, 4)]
+    before = _jobs(spark)
+    shared = forest_grid_search(rows, ["x", "z"], "y", "fold", grid).collect()
+    assert _jobs(spark) - before < 60
+    apart = forest_grid_search(rows, ["x", "z"], "y", "fold", grid, most_cells=0).collect()
+    for a, b in zip(shared, apart, strict=True):
+        assert (a.trees, a.max_depth) == (b.trees, b.max_depth)
+        assert a.mean_train == pytest.approx(b.mean_train, abs=0.05) and a.mean_test == pytest.approx(b.mean_test, abs=0.05)
