@@ -115,22 +115,22 @@ def svm_grid_search(data: DataFrame, features: Sequence[str], label: str, fold_c
                     dims: int = 64, max_iter: int = 15) -> DataFrame:
     """k-fold grid search of a support vector classifier over its kernel (linear, or
     RBF by ``dims`` random Fourier features) and C: mean train and test accuracy
-    per setting, the rank of the latter and the best flag."""
-    from pyspark.ml.classification import LinearSVC
-
-    from datalathe.ml.linear import assemble
-    from datalathe.ml.svm import fourier_basis, fourier_features, scale_gamma
-
-    rows = assemble(data, features, "linear").withColumn("_x", F.array(*features))
-    basis = fourier_basis(dims, len(features), scale_gamma(rows, "_x", len(features)))
-    rows = fourier_features(rows, "_x", *basis, out="rbf").select(label, fold_col, "linear", "rbf")
-
-    def fit(train: DataFrame, s: dict):
-        return LinearSVC(featuresCol=s["kernel"], labelCol=label, regParam=1.0 / (s["c"] * max(1, train.count())),
-                         standardization=False, maxIter=max_iter, tol=1e-3).fit(train)
-
-    grid = [{"kernel": kernel, "c": c} for kernel in ("linear", "rbf") for c in costs]
-    found = rank_scores(grid_search(rows, fold_col, label, grid, fit, lambda m, d: m.transform(d), parallelism=8))
+    per setting, the rank of the latter and the best flag. All costs and folds of a
+    kernel are fitted together, in at most ``max_iter`` Newton steps."""
+    from datalathe.ml.shared_hinge import HingeFits
+    from datalathe.ml.svm import fourier_basis, scale_gamma
+
+    rows = cut_lineage(data.select(F.array(*features).alias("x"), F.col(label).alias("y"), F.col(fold_col).alias("fold"))
+                       .repartition(int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().orderBy("fold").collect()}
+    w, b = fourier_basis(dims, len(features), scale_gamma(rows, "x", len(features)))
+    found = []
+    for kernel, width, expand in (("linear", len(features), lambda x: x),
+                                  ("rbf", dims, lambda x: np.sqrt(2.0 / dims) * np.cos(x @ w + b))):
+        fits = HingeFits(rows, expand, width, sizes, costs)
+        fits.fit(max_iter)
+        scores = fits.accuracies().reshape(2, len(costs), len(sizes))
+        found += _means([{"kernel": kernel, "c": c} for c in costs], [(scores[0, :, k], scores[1, :, k]) for k in range(len(sizes))])
     return data.sparkSession.createDataFrame(
-        [(r["kernel"], r["c"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in found],
+        [(r["kernel"], r["c"], r["mean_train"], r["mean_test"], r["rank"], r["best"]) for r in rank_scores(found)],
         "kernel string, c double, mean_train double, mean_test double, rank int, best boolean")

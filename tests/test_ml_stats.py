@@ -195,3 +195,19 @@ def test_forests_of_all_settings_share_their_trees(spark):
     for a, b in zip(shared, apart, strict=True):
         assert (a.trees, a.max_depth) == (b.trees, b.max_depth)
         assert a.mean_train == pytest.approx(b.mean_train, abs=0.05) and a.mean_test == pytest.approx(b.mean_test, abs=0.05)
+
+
+def test_support_vector_settings_are_fitted_together(spark):
+    from pyspark.ml.classification import LinearSVC
+
+    from datalathe.ml.linear import assemble
+    from datalathe.ml.tuning import svm_grid_search
+
+    rows = stats.hashed_folds(_planted(spark, 600), ["id"], 3)
+    before = _jobs(spark)
+    found = {(r.kernel, r.c): r for r in svm_grid_search(rows, ["x", "z"], "y", "fold", [0.1, 1.0]).collect()}
+    assert len(found) == 4 and _jobs(spark) - before < 150
+    model = LinearSVC(labelCol="y", regParam=1 / 600, standardization=False, maxIter=20).fit(assemble(rows, ["x", "z"]))
+    right = model.transform(assemble(rows, ["x", "z"])).agg(F.avg((F.col("y") == F.col("prediction")).cast("double"))).first()[0]
+    assert found["linear", 1.0].mean_train == pytest.approx(right, abs=0.02)
+    assert found["linear", 1.0].mean_test == pytest.approx(right, abs=0.03)
