@@ -26,6 +26,18 @@ def test_similar_groups_match_brute_force(spark):
     assert found == want and want
 
 
+def test_groups_that_only_meet_never_become_rows(spark):
+    """Half a million pairs meet at a member each, in several blocks; ten are alike."""
+    groups = {f"g{i:04}": {-1, -2} | {i // 2 * 10 + j if i < 20 else i * 10 + j for j in range(9)} for i in range(1000)}
+    rows = spark.createDataFrame([(g, m) for g, s in groups.items() for m in s], "g string, m int")
+    found = similar_groups(rows, "g", "m", 10, block=300)
+    whole = similar_groups(rows, "g", "m", 11)
+    assert found.count() == 499_500 and {(r.a, r.b, r.shared) for r in whole.collect()} == {
+        (f"g{i:04}", f"g{i + 1:04}", 11) for i in range(0, 20, 2)}
+    joins = [line for line in whole._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line or "Product" in line]
+    assert len(joins) == 1 and "CartesianProduct" in joins[0]
+
+
 def test_catalogue_relations_are_replaced_and_listed(spark, sf001):
     catalogue.register_catalogue(spark, sf001)
     first = catalogue.catalogue_sql_views(spark, sf001).collect()
