@@ -59,11 +59,10 @@ def buildable_sets(spark: SparkSession, base: str) -> DataFrame:
     spares left out, and the share of its pieces that each takes."""
     lines = inventory_lines(spark, base).where("part_num IS NOT NULL AND quantity > 0 AND NOT coalesce(is_spare, false)")
     piece = F.to_json(F.struct("part_num", "color_id"))
-    stock = cut_lineage(lines.groupBy("set_num", piece.alias("piece")).agg(F.sum("quantity").alias("quantity")))
-    pieces = stock.groupBy("set_num").agg(F.sum("quantity").alias("pieces"))
-    pairs = holding_groups(stock, "set_num", "piece", "quantity").toDF("owned_set", "buildable_set")
-    return (pairs.join(pieces.toDF("buildable_set", "pieces"), "buildable_set").join(pieces.toDF("owned_set", "owned"), "owned_set")
-            .select("owned_set", "buildable_set", "pieces", (F.col("pieces") / F.col("owned")).alias("share_used")))
+    stock = lines.groupBy("set_num", piece.alias("piece")).agg(F.sum("quantity").alias("quantity"))
+    pairs = holding_groups(stock, "set_num", "piece", "quantity", totals=True)
+    return pairs.select(F.col("holder").alias("owned_set"), F.col("held").alias("buildable_set"), F.col("total_held").alias("pieces"),
+                        (F.col("total_held") / F.col("total_holder")).alias("share_used"))
 
 
 def part_catalogue_history(spark: SparkSession, base: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_groups_that_hold_others_match_all_pairs(spark):
         (a, b) for a, b in itertools.permutations(groups, 2) if all(groups[a].get(m, 0) >= n for m, n in groups[b].items()))
 
 
+def test_groups_in_several_blocks_hold_each_other(spark):
+    groups = {f"g{i:03}": {"x": 1 + i % 3, **({f"y{i % 40}": 2} if i % 2 else {})} for i in range(200)}
+    rows = spark.createDataFrame([(g, m, n) for g, s in groups.items() for m, n in s.items()], "s string, p string, n int")
+    found = holding_groups(rows, "s", "p", "n", totals=True, block=30).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        (a, b, sum(groups[a].values()), sum(groups[b].values())) for a, b in itertools.permutations(groups, 2)
+        if all(groups[a].get(m, 0) >= n for m, n in groups[b].items()))
+
+
 def test_losses_without_claims(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["flood_claims"]).write.parquet(f"{tmp_path}/flood_claims.parquet")
     spark.createDataFrame([("00501", "01001", 1.0, 1.0, 1.0, 1.0)], SCHEMAS["zip_county"]).write.parquet(f"{tmp_path}/zip_county.parquet")
