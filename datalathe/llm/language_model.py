@@ -1,9 +1,10 @@
 """A hierarchical Pitman-Yor language model over words, with a spelling model below.
 
-Every frequent word is a context with a restaurant of its own, where the words that
-follow it sit. All of these share one parent, the restaurant of single words, to
-which each of their tables sends one customer; words after rare ones sit there
-directly. Its tables are served by the spelling model, a hierarchy of restaurants
+Every word is a context with a restaurant of its own, where the words that follow it
+sit. All of these share one parent, the restaurant of single words, to which each of
+their tables sends one customer. Seatings are drawn for frequent contexts; in the
+restaurants of rarer ones each word has one table, as in interpolated Kneser-Ney
+smoothing. The parent's tables are served by the spelling model, a hierarchy of restaurants
 over bytes: every context of up to four bytes is a restaurant, and contexts that
 differ only in their first byte share a parent, one byte shorter.
 Seatings are drawn by Gibbs sampling: all customers of a dish leave a restaurant
@@ -31,7 +32,7 @@ from datalathe.session import cut_lineage
 CONTEXT = 4
 BURN_IN = 2
 SAMPLES = 4
-#: A word that makes up at least one in this many tokens is a context for the next word.
+#: Seatings are drawn for the restaurant of a word that makes up at least one in this many tokens.
 FREQUENT = 4000
 #: A word that makes up at least one in this many tokens is known to every task.
 COMMON = 2_000_000
@@ -82,24 +83,39 @@ def _key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
-def _following(contexts: dict[bytes, int]) -> Callable:
-    """Count which words follow each context; a text begins after an end."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter = Counter()
+def _token_runs(batches: Iterator[pd.DataFrame], run_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of texts with about ``run_words`` tokens: the texts' rows and numbers of tokens, and all tokens' hashes."""
+    held, size = [], 0
+    for batch in batches:
+        part = batch["text"].str.len().fillna(0).cumsum() // _SLICE
+        for _, rows in batch.groupby(part, sort=False):
+            texts = [_tokens(t) for t in rows["text"]]
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for t in texts for w in t), np.uint64)
+            held.append((rows["row"].to_numpy(), np.array([len(t) for t in texts]), (hashes ^ np.uint64(1 << 63)).view(np.int64)))
+            size += len(hashes)
+            if size >= run_words:
+                yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
-        def counted() -> pd.DataFrame:
-            return pd.DataFrame([(_key(w), c, n) for (w, c), n in found.items()], columns=["key", "context", "n"])
 
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = _tokens(text)
-                found.update((w, contexts[before]) for before, w in zip([END, *tokens], tokens) if before in contexts)
-                if len(found) > _HELD_WORDS:
-                    yield counted()
-                    found.clear()
-        yield counted()
+def _distinct_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a token and the one before it, in order: each token's
+    pair, and each pair's key and one place where it stands.
 
-    return count
+    Every text ends with an end, so the token before is the one after which a text begins, too."""
+    codes, pairs = pd.factorize(tokens ^ (np.roll(tokens, 1) << 1))
+    example = np.zeros(len(pairs), np.int64)
+    example[codes] = np.arange(len(codes))
+    return codes, pairs, example
+
+
+def _following(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count which words follow which; a text begins after an end."""
+    for _, _, tokens in _token_runs(batches, RUN_WORDS):
+        codes, _, example = _distinct_pairs(tokens)
+        yield pd.DataFrame({"key": tokens[example], "context": np.roll(tokens, 1)[example], "n": np.bincount(codes)})
 
 
 def _spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,10 +198,12 @@ def sample_restaurants(keys: np.ndarray, counts: np.ndarray, longest: int, short
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What is known of each word (hash, count, probability, and what it gets from the
-    restaurants of its ``contexts``) and what all texts share: training tokens, distinct
-    tokens, an unknown word's probability, the number of each context word and the share
-    that its restaurant leaves to single words."""
+    """What is known of each word (hash, count, probability, what it gets from the
+    restaurants of its frequent ``contexts``, and the share that its own restaurant leaves
+    to single words if it is a rarer context) and what all texts share: training tokens,
+    distinct tokens, an unknown word's probability, the number of each frequent context
+    and the share that its restaurant leaves. ``pairs`` counts the words after each rarer
+    context, and ``discount`` is what each of these pairs leaves to single words."""
 
     words: DataFrame
     tokens: int
@@ -193,6 +211,8 @@ class LanguageModel:
     unknown: float
     contexts: dict[bytes, int]
     left: np.ndarray
+    pairs: DataFrame
+    discount: float
 
 
 def _after_one(pairs: pd.DataFrame) -> np.ndarray:
@@ -213,12 +233,14 @@ class _Seating:
     next_discount: float
     next_customers: np.ndarray
     next_tables: np.ndarray
+    rare_discount: float
 
     def seat(self, batch: pd.DataFrame, draws: int) -> tuple[np.ndarray, ...]:
         """Seat the words of ``batch`` ``draws`` times. Returns, as means: customers,
         tables and probability of each word, then context, word, customers and tables
         of each word in each context."""
-        n, spelling = batch["n"].to_numpy(float), batch["spelling"].to_numpy()
+        # Rarer contexts send one customer for all that follow them with the same word.
+        n, spelling = (batch["n"] - batch["kept"]).to_numpy(float), batch["spelling"].to_numpy()
         after = [[] if c is None else c for c in batch["contexts"]]
         word, context = np.repeat(np.arange(len(n)), [len(c) for c in after]), np.concatenate([[], *after]).astype(int)
         following = np.concatenate([[], *[f for f in batch["following"] if f is not None]])
@@ -254,8 +276,9 @@ class _Seating:
                 _, _, chance, context, word, following, next_seats = self.seat(batch, SAMPLES)
                 own = np.maximum(following - self.next_discount * next_seats, 0.0) / (_STRENGTH + self.next_customers[context])
                 ends = np.searchsorted(word, np.arange(1, len(batch)))
+                leaves = (_STRENGTH + self.rare_discount * (batch["n"] - batch["repeated"])) / (_STRENGTH + batch["n"])
                 yield pd.DataFrame({
-                    "key": batch["key"], "n": batch["n"], "chance": chance,
+                    "key": batch["key"], "n": batch["n"], "chance": chance, "leaves": leaves,
                     "contexts": [c.tobytes() for c in np.split(context.astype(np.int16), ends)],
                     "own": [c.tobytes() for c in np.split(own.astype(np.float32), ends)]})
 
@@ -277,24 +300,37 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     Without any text, every token is unknown."""
     counts = cut_lineage(docs.select("text").mapInPandas(_count, "word binary, n long")
                          .groupBy("word").agg(F.sum("n").alias("n")))
-    columns = "key long, n long, chance double, contexts binary, own binary"
-    tokens, vocabulary, once, twice = counts.agg(
-        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    columns = "key long, n long, chance double, leaves double, contexts binary, own binary"
+    tokens, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
     if not vocabulary:
-        return LanguageModel(docs.sparkSession.createDataFrame([], columns), 0, 0, 1.0, {}, np.ones(1))
+        spark = docs.sparkSession
+        return LanguageModel(spark.createDataFrame([], columns), 0, 0, 1.0, {}, np.ones(1),
+                             spark.createDataFrame([], "pair long, n long"), 0.5)
     frequent = counts.where(F.col("n") * FREQUENT >= tokens).orderBy(F.desc("n"), "word").select("word").collect()
     contexts = {bytes(r.word): i for i, r in enumerate(frequent)}
-    pairs = docs.select("text").mapInPandas(_following(contexts), "key long, context int, n long")
-    after = stored(pairs.groupBy("key", "context").agg(F.sum("n").alias("n")).groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("context", "n"))).alias("after")), "language_model")
-    words = cut_lineage(_with_spelling(counts).join(after, "key", "left")
-                        .select("key", "n", "spelling", F.col("after.context").alias("contexts"), F.col("after.n").alias("following")))
-
+    numbers = F.broadcast(docs.sparkSession.createDataFrame([(_key(w), i) for w, i in contexts.items()], "context long, number int"))
+    pairs = stored(docs.select(F.lit(0).alias("row"), "text").mapInPandas(_following, "key long, context long, n long")
+                   .groupBy("key", "context").agg(F.sum("n").alias("n")), "language_model")
+    after = pairs.join(numbers, "context").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "n"))).alias("after"))
+    rare = pairs.join(numbers, "context", "left_anti")
+    again, more = rare.where("n > 1"), F.col("n") - 1
+    again = again.select("key", more.alias("kept"), F.lit(0).alias("repeated")).union(
+        again.select("context", F.lit(0), more)).groupBy("key").agg(F.sum("kept").alias("kept"), F.sum("repeated").alias("repeated"))
+    words = cut_lineage(_with_spelling(counts).join(after, "key", "left").join(again, "key", "left").select(
+        "key", "n", "spelling", F.col("after.number").alias("contexts"), F.col("after.n").alias("following"),
+        F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce("repeated", F.lit(0)).alias("repeated")))
+
+    def seen(n: Column) -> list[Column]:
+        return [F.count_if(n == 1), F.count_if(n == 2)]
+
+    sent = F.col("n") - F.col("kept")
+    customers, *few = words.agg(F.sum(sent), *seen(sent)).first()
+    rare_discount = _discount(*rare.agg(*seen(F.col("n"))).first())
     sizes = words.select(F.explode(F.arrays_zip("contexts", "following")).alias("p")).groupBy("p.contexts").agg(
         F.sum("p.following").alias("n"), F.count("*").alias("words"), F.count_if(F.col("p.following") == 1).alias("once"),
         F.count_if(F.col("p.following") == 2).alias("twice")).toPandas().set_index("contexts").reindex(range(len(contexts)), fill_value=0)
-    seating = _Seating(_discount(once, twice), float(tokens), float(vocabulary), _discount(sizes["once"].sum(), sizes["twice"].sum()),
-                       sizes["n"].to_numpy(float), sizes["words"].to_numpy(float))
+    seating = _Seating(_discount(*few), float(customers), float(vocabulary), _discount(sizes["once"].sum(), sizes["twice"].sum()),
+                       sizes["n"].to_numpy(float), sizes["words"].to_numpy(float), rare_discount)
     for _ in range(BURN_IN):
         totals = words.mapInPandas(seating.totals, "context int, customers double, tables double").groupBy("context").agg(
             F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).toPandas().set_index("context").sort_index()
@@ -306,7 +342,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     for r in taken.collect():
         left[r.context] -= r.own
     unknown = max(1.0 - known.agg(F.sum("chance")).first()[0], 0.5 / (tokens + vocabulary))
-    return LanguageModel(known, tokens, vocabulary, float(unknown), contexts, left)
+    follows = F.col("key").bitwiseXOR(F.shiftleft("context", 1))
+    return LanguageModel(known, tokens, vocabulary, float(unknown), contexts, left, rare.select(follows.alias("pair"), "n"), rare_discount)
 
 
 def _with_spelling(counts: DataFrame) -> DataFrame:
@@ -381,22 +418,27 @@ def score_texts(docs: DataFrame, model: LanguageModel, common: int = COMMON, run
 
     Words that make up at least one in ``common`` tokens are known to every task, the
     most frequent first, as long as their probabilities number at most ``shared``. The
-    others are packed in runs of texts with about ``run_words`` of them, and each run
-    looks up only the words that it holds. So rows grow with the texts alone, and
-    neither the driver nor a task ever holds all words.
+    others are looked up by runs of texts with about ``run_words`` tokens, and so are all
+    pairs of a word and a rarer one before it. Each run looks up only what it holds. So
+    rows grow with the texts alone, and neither the driver nor a task ever holds all words.
     """
     key = F.xxhash64("doc_id", "text")
     is_common = F.col("n") >= _least_shared(model.words.where(F.col("n") * common >= model.tokens), shared)
     known = model.words.where(is_common).toPandas().rename(columns={"key": "word"})
-    known = docs.sparkSession.sparkContext.broadcast(_KnownWords(known, model.unknown, model.left))
+    known = docs.sparkSession.sparkContext.broadcast(_KnownWords(known, model.unknown))
+    frequent = pd.Index([_key(w) for w in model.contexts], dtype=np.int64)
     runs = docs.select(key.alias("row"), "text").mapInPandas(
-        _packed(model.contexts, known, run_words), "rows binary, sums binary, words array<long>, places binary, contexts binary")
+        _packed(frequent, known, run_words),
+        "rows binary, lengths binary, places binary, vocabulary binary, words array<long>, pairs array<long>")
     runs = stored(runs.withColumn("run", F.monotonically_increasing_id()), "language_model")
-    found = (runs.select("run", F.posexplode("words").alias("word", "key"))
-             .join(model.words.where(~is_common), "key")
-             .select(F.col("run").alias("holder"), "word", "n", F.col("chance").cast("float").alias("chance"), "contexts", "own"))
-    sums = runs.drop("words").groupBy("run").cogroup(found.groupBy("holder")).applyInPandas(
-        _summed(model.unknown, model.left), "row long, n_tokens long, n_known long, base double, score double")
+    words = (runs.select(F.col("run").alias("holder"), F.explode("words").alias("key"))
+             .join(model.words.where(~is_common), "key").withColumnRenamed("key", "word"))
+    # A pair has its place in the run instead of a word's hash, and no probability.
+    pairs = (runs.select(F.col("run").alias("holder"), F.posexplode("pairs").alias("word", "pair"))
+             .join(model.pairs, "pair").drop("pair"))
+    sums = runs.drop("words", "pairs").groupBy("run").cogroup(words.unionByName(pairs, True).groupBy("holder")).applyInPandas(
+        _summed(frequent, known, model.unknown, model.left, model.discount),
+        "row long, n_tokens long, n_known long, base double, score double")
     smoothed = F.col("n_tokens") * float(np.log10(model.tokens + model.vocabulary + 1))
     sums = sums.dropDuplicates(["row"]).select(
         "row", "n_tokens", "n_known", (F.col("base") - smoothed).alias("base_score"), "score")
@@ -427,75 +469,64 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 class _KnownWords:
     """Some of a model's words, ready to score."""
 
-    def __init__(self, known: pd.DataFrame, unknown: float, left: np.ndarray) -> None:
+    def __init__(self, known: pd.DataFrame, unknown: float) -> None:
         known = known.sort_values("word")
         # The last value of each array is that of missing words.
-        self.words, self.left = known["word"].to_numpy(), left
-        self.counts, self.chances = np.append(known["n"], 0), np.append(known["chance"], unknown)
+        self.words = known["word"].to_numpy(np.int64)
+        self.counts, self.chances, self.leaves = (
+            np.append(known[c].to_numpy(float), missing) for c, missing in (("n", 0), ("chance", unknown), ("leaves", 1)))
         contexts, own = np.frombuffer(b"".join(known["contexts"]), np.int16), np.frombuffer(b"".join(known["own"]), np.float32)
-        followers = np.repeat(self.words.astype(np.int64), np.array([len(c) // 2 for c in known["contexts"]], np.int64))
+        followers = np.repeat(self.words, np.array([len(c) // 2 for c in known["contexts"]], np.int64))
         pairs = _pair_keys(followers, contexts.astype(np.int64))
         order = np.argsort(pairs)
         self.pairs, self.own = pairs[order], np.append(own[order], 0.0)
 
-    def values(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """For each word after its context: whether it is known, and the logarithms of
-        its count plus one and of its probability."""
+    def values(self, words: np.ndarray) -> np.ndarray:
+        """Count, probability and, as a rarer context, the share left to single words."""
         place = _places(self.words, words)
-        seen = self.counts[place]
-        chance = self.own[_places(self.pairs, _pair_keys(words, contexts))] + self.left[contexts] * self.chances[place]
-        return np.array([seen > 0, np.log10(seen + 1), np.log10(chance)])
+        return np.array([self.counts[place], self.chances[place], self.leaves[place]])
+
+    def after(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """What each word gets from the restaurant of its frequent context."""
+        return self.own[_places(self.pairs, _pair_keys(words, contexts))]
 
 
-def _packed(contexts: dict[bytes, int], common, run_words: int) -> Callable:
-    """Runs of texts: their sums over common words, and all their other words."""
+def _packed(frequent: pd.Index, common, run_words: int) -> Callable:
+    """Runs of texts, with their words that aren't common and their pairs after rarer contexts."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for batch in batches:
-            part = batch["text"].str.len().fillna(0).cumsum() // _SLICE
-            for _, rows in batch.groupby(part, sort=False):
-                texts = [_tokens(t) for t in rows["text"]]
-                # Every text ends with an end, so the token before is the one after which a text begins, too.
-                tokens = [w for t in texts for w in t]
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64)
-                hashes = (hashes ^ np.uint64(1 << 63)).view(np.int64)
-                before = np.fromiter((contexts.get(w, -1) for w in [END, *tokens[:-1]]), np.int64)
-                lengths = np.array([len(t) for t in texts])
-                owner = np.repeat(np.arange(len(texts)), lengths)
-                codes, pairs = pd.factorize(_pair_keys(hashes, before))
-                example = np.zeros(len(pairs), np.int64)
-                example[codes] = np.arange(len(codes))
-                values = common.value.values(hashes[example], before[example])
-                values[:, values[0] == 0] = 0
-                rare = np.flatnonzero(values[0][codes] == 0)
-                sums = [lengths, np.bincount(owner[rare], minlength=len(texts)), *(np.bincount(owner, v[codes], len(texts)) for v in values)]
-                held.append((rows["row"].to_numpy(), np.array(sums, float).T, hashes[rare], before[rare].astype(np.int16)))
-                size += len(texts) + len(rare)
-                if size >= run_words:
-                    yield _run(held)
-                    held, size = [], 0
-        if held:
-            yield _run(held)
+        for rows, lengths, tokens in _token_runs(batches, run_words):
+            places, vocabulary = pd.factorize(tokens)
+            _, pairs, example = _distinct_pairs(tokens)
+            yield pd.DataFrame({
+                "rows": [rows.tobytes()], "lengths": [lengths.astype(np.int64).tobytes()],
+                "places": [places.astype(np.int32).tobytes()], "vocabulary": [vocabulary.tobytes()],
+                "words": [vocabulary[common.value.values(vocabulary)[0] == 0]],
+                "pairs": [pairs[frequent.get_indexer(np.roll(tokens, 1)[example]) < 0]]})
 
     return pack
 
 
-def _run(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    rows, sums, hashes, contexts = map(np.concatenate, zip(*held, strict=True))
-    places, words = pd.factorize(hashes)
-    return pd.DataFrame({"rows": [rows.tobytes()], "sums": [sums.tobytes()], "words": [words],
-                         "places": [places.astype(np.int32).tobytes()], "contexts": [contexts.tobytes()]})
-
-
-def _summed(unknown: float, left: np.ndarray) -> Callable:
+def _summed(frequent: pd.Index, common, unknown: float, left: np.ndarray, discount: float) -> Callable:
     def add(runs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         run = runs.iloc[0]
-        places, contexts = (np.frombuffer(run[c], t).astype(np.int64) for c, t in (("places", np.int32), ("contexts", np.int16)))
-        lengths, rare, *common = np.frombuffer(run["sums"]).reshape(-1, 5).T
-        owner = np.repeat(np.arange(len(rare)), rare.astype(np.int64))
-        values = _KnownWords(found, unknown, left).values(places, contexts)
-        known, base, score = (c + np.bincount(owner, v, len(rare)) for c, v in zip(common, values, strict=True))
-        return pd.DataFrame({"row": np.frombuffer(run["rows"], np.int64), "n_tokens": lengths.astype(np.int64),
+        places, lengths, vocabulary = (
+            np.frombuffer(run[c], t) for c, t in (("places", np.int32), ("lengths", np.int64), ("vocabulary", np.int64)))
+        is_pair = found["chance"].isna()
+        pairs, rest = found[is_pair], _KnownWords(found[~is_pair], unknown)
+        seen, chance, leaves = common.value.values(vocabulary)
+        seen, chance, leaves = np.where(seen > 0, [seen, chance, leaves], rest.values(vocabulary))
+
+        codes, _, example = _distinct_pairs(vocabulary[places])
+        word, before = places[example], np.roll(places, 1)[example]
+        context = frequent.get_indexer(vocabulary)[before]
+        after = np.maximum(*(k.after(vocabulary[word], context) for k in (common.value, rest))).astype(float)
+        rare = np.flatnonzero(context < 0)[pairs["word"].to_numpy(np.int64)]
+        after[rare] = (pairs["n"].to_numpy() - discount) / (_STRENGTH + seen[before[rare]])
+        score = np.log10(after + np.where(context < 0, leaves[before], left[context]) * chance[word])
+
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        known, base, score = (np.bincount(owner, v, len(lengths)) for v in ((seen > 0)[places], np.log10(seen + 1)[places], score[codes]))
+        return pd.DataFrame({"row": np.frombuffer(run["rows"], np.int64), "n_tokens": lengths,
                              "n_known": known.astype(np.int64), "base": base, "score": score})
 
     return add

@@ -224,6 +224,22 @@ def test_language_model_knows_which_words_follow_others(spark):
     assert taken + model.left[:-1] == pytest.approx(1.0, abs=1e-5) and (model.left > 0).all() and model.left[-1] == 1
 
 
+def test_language_model_knows_which_words_follow_rare_ones(spark):
+    rng = random.Random(9)
+    # Made-up names, each seen five times in some 30,000 words and always before the same word.
+    names = ["".join(rng.choices("klmnopqrst", k=8)) for _ in range(60)]
+    texts = [f"{prose(60, rng)} {names[i % 60]} {VOCABULARY[i % 60]} {prose(40, rng)}" for i in range(300)]
+    model = fit_language_model(documents(spark, list(enumerate(texts))))
+    assert not {n.encode() for n in names} & set(model.contexts)
+    told = [(j, f"{names[j]} {VOCABULARY[j]}") for j in range(60)] + [(100 + j, f"{names[(j + 1) % 60]} {VOCABULARY[j]}") for j in range(60)]
+    score = {r.doc_id: r.score for r in score_texts(documents(spark, told).select("doc_id", "text"), model).collect()}
+    assert all(score[j] > score[100 + j] + 1.5 for j in range(60))
+    # What the restaurants of rarer words leave to single words, and what the words seen there take, add up to one.
+    rare = model.words.where(F.col("n") * 4000 < model.tokens)
+    taken = rare.agg(F.sum((1 - F.col("leaves")) * (F.col("n") + 0.5))).first()[0]
+    assert taken == pytest.approx(model.pairs.agg(F.sum(F.col("n") - model.discount)).first()[0])
+
+
 def test_measure_counts():
     assert measure("a b c a b c\n\na b c\nx\nx") == (11, 11, 0, 1, 9)
     assert measure("a a a a") == (4, 4, 0, 0, 4)
