@@ -4,13 +4,14 @@ All texts, addresses and numbers here are made up for the tests."""
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from datalathe.llm import jobs
+from datalathe.llm import jobs, language_model
 from datalathe.llm.components import connected_components
 from datalathe.llm.decontamination import benchmark_leaks
 from datalathe.llm.language_model import fit_language_model, score_texts
@@ -240,6 +241,34 @@ def test_language_model_knows_which_words_follow_rare_ones(spark):
     assert taken == pytest.approx(model.pairs.agg(F.sum(F.col("n") - model.discount)).first()[0])
 
 
+def test_language_model_keeps_no_row_for_each_pair(spark, monkeypatch):
+    rng = random.Random(10)
+    # Made-up words in many different pairs.
+    texts = [" ".join(f"w{int(900 * rng.random() ** 2)}" for _ in range(100)) for _ in range(400)]
+    docs, kept, stored = documents(spark, list(enumerate(texts))).select("doc_id", "text"), [], language_model.stored
+
+    def counted(df, job):
+        found = stored(df, job)
+        kept.append(found.count())
+        return found
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    monkeypatch.setattr(language_model, "FREQUENT", 200)
+    usual = language_model._PART
+    monkeypatch.setattr(language_model, "_PART", 100)
+    model = fit_language_model(docs.where("doc_id < 20"))
+    tokens = [w for t in texts[:20] for w in [*t.split(), "\n"]]
+    counts, pairs = Counter(tokens), Counter(zip(["\n", *tokens], tokens, strict=False))
+    expected = sorted(n for (before, _), n in pairs.items() if counts[before] * 200 < len(tokens))
+    assert sorted(r.n for r in model.pairs.collect()) == expected
+    assert model.parts > 1 and max(kept) <= model.vocabulary < len(expected)
+    # Many texts share the work of a part; that changes no score.
+    shared = score_texts(docs, model, run_words=1000).toPandas()
+    monkeypatch.setattr(language_model, "_PART", usual)
+    both = shared.merge(score_texts(docs, model).toPandas(), on="doc_id")
+    assert len(both) == 400 and both["score_x"].to_numpy() == pytest.approx(both["score_y"].to_numpy(), rel=1e-6)
+
+
 def test_measure_counts():
     assert measure("a b c a b c\n\na b c\nx\nx") == (11, 11, 0, 1, 9)
     assert measure("a a a a") == (4, 4, 0, 0, 4)
