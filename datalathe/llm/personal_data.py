op7_personal_data: tag the windows of many texts together

Symptom: Finding personal data took 546 task seconds per GB, 487 of them CPU time in Python.
Evidence: The stage that scans the texts took 253 of 277 task seconds over 0.51 GB. It ran the tagger once for each text with a number, mostly for about three windows, so nearly all of the time went into the calls of numpy and not into their work. The training sample searched every text for digits before it looked at the hash that picks few of them.
Fix: Windows of neighbouring texts go through the tagger together, up to 256 at a time as before for one long text. Texts without a digit or an at sign are told apart by plain character searches, and the sample applies its hash first.
Effect: at 0.6 GB of input CPU 522 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4414 -> 744 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 93 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 442 -> 145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,8 @@ tag from the window in whose middle it lies, so spans run on across windows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,23 @@ _PATTERNS = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-
              "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
              "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
              "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")}
-_TRIGGER = re.compile(r"[0-9@]")
+_TRIGGERS = "0123456789@"
+_TRIGGER = re.compile(f"[{_TRIGGERS}]")
 _SIGNS = "@.-+() _:/\n"
 _MARGIN = (WINDOW - CORE) // 2
 _HIDDEN, _BATCH, _STEPS = 12, 64, 250
+#: So many windows are tagged together.
+_TOGETHER = 256
 
 Span = tuple[str, int, int]
 
 
+def _triggered(text: str) -> bool:
+    """Whether ``text`` has a digit or an at sign, as every kind does. Most texts have
+    none, and looking for one character after another is faster than a pattern."""
+    return any(c in text for c in _TRIGGERS)
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
@@ -51,7 +61,7 @@ def _holds(kind: str, value: str) -> bool:
 
 def pattern_spans(text: str) -> list[Span]:
     """The spans that the patterns find, by start, then kind."""
-    if not _TRIGGER.search(text):
+    if not _triggered(text):
         return []
     kinds = [k for k in KINDS if (k != "email" or "@" in text) and (k != "phone" or "+" in text)]
     found = [(k, m.start(), m.end()) for k in kinds for m in _PATTERNS[k].finditer(text) if _holds(k, m.group())]
@@ -166,32 +176,49 @@ class SpanTagger:
             tags.append(step[np.arange(len(x)), tags[-1]])
         return np.stack(tags[::-1], axis=1)
 
-    def spans(self, text: str) -> list[Span]:
-        """Spans of a whole text. Every kind has a digit or an at sign, so only
-        windows with one in reach are read."""
-        cores = sorted({c for m in _TRIGGER.finditer(text) for c in range(
-            max(0, m.start() - _MARGIN) // CORE, (m.start() + _MARGIN) // CORE + 1) if c * CORE < len(text)})
-        if not cores:
-            return []
-        tags = {}
-        for start in range(0, len(cores), 256):
-            part = cores[start:start + 256]
+    def spans(self, texts: Iterable[str]) -> Iterator[list[Span]]:
+        """Spans of each text. Every kind has a digit or an at sign, so only windows with
+        one in reach are read, those of neighbouring texts together."""
+        waiting, windows = [], 0
+        for text in texts:
+            cores = _cores(text)
+            waiting.append((text, cores))
+            windows += len(cores)
+            if windows >= _TOGETHER:
+                yield from self._read(waiting)
+                waiting, windows = [], 0
+        yield from self._read(waiting)
+
+    def _read(self, texts: list[tuple[str, list[int]]]) -> list[list[Span]]:
+        """Spans of each text from the windows around its ``cores``."""
+        found: list[list[Span]] = [[] for _ in texts]
+        places = [(text, core, spans) for (text, cores), spans in zip(texts, found, strict=True) for core in cores]
+        for start in range(0, len(places), _TOGETHER):
+            part = places[start:start + _TOGETHER]
             windows = np.full((len(part), WINDOW), _CLASSES - 1)
-            for row, core in enumerate(part):
+            for row, (text, core, _) in enumerate(part):
                 left = core * CORE - _MARGIN
                 codes = _encode(text[max(0, left):left + WINDOW])
                 windows[row, max(0, -left):max(0, -left) + len(codes)] = codes
-            for core, found in zip(part, self.tag(windows)[:, _MARGIN:_MARGIN + CORE], strict=True):
-                tags.update((core * CORE + i, t) for i, t in enumerate(found.tolist()) if t and core * CORE + i < len(text))
-        found = []
-        for at, tag in tags.items():
-            if found and found[-1][2] == at and found[-1][0] == KINDS[tag - 1]:
-                found[-1] = (found[-1][0], found[-1][1], at + 1)
-            else:
-                found.append((KINDS[tag - 1], at, at + 1))
+            for (text, core, spans), tags in zip(part, self.tag(windows)[:, _MARGIN:_MARGIN + CORE], strict=True):
+                for at, tag in enumerate(tags.tolist(), core * CORE):
+                    if not tag or at >= len(text):
+                        continue
+                    if spans and spans[-1][2] == at and spans[-1][0] == KINDS[tag - 1]:
+                        spans[-1] = (spans[-1][0], spans[-1][1], at + 1)
+                    else:
+                        spans.append((KINDS[tag - 1], at, at + 1))
         return found
 
 
+def _cores(text: str) -> list[int]:
+    """Numbers of the stretches of CORE characters with a digit or an at sign in reach."""
+    if not _triggered(text):
+        return []
+    return sorted({c for m in _TRIGGER.finditer(text) for c in range(
+        max(0, m.start() - _MARGIN) // CORE, (m.start() + _MARGIN) // CORE + 1) if c * CORE < len(text)})
+
+
 def _looser(kind: str, value: str, rng: np.random.Generator) -> str:
     """Another common way to write the same data."""
     digits = _digits(value)
@@ -237,20 +264,26 @@ def train_tagger(texts: list[str], spans: list[list[Span]], seed: int = 5) -> Sp
 def fit_tagger(docs: DataFrame, texts: int = TRAINING_TEXTS) -> SpanTagger | None:
     """Train on at most about ``texts`` of the texts with a digit or an at sign,
     picked by a hash, with the spans of the patterns as labels."""
-    docs = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, texts / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()["text"]
-    sample = sorted(sample)
+    docs, triggered = docs.select("text"), F.col("text").rlike("[0-9@]")
+    share = min(1.0, texts / max(1, docs.where(triggered).count()))
+    # The hash comes first: it is cheap and leaves few texts to search.
+    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sorted(picked.where(triggered).toPandas()["text"])
     return train_tagger(sample, [pattern_spans(t) for t in sample])
 
 
 def find_spans(text: str, tagger: SpanTagger | None) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and those with the tagger's added. An added span is valid for
     its kind, stands free of letters and digits and overlaps no other span."""
-    base = pattern_spans(text)
-    spans = list(base)
-    if tagger and _TRIGGER.search(text):
-        for kind, start, end in tagger.spans(text):
+    return next(find_all_spans([text], tagger))
+
+
+def find_all_spans(texts: list[str], tagger: SpanTagger | None) -> Iterator[tuple[list[Span], list[Span]]]:
+    """What ``find_spans`` finds in each text, with far fewer runs of the tagger."""
+    for text, tagged in zip(texts, tagger.spans(texts) if tagger else repeat([])):
+        base = pattern_spans(text)
+        spans = list(base)
+        for kind, start, end in tagged:
             value = text[start:end]
             start, end = end - len(value.lstrip(" .-")), start + len(value.rstrip(" .-("))
             value = text[start:end]
@@ -260,7 +293,7 @@ def find_spans(text: str, tagger: SpanTagger | None) -> tuple[list[Span], list[S
                     "phone": bool(re.fullmatch(r"[+(]?[0-9][0-9 ().-]+[0-9]", value)) and len(re.findall("[0-9]+", value)) > 2}
             if free and value and fits[kind] and _holds(kind, value) and all(end <= s or start >= e for _, s, e in spans):
                 spans.append((kind, start, end))
-    return base, _ordered(spans)
+        yield base, _ordered(spans)
 
 
 def personal_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
@@ -268,7 +301,7 @@ def personal_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
     each a list written kind:start:end in characters. NULL and empty texts have none."""
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find_spans(t or "", tagger) for t in batch["text"]]
+            found = list(find_all_spans([t or "" for t in batch["text"]], tagger))
             yield pd.DataFrame({"doc_id": batch["doc_id"]} | {
                 name: [[f"{k}:{s}:{e}" for k, s, e in pair[i]] for pair in found] for i, name in enumerate(("base", "spans"))})
 

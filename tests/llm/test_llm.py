@@ -18,7 +18,7 @@ from datalathe.llm.language_model import fit_language_model, score_texts
 from datalathe.llm.line_quality import line_quality, measure
 from datalathe.llm.mixing import mix_sources
 from datalathe.llm.near_duplicates import near_duplicates
-from datalathe.llm.personal_data import SpanTagger, find_spans, mask, pattern_spans, personal_data, train_tagger
+from datalathe.llm.personal_data import SpanTagger, find_all_spans, find_spans, mask, pattern_spans, personal_data, train_tagger
 from datalathe.llm.quotations import passages, reply_order
 from datalathe.llm.shards import balanced_shards, cut_points
 from datalathe.llm.toxicity import ToxicityModel, fit_toxicity, matched_clauses, score_toxicity, without_toxic
@@ -342,10 +342,23 @@ def test_tagger_gradient_and_looser_forms(spark):
     tagger = train_tagger(texts, [pattern_spans(t) for t in texts])
     text = f"{prose(12)} (415) 555-0199 {prose(12)}"
     assert find_spans(text, tagger)[1] == [("phone", text.index("("), text.index("99 ") + 2)]
+    assert list(find_all_spans([text, "", text, *texts], tagger)) == [find_spans(t, tagger) for t in (text, "", text, *texts)]
     assert find_spans(prose(50) + " in 2019", tagger) == ([], []) and train_tagger([], []) is None
     assert personal_data(documents(spark, ODD), tagger).where("size(spans) = 0").count() == len(ODD)
 
 
+def test_windows_of_many_texts_are_tagged_together(monkeypatch):
+    # Phone numbers made up for the test.
+    texts = ["", "no numbers", "2019", *[f"{prose(i)} ({200 + i}) 555-01{i:02} {prose(40)} {i}" for i in range(60)], "7" * 20_000, "é 5", "2019"]
+    tagger, runs, tag = SpanTagger(), [], SpanTagger.tag
+    alone, raw = [find_spans(t, tagger) for t in texts], [next(tagger.spans([t])) for t in texts]
+    monkeypatch.setattr(SpanTagger, "tag", lambda self, x: runs.append(len(x)) or tag(self, x))
+    assert list(tagger.spans(texts)) == raw and raw[:2] == [[], []] and sum(map(len, raw)) > 100
+    assert len(runs) < 6 and max(runs) <= 256
+    assert list(find_all_spans(texts, tagger)) == alone
+    assert list(find_all_spans(texts, None)) == [(pattern_spans(t), pattern_spans(t)) for t in texts]
+
+
 def test_quotes_order_a_conversation(spark):
     assert passages("> > deep\n> near  Here\n>\n> more\nown\n\nwords")[0] == "own\n\nwords"
     rows = [(1, 0, "u", "Shall we meet?"), (1, 1, "a", "> Shall we  meet?\nYes."), (1, 2, "u", "Other topic"),
