@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from datalathe.operators import similarity
 from datalathe.operators.similarity import holding_groups
 from datalathe.plans.flood_costs import current_storm_events, expected_flood_loss_by_zip, merge_storm_files
 from datalathe.plans.trip_audit import trip_fare_anomalies
@@ -55,6 +56,19 @@ def test_groups_in_several_blocks_hold_each_other(spark):
         if all(groups[a].get(m, 0) >= n for m, n in groups[b].items()))
 
 
+def test_blocks_store_only_tables_that_are_read_again(spark, monkeypatch):
+    stored, cut = [], similarity.cut_lineage
+    monkeypatch.setattr(similarity, "cut_lineage", lambda df: stored.append(df) or cut(df))
+    rows = [(f"g{i}", f"m{j}", 1) for i in range(40) for j in range(1 + i % 9)] + [(None, "m1", 1), ("g1", None, 1), ("g2", "m1", None)]
+    found = holding_groups(spark.createDataFrame(rows, "s string, p string, n int"), "s", "p", "n", block=4).collect()
+    assert sorted(map(tuple, found)) == sorted((f"g{a}", f"g{b}") for a, b in itertools.permutations(range(40), 2) if a % 9 >= b % 9)
+    assert len(stored) == 3
+    places = cut(stored[-1]).select(F.spark_partition_id(), "block").collect()
+    assert len(places) > 8 and len({p for p, _ in places}) == len(places)
+    none = spark.createDataFrame([], "s string, p string, n int")
+    assert holding_groups(none, "s", "p", "n").isEmpty()
+
+
 def test_losses_without_claims(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["flood_claims"]).write.parquet(f"{tmp_path}/flood_claims.parquet")
     spark.createDataFrame([("00501", "01001", 1.0, 1.0, 1.0, 1.0)], SCHEMAS["zip_county"]).write.parquet(f"{tmp_path}/zip_county.parquet")
